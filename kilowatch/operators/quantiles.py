@@ -38,6 +38,11 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
     of ``extra_aggs`` (aggregate expressions evaluated in the first pass).
     """
     keys = list(keys)
+    if not keys:
+        # A constant group key keeps every join an equi-join.
+        whole = exact_percentiles(long_df.withColumn("_all", F.lit(0)), ["_all"],
+                                  value, probs, accuracy, extra_aggs)
+        return whole.drop("_all")
     v = F.col(value).cast("double")
     small = accuracy * 10
     first = (long_df.groupBy(*keys)

@@ -1,0 +1,34 @@
+"""Each job against its DuckDB reference query on the sf0.01 tables."""
+
+import pytest
+
+from kilowatch.plans import features, scores
+from tests.compare import assert_same, duck
+
+CASES = [
+    (features.invoice_features, features.INVOICE_FEATURES_SQL),
+    (features.client_features, features.CLIENT_FEATURES_SQL),
+    (features.invoice_row_measures, features.INVOICE_ROW_MEASURES_SQL),
+    (scores.confusion_matrix, scores.CONFUSION_MATRIX_SQL),
+    (scores.classification_report, scores.CLASSIFICATION_REPORT_SQL),
+    (scores.roc_auc, scores.ROC_AUC_SQL),
+    (scores.suspect_summary, scores.SUSPECT_SUMMARY_SQL),
+    (scores.score_summary, scores.SCORE_SUMMARY_SQL),
+    (scores.score_histogram, scores.SCORE_HISTOGRAM_SQL),
+    (scores.rate_comparison, scores.RATE_COMPARISON_SQL),
+    (scores.inspection_roi, scores.INSPECTION_ROI_SQL),
+    (scores.risk_tier_counts, scores.RISK_TIER_COUNTS_SQL),
+    (scores.top_suspects, scores.TOP_SUSPECTS_SQL),
+    (scores.inspection_triage, scores.INSPECTION_TRIAGE_SQL),
+    (scores.suspects_by_region, scores.SUSPECTS_BY_REGION_SQL),
+    (scores.export_submission, scores.EXPORT_SUBMISSION_SQL),
+    (scores.preview_rows, scores.PREVIEW_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, job, sql):
+    got = job(spark, sf001).toPandas()
+    expected = duck(sf001).execute(sql).df()
+    assert_same(got, expected[list(got.columns)] if set(got.columns) == set(expected.columns)
+                else expected)
