@@ -2,7 +2,7 @@
 
 import pytest
 
-from kilowatch.plans import features, scores
+from kilowatch.plans import features, quality, scores
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -23,6 +23,16 @@ CASES = [
     (scores.suspects_by_region, scores.SUSPECTS_BY_REGION_SQL),
     (scores.export_submission, scores.EXPORT_SUBMISSION_SQL),
     (scores.preview_rows, scores.PREVIEW_ROWS_SQL),
+    (quality.status_value_parsing, quality.STATUS_VALUE_PARSING_SQL),
+    (quality.invoice_date_validation, quality.INVOICE_DATE_VALIDATION_SQL),
+    (quality.creation_date_validation, quality.CREATION_DATE_VALIDATION_SQL),
+    (quality.clients_without_invoices, quality.CLIENTS_WITHOUT_INVOICES_SQL),
+    (quality.orphan_invoices, quality.ORPHAN_INVOICES_SQL),
+    (quality.duplicate_client_rows, quality.DUPLICATE_CLIENT_ROWS_SQL),
+    (quality.duplicate_invoice_rows, quality.DUPLICATE_INVOICE_ROWS_SQL),
+    (quality.shared_meter_numbers, quality.SHARED_METER_NUMBERS_SQL),
+    (quality.meter_anomaly_counts, quality.METER_ANOMALY_COUNTS_SQL),
+    (quality.invoice_coverage_summary, quality.INVOICE_COVERAGE_SUMMARY_SQL),
 ]
 
 
