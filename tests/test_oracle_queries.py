@@ -2,7 +2,7 @@
 
 import pytest
 
-from kilowatch.plans import features, quality, scores
+from kilowatch.plans import features, profiling, quality, scores
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -33,6 +33,17 @@ CASES = [
     (quality.shared_meter_numbers, quality.SHARED_METER_NUMBERS_SQL),
     (quality.meter_anomaly_counts, quality.METER_ANOMALY_COUNTS_SQL),
     (quality.invoice_coverage_summary, quality.INVOICE_COVERAGE_SUMMARY_SQL),
+    (profiling.table_shapes, profiling.TABLE_SHAPES_SQL),
+    (profiling.column_profile, profiling.COLUMN_PROFILE_SQL),
+    (profiling.describe_numeric_columns, profiling.DESCRIBE_NUMERIC_COLUMNS_SQL),
+    (profiling.describe_features, profiling.DESCRIBE_FEATURES_SQL),
+    (profiling.feature_null_total, profiling.FEATURE_NULL_TOTAL_SQL),
+    (profiling.value_frequencies, profiling.VALUE_FREQUENCIES_SQL),
+    (profiling.label_balance, profiling.LABEL_BALANCE_SQL),
+    (profiling.fraud_rate_by_segment, profiling.FRAUD_RATE_BY_SEGMENT_SQL),
+    (profiling.feature_means_by_label, profiling.FEATURE_MEANS_BY_LABEL_SQL),
+    (profiling.fraud_rate_by_meter_changes, profiling.FRAUD_RATE_BY_METER_CHANGES_SQL),
+    (profiling.meter_change_leaderboard, profiling.METER_CHANGE_LEADERBOARD_SQL),
 ]
 
 
