@@ -2,7 +2,7 @@
 
 import pytest
 
-from kilowatch.plans import features, profiling, quality, scores
+from kilowatch.plans import features, modelling, profiling, quality, scores
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -44,6 +44,11 @@ CASES = [
     (profiling.feature_means_by_label, profiling.FEATURE_MEANS_BY_LABEL_SQL),
     (profiling.fraud_rate_by_meter_changes, profiling.FRAUD_RATE_BY_METER_CHANGES_SQL),
     (profiling.meter_change_leaderboard, profiling.METER_CHANGE_LEADERBOARD_SQL),
+    (modelling.category_vocabulary, modelling.CATEGORY_VOCABULARY_SQL),
+    (modelling.train_feature_medians, modelling.TRAIN_FEATURE_MEDIANS_SQL),
+    (modelling.scaling_statistics, modelling.SCALING_STATISTICS_SQL),
+    (modelling.preprocess_features, modelling.PREPROCESS_FEATURES_SQL),
+    (features.model_input_table, features.MODEL_INPUT_TABLE_SQL),
 ]
 
 
