@@ -173,3 +173,42 @@ def with_levels_total(df: DataFrame) -> DataFrame:
     for c in LEVELS[1:]:
         total = total + F.col(c)
     return df.withColumn("levels_total", total)
+
+
+def meter_signals(invoices: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """The strongest fraud signals per client: meters, codes, status, billing span.
+
+    Rows without a client or with an unreadable date are ignored; distinct
+    counts include 0 as a value; the span covers valid dates only.
+    """
+    keys = list(keys)
+    rows = usable_invoices(invoices).withColumns({
+        "invoice_day": parse_iso_date("invoice_date"),
+        "status": parse_number("counter_statue"),
+    })
+    return rows.groupBy(*keys).agg(
+        F.count_distinct("counter_number").alias("counter_number_nunique"),
+        F.count_distinct("counter_code").alias("counter_code_nunique"),
+        F.avg("status").alias("counter_statue_mean"),
+        F.count("invoice_day").alias("invoice_count"),
+        F.min("invoice_day").alias("first_invoice_date"),
+        F.max("invoice_day").alias("last_invoice_date"),
+    ).withColumn("client_duration_days",
+                 F.datediff("last_invoice_date", "first_invoice_date"))
+
+
+# Relative standard deviation of the distinct-count sketches.
+APPROX_DISTINCT_RSD = 0.01
+
+
+def approx_distinct_meters(invoices: DataFrame, rsd: float = APPROX_DISTINCT_RSD,
+                           keys: Sequence[str] = KEYS) -> DataFrame:
+    """Estimated distinct meters and meter codes per client (HyperLogLog++).
+
+    Each client's sketch has a fixed size and merges map-side, so a bulk
+    account costs no more memory than a small one.
+    """
+    return (invoices.where(F.col("client_id").isNotNull())
+            .groupBy(*keys)
+            .agg(F.approx_count_distinct("counter_number", rsd).alias("meters"),
+                 F.approx_count_distinct("counter_code", rsd).alias("codes")))

@@ -88,3 +88,8 @@ INVOICE_ROW_MEASURES_SQL = f"""WITH {INVOICE_ROWS_CTE}
 SELECT dataset, client_id, invoice_day AS invoice_date, total_consumption, index_diff,
        consumption_per_month, index_diff_per_month
 FROM inv_rows"""
+
+
+def approx_distinct_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct meters and codes per (dataset, client_id)."""
+    return feat.approx_distinct_meters(read_invoices(spark, data_dir))

@@ -71,3 +71,36 @@ def _union(parts: list[DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# Text that marks a missing value in delimited extracts.
+NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>"]
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV extract bound to ``schema`` by column name.
+
+    Every column is first read as text, so the file's column order does not
+    matter; missing-value tokens become NULL and each declared column is then
+    converted to its type (unconvertible text becomes NULL).  Text columns
+    keep their exact content apart from the missing-value tokens.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False) \
+        .option("mode", "PERMISSIVE").csv(path)
+    present = set(raw.columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"{path} lacks declared columns {missing}")
+    cols = []
+    for f in schema.fields:
+        c = F.when(F.col(f.name).isin(NULL_TOKENS), None).otherwise(F.col(f.name))
+        if not isinstance(f.dataType, T.StringType):
+            c = c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as headed CSV at ``path``, replacing an earlier version."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).csv(path)
