@@ -36,11 +36,23 @@ def is_bad_number(text) -> Column:
     return _col(text).isNotNull() & parse_number(text).isNull()
 
 
+def _calendar_day(year: Column, month: Column, day: Column) -> Column:
+    """The date for integer parts, or NULL when they name no real day.
+
+    Validation is arithmetic (month range, year >= 1, day within the month's
+    length), so no date formatter runs per row and nothing raises.
+    """
+    month_ok = (year >= 1) & (month >= 1) & (month <= 12)
+    month_len = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when((day >= 1) & (day <= month_len),
+                                   F.make_date(year, month, day)))
+
+
 def parse_iso_date(text) -> Column:
     """yyyy-mm-dd text (surrounding spaces allowed) naming a real day, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(ISO_DATE_PATTERN) & (F.substring(t, 1, 4) != "0000"),
-                  F.try_to_date(t, "yyyy-MM-dd"))
+    parts = [F.substring(t, start, size).cast("int") for start, size in ((1, 4), (6, 2), (9, 2))]
+    return F.when(t.rlike(ISO_DATE_PATTERN), _calendar_day(*parts))
 
 
 def is_bad_iso_date(text) -> Column:
@@ -51,5 +63,6 @@ def is_bad_iso_date(text) -> Column:
 def parse_dmy_date(text) -> Column:
     """d/m/yyyy or dd/mm/yyyy text naming a real day, else NULL (no trimming)."""
     t = _col(text)
-    return F.when(t.rlike(DMY_DATE_PATTERN) & (F.substring_index(t, "/", -1) != "0000"),
-                  F.try_to_date(t, "d/M/yyyy"))
+    parts = F.split(t, "/")
+    day, month, year = (parts[i].cast("int") for i in range(3))
+    return F.when(t.rlike(DMY_DATE_PATTERN), _calendar_day(year, month, day))

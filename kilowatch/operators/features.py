@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.measures import LEVELS, MONTHS_OFFSET, with_row_measures
-from kilowatch.functions.parsing import is_bad_iso_date, parse_dmy_date, parse_iso_date, parse_number
+from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.operators.ranks import count_below_quantile
 
 KEYS = ("dataset", "client_id")
@@ -66,18 +66,22 @@ LOW_CONSUMPTION_QUANTILE = 0.1
 DAYS_PER_YEAR = 365.25
 
 
+def with_invoice_day(invoices: DataFrame) -> DataFrame:
+    """Usable rows (a client reference and a missing-or-valid invoice date)
+    with the parsed date as ``invoice_day``; the date is parsed once."""
+    parsed = invoices.where(F.col("client_id").isNotNull()) \
+        .withColumn("invoice_day", parse_iso_date("invoice_date"))
+    return parsed.where(F.col("invoice_date").isNull() | F.col("invoice_day").isNotNull())
+
+
 def usable_invoices(invoices: DataFrame) -> DataFrame:
     """Rows with a client reference and a missing-or-valid invoice date."""
-    return invoices.where(F.col("client_id").isNotNull()
-                          & ~is_bad_iso_date("invoice_date"))
+    return with_invoice_day(invoices).drop("invoice_day")
 
 
 def prepared_invoices(invoices: DataFrame) -> DataFrame:
     """Usable rows with parsed date and status and the four row measures."""
-    rows = usable_invoices(invoices).withColumns({
-        "invoice_day": parse_iso_date("invoice_date"),
-        "status": parse_number("counter_statue"),
-    })
+    rows = with_invoice_day(invoices).withColumn("status", parse_number("counter_statue"))
     return with_row_measures(rows)
 
 
@@ -115,11 +119,14 @@ def invoice_features(invoices: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
         F.datediff(F.max("invoice_day"), F.min("invoice_day")).alias("client_duration_days"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("total_consumption") == 0).alias("_zero_rows"),
-        F.mode("counter_type", deterministic=True).alias("_mode"),
     )
+    # The mode keeps a small value->count map per client; computed apart so
+    # that the numeric statistics above stay in a fixed-width hash aggregate.
+    modes = rows.groupBy(*keys).agg(F.mode("counter_type", deterministic=True).alias("_mode"))
     low = count_below_quantile(rows, keys, "total_consumption", LOW_CONSUMPTION_QUANTILE)
     offset = F.lit(MONTHS_OFFSET)
-    out = (base.join(low.select(*keys, "below"), keys, "left")
+    out = (base.join(modes, keys, "left")
+           .join(low.select(*keys, "below"), keys, "left")
            .withColumns({
                "invoice_count": F.col("invoice_date_count"),
                "avg_invoice_frequency": F.try_divide(
@@ -182,10 +189,7 @@ def meter_signals(invoices: DataFrame, keys: Sequence[str] = ("client_id",)) ->
     counts include 0 as a value; the span covers valid dates only.
     """
     keys = list(keys)
-    rows = usable_invoices(invoices).withColumns({
-        "invoice_day": parse_iso_date("invoice_date"),
-        "status": parse_number("counter_statue"),
-    })
+    rows = with_invoice_day(invoices).withColumn("status", parse_number("counter_statue"))
     return rows.groupBy(*keys).agg(
         F.count_distinct("counter_number").alias("counter_number_nunique"),
         F.count_distinct("counter_code").alias("counter_code_nunique"),
