@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.measures import LEVELS, MONTHS_OFFSET, with_row_measures
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
-from kilowatch.operators.ranks import count_below_quantile
+from kilowatch.operators.ranks import count_below_quantile_from_counts
 
 KEYS = ("dataset", "client_id")
 
@@ -99,20 +99,55 @@ def _stat(column: str, stat: str):
         return F.max(c).alias(name)
     if stat == "sum":
         return F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(name)
-    if stat == "nunique":
-        return F.count_distinct(c).alias(name)
     raise ValueError(stat)
 
 
+# Value kinds of the per-client value counts: the three distinct-counted
+# columns, the meter type (for its mode) and the total consumption (for ranks).
+_STATUS, _CODE, _NUMBER, _TYPE, _TOTAL = range(5)
+DISTINCT_KINDS = {"counter_statue": _STATUS, "counter_code": _CODE,
+                  "counter_number": _NUMBER}
+
+
+def _kind(kind: int, long_value=None, double_value=None, text=None):
+    lit_null = lambda t: F.lit(None).cast(t)
+    return F.struct(F.lit(kind).alias("kind"),
+                    (long_value if long_value is not None else lit_null("bigint")).alias("lv"),
+                    (double_value if double_value is not None else lit_null("double")).alias("dv"),
+                    (text if text is not None else lit_null("string")).alias("sv"))
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per (client, kind, value) for the holistic features.
+
+    One narrow pass over the prepared rows; map-side aggregation shrinks it to
+    distinct values, and the shuffle is keyed by client *and* value, so a bulk
+    account's rows spread over many tasks.
+    """
+    kinds = F.array(
+        _kind(_STATUS, double_value=F.col("status")),
+        _kind(_CODE, long_value=F.col("counter_code").cast("bigint")),
+        _kind(_NUMBER, long_value=F.col("counter_number")),
+        _kind(_TYPE, text=F.col("counter_type")),
+        _kind(_TOTAL, long_value=F.col("total_consumption")))
+    return (rows.select(*keys, F.inline(kinds))
+            .where(F.col("lv").isNotNull() | F.col("dv").isNotNull() | F.col("sv").isNotNull())
+            .groupBy(*keys, "kind", "lv", "dv", "sv")
+            .agg(F.count(F.lit(1)).alias("cnt")))
+
+
 def invoice_features(invoices: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """45 behavioural features per client from raw invoice rows.
 
     ``invoices`` has the declared invoice columns plus any ``keys`` other than
     client_id.  Rows without a client or with an unreadable date are ignored.
+    Two passes over the rows: a hash aggregate of the numeric statistics, and
+    the per-(client, value) counts that the distinct counts, the meter-type
+    mode and the low-consumption share are derived from.
     """
     keys = list(keys)
     rows = prepared_invoices(invoices)
-    stats = [_stat(c, s) for c, ss in INVOICE_STATS for s in ss]
+    stats = [_stat(c, s) for c, ss in INVOICE_STATS for s in ss if s != "nunique"]
     base = rows.groupBy(*keys).agg(
         *stats,
         F.count("invoice_day").alias("invoice_date_count"),
@@ -120,14 +155,29 @@ def invoice_features(invoices: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("total_consumption") == 0).alias("_zero_rows"),
     )
-    # The mode keeps a small value->count map per client; computed apart so
-    # that the numeric statistics above stay in a fixed-width hash aggregate.
-    modes = rows.groupBy(*keys).agg(F.mode("counter_type", deterministic=True).alias("_mode"))
-    low = count_below_quantile(rows, keys, "total_consumption", LOW_CONSUMPTION_QUANTILE)
+    counts = value_counts(rows, keys)
+    # The consumers below select kinds inside their expressions rather than
+    # with filters: a filter on a grouping column would be pushed beneath the
+    # shared aggregation and stop its shuffle output from being reused.
+    kind = F.col("kind")
+    holistic = counts.groupBy(*keys).agg(
+        *[F.count_if(kind == k).alias(f"{c}_nunique") for c, k in DISTINCT_KINDS.items()],
+        # Most frequent meter type; ties go to the smallest text.
+        F.min_by("sv", F.when(kind == _TYPE, F.struct(-F.col("cnt"), F.col("sv"))))
+        .alias("_mode"))
+    # Only counted rows (cnt > 0, always true) carry a total; referring to the
+    # count keeps this selection above the shared aggregation as well.
+    totals = counts.withColumn(
+        "_total", F.when((kind == _TOTAL) & (F.col("cnt") > 0), F.col("lv")))
+    low = count_below_quantile_from_counts(totals, keys, "_total", "cnt",
+                                           LOW_CONSUMPTION_QUANTILE)
     offset = F.lit(MONTHS_OFFSET)
-    out = (base.join(modes, keys, "left")
+    zero = F.lit(0).cast("bigint")
+    out = (base.join(holistic, keys, "left")
            .join(low.select(*keys, "below"), keys, "left")
            .withColumns({
+               **{f"{c}_nunique": F.coalesce(F.col(f"{c}_nunique"), zero)
+                  for c in DISTINCT_KINDS},
                "invoice_count": F.col("invoice_date_count"),
                "avg_invoice_frequency": F.try_divide(
                    F.col("client_duration_days"), F.col("invoice_date_count") + offset),

@@ -45,9 +45,23 @@ def count_below_quantile(df: DataFrame, keys: Sequence[str], value: str,
     keys = list(keys)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, F.col(value).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_cnt"))
+              .agg(F.count(F.lit(1)).alias("_cnt")))
+    return count_below_quantile_from_counts(counts, keys, "_v", "_cnt", q)
+
+
+def count_below_quantile_from_counts(counts: DataFrame, keys: Sequence[str], value: str,
+                                     count: str, q: float) -> DataFrame:
+    """``count_below_quantile`` over (keys, value, count) rows, one per distinct value.
+
+    Rows whose ``value`` is NULL are ignored, so ``value`` may be a
+    conditional expression that selects the relevant rows of a wider table.
+    """
+    keys = list(keys)
+    counts = (counts.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_cnt"))
               .withColumn("_b", value_bucket(F.col("_v"))))
-    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_bcnt"))
+    per_bucket = (counts.groupBy(*keys, "_b")
+                  .agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_cnt"))).alias("_bcnt"))
+                  .where(F.col("_bcnt").isNotNull()))
     target = (per_bucket
               .withColumn("_cum", F.sum("_bcnt").over(_cumulative(keys, "_b")))
               .withColumn("n_values", F.sum("_bcnt").over(Window.partitionBy(*keys)))

@@ -39,6 +39,15 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_invoices(spark, data_dir)).select(*MODEL_INPUT_COLUMNS)
 
 
+def model_input_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input computed once and written to the shared folder.
+
+    Jobs that pass over the model input several times (summaries, fits) read
+    the written table instead of recomputing the invoice features each time.
+    """
+    return model_input_table(spark, data_dir)
+
+
 def model_input_path(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, data_dir, "model_input")
 

@@ -21,7 +21,8 @@ from kilowatch.operators import model as mdl
 from kilowatch.operators import preprocess as pp
 from kilowatch.operators.features import MODEL_FEATURES
 from kilowatch.operators.split import stratified_split
-from kilowatch.plans.features import MODEL_INPUT_COLUMNS, build_model_input, model_input_table
+from kilowatch.plans.features import (MODEL_INPUT_COLUMNS, build_model_input,
+                                      model_input_snapshot, model_input_table)
 from kilowatch.plans.profiling import _model_input_sql
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import read_clients, read_invoices, read_raw
@@ -78,7 +79,7 @@ FROM mi LEFT JOIN voc ON voc.value = coalesce(mi.counter_type_mode, 'UNKNOWN')""
 
 
 def _encoded_train(spark, data_dir):
-    mi = build_model_input(spark, data_dir)
+    mi = model_input_snapshot(spark, data_dir)
     voc = {r["value"]: int(r["code"])
            for r in pp.category_vocabulary(mi).select("value", "code").collect()}
     return pp.encode(mi.where(F.col("dataset") == "train"), voc)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.operators import profiling as prof
-from kilowatch.plans.features import build_model_input
+from kilowatch.plans.features import build_model_input, model_input_snapshot
 from kilowatch.plans.sql_common import CLIENT_ROWS_CTE, INVOICE_FEATURES_CTE, INVOICE_ROWS_CTE
 from kilowatch.sources.tables import read_raw
 
@@ -87,7 +87,7 @@ FROM cl_feat c LEFT JOIN inv_feat i ON i.dataset = c.dataset AND i.client_id = c
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each numeric model feature per dataset."""
-    mi = build_model_input(spark, data_dir)
+    mi = model_input_snapshot(spark, data_dir)
     long = prof.to_long(mi, ["dataset"], NUMERIC_FEATURES, "feature")
     return prof.describe(long, ["dataset", "feature"])
 

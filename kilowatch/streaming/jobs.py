@@ -21,7 +21,7 @@ from kilowatch.sources.tables import conform, table_path
 from kilowatch.streaming.store import KeyedFeatureStore
 
 # Rows per batch when a stored table is replayed as consecutive batches.
-REFRESH_BATCH_ROWS = 100_000
+REFRESH_BATCH_ROWS = 250_000
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -88,10 +89,13 @@ class KeyedFeatureStore:
                 merged = kept.unionByName(fresh)
             else:
                 merged = fresh
-            # Cut the lineage to the table files before overwriting their buckets.
-            merged = merged.checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Cut the lineage to the table files before overwriting their
+            # buckets; the cache keeps the checkpoint from recomputing them.
+            cached = merged.persist(StorageLevel.MEMORY_AND_DISK)
+            frozen = cached.checkpoint(eager=True)
+            (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.table_path))
+            cached.unpersist()
             fresh.drop("bucket").write.mode("overwrite") \
                 .parquet(f"{self.updates_path}/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long") \
