@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+# Hash buckets of the stored rows and of the feature table; a merge rewrites
+# the buckets its batch touches.
 DEFAULT_BUCKETS = 64
 
 
@@ -72,6 +74,7 @@ class KeyedFeatureStore:
         batch_dir = f"{self.rows_path}/batch_id={batch_id}"
         (batch.where(F.col(self.keys[-1]).isNotNull())
          .withColumn("bucket", self._bucket())
+         .repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(batch_dir))
         stored = self._read(batch_dir)
         if stored is not None:
@@ -79,9 +82,13 @@ class KeyedFeatureStore:
             # One small integer per bucket reaches the driver, for partition pruning.
             buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
             history = spark.read.parquet(self.rows_path).where(F.col("bucket").isin(buckets))
-            fresh = self.compute(history.join(touched, self.keys + ["bucket"], "left_semi")
-                                 .drop("bucket", "batch_id"))
-            fresh = fresh.withColumn("bucket", self._bucket())
+            # The recomputed rows are written once, as this batch's update log,
+            # and read back: the merge below then starts from stored files.
+            update_dir = f"{self.updates_path}/batch_id={batch_id}"
+            self.compute(history.join(touched, self.keys + ["bucket"], "left_semi")
+                         .drop("bucket", "batch_id")) \
+                .write.mode("overwrite").parquet(update_dir)
+            fresh = spark.read.parquet(update_dir).withColumn("bucket", self._bucket())
             current = self._read(self.table_path)
             if current is not None:
                 kept = (current.where(F.col("bucket").isin(buckets))
@@ -93,11 +100,10 @@ class KeyedFeatureStore:
             # buckets; the cache keeps the checkpoint from recomputing them.
             cached = merged.persist(StorageLevel.MEMORY_AND_DISK)
             frozen = cached.checkpoint(eager=True)
-            (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (frozen.repartition("bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(self.table_path))
             cached.unpersist()
-            fresh.drop("bucket").write.mode("overwrite") \
-                .parquet(f"{self.updates_path}/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long") \
             .write.mode("append").parquet(self.log_path)
 
