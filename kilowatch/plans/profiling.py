@@ -242,3 +242,49 @@ SELECT CAST(row_number() OVER (ORDER BY counter_number_nunique DESC NULLS LAST,
 FROM mi WHERE dataset = 'train'
 ORDER BY counter_number_nunique DESC NULLS LAST, consumption_volatility DESC NULLS LAST,
          client_id ASC NULLS LAST LIMIT 20""")
+
+
+def fraud_rate_by_meter_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate of training clients by their dominant meter type.
+
+    The meter type is each client's most frequent counter type (exact text,
+    'UNKNOWN' when none is recorded, NULL for clients without invoices).
+    """
+    mi = _train_model_input(spark, data_dir)
+    return (mi.groupBy(F.col("counter_type_mode").alias("meter_type"))
+            .agg(F.count(F.lit(1)).alias("clients"),
+                 F.count_if(F.col("target") == 1).alias("frauds"))
+            .withColumn("fraud_rate", F.col("frauds") / F.col("clients")))
+
+
+FRAUD_RATE_BY_METER_TYPE_SQL = _model_input_sql("""
+SELECT counter_type_mode AS meter_type, CAST(count(*) AS BIGINT) AS clients,
+       CAST(count_if(target = 1) AS BIGINT) AS frauds, count_if(target = 1) / count(*) AS fraud_rate
+FROM mi WHERE dataset = 'train' GROUP BY counter_type_mode""")
+
+
+def suspect_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each numeric model feature for suspect and other scored test clients.
+
+    Test clients are joined by exact id to their score; a client is a suspect
+    when its score exceeds 0.5.  Unscored clients are left out.  The profile
+    shows inspectors which behaviours set the suspects apart.
+    """
+    mi = build_model_input(spark, data_dir).where(F.col("dataset") == "test")
+    scores = read_raw(spark, data_dir, "client_scores").where(F.col("score").isNotNull()) \
+        .select("client_id", (F.col("score") > 0.5).alias("suspect"))
+    long = prof.to_long(mi.join(scores, "client_id"), ["suspect"], NUMERIC_FEATURES, "feature")
+    return (long.groupBy("feature", "suspect")
+            .agg(F.count(F.lit(1)).alias("clients"), F.count("value").alias("non_null"),
+                 F.avg("value").alias("mean")))
+
+
+_SCORED_TEST_CTE = """, j AS (
+SELECT mi.*, s.score > 0.5 AS suspect FROM mi JOIN client_scores s ON s.client_id = mi.client_id
+WHERE mi.dataset = 'test' AND s.score IS NOT NULL)
+"""
+
+SUSPECT_FEATURE_PROFILE_SQL = _model_input_sql(_SCORED_TEST_CTE + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, suspect, CAST(count(*) AS BIGINT) AS clients, "
+    f"CAST(count({f}) AS BIGINT) AS non_null, avg({f}) AS mean FROM j GROUP BY suspect"
+    for f in NUMERIC_FEATURES))

@@ -49,6 +49,8 @@ CASES = [
     (modelling.scaling_statistics, modelling.SCALING_STATISTICS_SQL),
     (modelling.preprocess_features, modelling.PREPROCESS_FEATURES_SQL),
     (features.model_input_table, features.MODEL_INPUT_TABLE_SQL),
+    (profiling.fraud_rate_by_meter_type, profiling.FRAUD_RATE_BY_METER_TYPE_SQL),
+    (profiling.suspect_feature_profile, profiling.SUSPECT_FEATURE_PROFILE_SQL),
 ]
 
 
