@@ -156,24 +156,31 @@ def _metrics(scored: DataFrame) -> DataFrame:
     return out
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on 80% of labelled clients per class and report validation quality."""
-    pre = preprocess_features(spark, data_dir)
-    labelled = _labelled_train(pre)
-    parts = stratified_split(labelled)
-    train = parts.where(F.col("part") == "train")
-    valid = parts.where(F.col("part") == "validation")
-    model = mdl.fit(train)
+def _holdout(spark: SparkSession, data_dir: str, pre: DataFrame):
+    """Split, fit on the training part and return the fitted validation model."""
+    parts = stratified_split(_labelled_train(pre))
+    model = mdl.fit(parts.where(F.col("part") == "train"))
+    return model, parts.where(F.col("part") == "validation")
+
+
+def _report_holdout(spark: SparkSession, data_dir: str, model, valid: DataFrame) -> DataFrame:
+    """Save the validation model, its validation scores and the metric table."""
     base = job_dir(spark, data_dir, "holdout")
     model.write().overwrite().save(f"{base}/model")
     scores = mdl.score(model, valid, keep=("client_id", "target"))
     scores.write.mode("overwrite").parquet(f"{base}/validation_scores")
     stored = spark.read.parquet(f"{base}/validation_scores")
-    metrics = _metrics(stored)
-    metrics.write.mode("overwrite").parquet(f"{base}/metrics")
+    _metrics(stored).write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on 80% of labelled clients per class and report validation quality."""
+    pre = preprocess_features(spark, data_dir)
+    model, valid = _holdout(spark, data_dir, pre)
+    return _report_holdout(spark, data_dir, model, valid)
+
+
 def _save_importances(spark, model, path):
     imp = spark.createDataFrame(mdl.importances(model), "feature string, importance double")
     order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
@@ -187,16 +194,17 @@ def train_and_score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the validation report, the refitted model with its preprocessing
     state, the importance table and the submission CSV (client_id,target).
     """
-    holdout_evaluation(spark, data_dir)
-    pre = spark.read.parquet(job_dir(spark, data_dir, "preprocessed"))
-    model = mdl.fit(_labelled_train(pre))
+    pre = preprocess_features(spark, data_dir)
+    model, valid = _holdout(spark, data_dir, pre)
+    _report_holdout(spark, data_dir, model, valid)
+    refit = mdl.fit(_labelled_train(pre))
     model_dir = job_dir(spark, data_dir, "model")
-    model.write().overwrite().save(f"{model_dir}/classifier")
+    refit.write().overwrite().save(f"{model_dir}/classifier")
     pp.FittedPreprocessing.load(spark, job_dir(spark, data_dir, "preprocessing")) \
         .save(spark, f"{model_dir}/preprocessing")
-    _save_importances(spark, model, job_dir(spark, data_dir, "importances"))
+    _save_importances(spark, refit, job_dir(spark, data_dir, "importances"))
     test = pre.where(F.col("dataset") == "test")
-    sub = mdl.score(model, test).select("client_id", F.col("probability").alias("target"))
+    sub = mdl.score(refit, test).select("client_id", F.col("probability").alias("target"))
     path = job_dir(spark, data_dir, "submission")
     sub.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("client_id string, target double").option("header", True).csv(path)

@@ -8,23 +8,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings a job session should carry; `configure` applies the ones not set yet.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply RECOMMENDED_CONF where the session leaves a setting unset."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
-    return spark
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
