@@ -68,15 +68,6 @@ def read_model_input(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MODEL_INPUT_COLUMNS)
 
 
-def model_input_or_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written model input table, built first when it does not exist yet."""
-    path = model_input_path(spark, data_dir)
-    try:
-        return read_model_input(spark, path)
-    except Exception:  # the table has not been written yet
-        return model_input_table(spark, data_dir)
-
-
 MODEL_INPUT_TABLE_SQL = f"""WITH {CLIENT_ROWS_CTE}, {INVOICE_ROWS_CTE}, {INVOICE_FEATURES_CTE}
 SELECT c.dataset, c.client_id, c.target, c.disrict, c.client_catg, c.region,
        c.creation_year, c.creation_month, c.client_age_years,
