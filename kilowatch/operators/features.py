@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.measures import LEVELS, MONTHS_OFFSET, with_row_measures
+from kilowatch.functions.measures import (LEVELS, MONTHS_OFFSET, index_diff, per_month,
+                                          total_consumption)
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.operators.ranks import count_below_quantile_from_counts
 
@@ -70,7 +71,7 @@ def with_invoice_day(invoices: DataFrame) -> DataFrame:
     """Usable rows (a client reference and a missing-or-valid invoice date)
     with the parsed date as ``invoice_day``; the date is parsed once."""
     parsed = invoices.where(F.col("client_id").isNotNull()) \
-        .withColumn("invoice_day", parse_iso_date("invoice_date"))
+        .select("*", parse_iso_date("invoice_date").alias("invoice_day"))
     return parsed.where(F.col("invoice_date").isNull() | F.col("invoice_day").isNotNull())
 
 
@@ -81,8 +82,16 @@ def usable_invoices(invoices: DataFrame) -> DataFrame:
 
 def prepared_invoices(invoices: DataFrame) -> DataFrame:
     """Usable rows with parsed date and status and the four row measures."""
-    rows = with_invoice_day(invoices).withColumn("status", parse_number("counter_statue"))
-    return with_row_measures(rows)
+    total, diff = total_consumption(), index_diff()
+    parsed = invoices.where(F.col("client_id").isNotNull()).select(
+        "*",
+        parse_iso_date("invoice_date").alias("invoice_day"),
+        parse_number("counter_statue").alias("status"),
+        total.alias("total_consumption"),
+        diff.alias("index_diff"),
+        per_month(total).alias("consumption_per_month"),
+        per_month(diff).alias("index_diff_per_month"))
+    return parsed.where(F.col("invoice_date").isNull() | F.col("invoice_day").isNotNull())
 
 
 def _stat(column: str, stat: str):

@@ -57,22 +57,24 @@ def count_below_quantile_from_counts(counts: DataFrame, keys: Sequence[str], val
     conditional expression that selects the relevant rows of a wider table.
     """
     keys = list(keys)
-    counts = (counts.select(*keys, F.col(value).alias("_v"), F.col(count).alias("_cnt"))
-              .withColumn("_b", value_bucket(F.col("_v"))))
-    per_bucket = (counts.groupBy(*keys, "_b")
-                  .agg(F.sum(F.when(F.col("_v").isNotNull(), F.col("_cnt"))).alias("_bcnt"))
-                  .where(F.col("_bcnt").isNotNull()))
-    target = (per_bucket
-              .withColumn("_cum", F.sum("_bcnt").over(_cumulative(keys, "_b")))
-              .withColumn("n_values", F.sum("_bcnt").over(Window.partitionBy(*keys)))
-              .withColumn("_k", F.ceil((F.col("n_values") - 1) * F.lit(float(q))))
+    v = F.col(value)
+    counts = counts.select(*keys, v.alias("_v"), F.col(count).alias("_cnt"),
+                           value_bucket(v).alias("_b"))
+    per_bucket = counts.groupBy(*keys, "_b").agg(
+        F.sum(F.when(F.col("_v").isNotNull(), F.col("_cnt"))).alias("_bcnt"))
+    n_values = F.sum("_bcnt").over(Window.partitionBy(*keys))
+    target = (per_bucket.where(F.col("_bcnt").isNotNull())
+              .select(*keys, "_b", "_bcnt", n_values.alias("n_values"),
+                      F.sum("_bcnt").over(_cumulative(keys, "_b")).alias("_cum"),
+                      F.ceil((n_values - 1) * F.lit(float(q))).alias("_k"))
               .where((F.col("_cum") - F.col("_bcnt") <= F.col("_k"))
-                     & (F.col("_k") < F.col("_cum")))
-              .select(*keys, "_b", "n_values", "_k",
-                      (F.col("_cum") - F.col("_bcnt")).alias("_before")))
-    located = (counts.join(target, keys + ["_b"])
-               .withColumn("_incl", F.col("_before")
-                           + F.sum("_cnt").over(_cumulative(keys, "_v")))
+                     & (F.col("_k") < F.col("_cum"))))
+    located = (counts.join(target.select(*keys, "_b", "n_values", "_k",
+                                         (F.col("_cum") - F.col("_bcnt")).alias("_before")),
+                           keys + ["_b"])
+               .select(*keys, "n_values", "_k", "_cnt",
+                       (F.col("_before") + F.sum("_cnt").over(_cumulative(keys, "_v")))
+                       .alias("_incl"))
                .where((F.col("_incl") - F.col("_cnt") <= F.col("_k"))
                       & (F.col("_k") < F.col("_incl"))))
     return located.select(*keys, "n_values",

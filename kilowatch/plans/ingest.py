@@ -41,7 +41,7 @@ def unreadable_signups(clients: DataFrame) -> DataFrame:
 
 def ingest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean client table and the report of unreadable sign-up dates."""
-    raw = read_clients(spark, data_dir)
+    raw = read_clients(spark, data_dir, checked=True)
     base = job_dir(spark, data_dir, "ingest", "clients")
     unreadable_signups(raw).write.mode("overwrite").parquet(f"{base}/unreadable_signups")
     clean_clients(raw).write.mode("overwrite").partitionBy("dataset").parquet(f"{base}/clean")
@@ -84,7 +84,7 @@ def quarantined_invoices(invoices: DataFrame) -> DataFrame:
 
 def ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean invoice table and the quarantine of unusable rows."""
-    raw = read_invoices(spark, data_dir)
+    raw = read_invoices(spark, data_dir, checked=True)
     base = job_dir(spark, data_dir, "ingest", "invoices")
     quarantined_invoices(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
     convert_invoices(raw).write.mode("overwrite").partitionBy("dataset") \

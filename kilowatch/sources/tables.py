@@ -31,21 +31,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table of ``data_dir`` (Parquet), conformed to its schema."""
+    """One raw table of ``data_dir`` (Parquet) read with its declared schema.
+
+    The Parquet reader binds the declared columns to the file's columns by
+    name, so no schema-inference pass over the file footers is needed.
+    """
+    schema = schemas.RAW_TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def read_raw_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_raw``, but first verify that the file has every declared column.
+
+    Used by the ingest jobs, which must fail on a changed extract rather than
+    read a missing column as NULL.
+    """
     raw = spark.read.parquet(table_path(data_dir, name))
     return conform(raw, schemas.RAW_TABLES[name])
 
 
 def read_clients(spark: SparkSession, data_dir: str,
-                 datasets=schemas.DATASETS) -> DataFrame:
+                 datasets=schemas.DATASETS, checked: bool = False) -> DataFrame:
     """Client rows of the given datasets, tagged with ``dataset``.
 
     Test clients carry a null ``target``.  Rows are raw: repeated deliveries
     of a client are still present.
     """
+    reader = read_raw_checked if checked else read_raw
     parts = []
     for ds in datasets:
-        df = read_raw(spark, data_dir, CLIENT_TABLE[ds])
+        df = reader(spark, data_dir, CLIENT_TABLE[ds])
         if "target" not in df.columns:
             df = df.withColumn("target", F.lit(None).cast("double"))
         parts.append(df.select(F.lit(ds).alias("dataset"),
@@ -54,9 +69,10 @@ def read_clients(spark: SparkSession, data_dir: str,
 
 
 def read_invoices(spark: SparkSession, data_dir: str,
-                  datasets=schemas.DATASETS) -> DataFrame:
+                  datasets=schemas.DATASETS, checked: bool = False) -> DataFrame:
     """Invoice rows of the given datasets, tagged with ``dataset``."""
-    parts = [read_raw(spark, data_dir, INVOICE_TABLE[ds])
+    reader = read_raw_checked if checked else read_raw
+    parts = [reader(spark, data_dir, INVOICE_TABLE[ds])
              .select(F.lit(ds).alias("dataset"), "*") for ds in datasets]
     return _union(parts)
 
