@@ -121,34 +121,46 @@ def stream_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/list").select("client_id", "score", "tier", "suspect")
 
 
-def numbered_batches(invoices_by_table: list[tuple[str, DataFrame]],
+def numbered_batches(tables: list[tuple[str, DataFrame]],
                      batch_rows: int) -> list[tuple[int, DataFrame]]:
     """Split tables into consecutive batches of ``batch_rows`` rows in file order.
 
-    Batch ids run over the tables in the given order.  Only the number of
-    batches per table reaches the driver.
+    Each table is taken file by file (files in path order) and each file in
+    chunks of its rows by position.  ``tables`` holds (dataset, DataFrame read
+    with the ``_metadata`` column).  Only one row per file (its path and row
+    count) reaches the driver.
     """
     out, next_id = [], 0
-    for dataset, df in invoices_by_table:
+    for dataset, df in tables:
         rows = df.select(F.lit(dataset).alias("dataset"), "*",
-                         F.floor(F.col("_metadata.row_index") / batch_rows).alias("_batch"))
-        count = rows.select(F.max("_batch")).first()[0]
-        for k in range(0 if count is None else int(count) + 1):
-            out.append((next_id, rows.where(F.col("_batch") == k).drop("_batch")))
-            next_id += 1
+                         F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row")).drop("_metadata")
+        files = (rows.groupBy("_file").agg(F.max("_row").alias("_last"))
+                 .orderBy("_file").collect())
+        for f in files:
+            for start in range(0, int(f["_last"]) + 1, batch_rows):
+                chunk = rows.where((F.col("_file") == f["_file"])
+                                   & (F.col("_row") >= start)
+                                   & (F.col("_row") < start + batch_rows))
+                out.append((next_id, chunk.drop("_file", "_row")))
+                next_id += 1
     return out
 
 
 def refresh_invoice_features(spark: SparkSession, data_dir: str,
                              batch_rows: int = REFRESH_BATCH_ROWS) -> DataFrame:
-    """Upsert the stored feature table batch by batch; equals a full rebuild."""
-    root = job_dir(spark, data_dir, "refresh_invoice_features")
+    """Upsert the stored feature table batch by batch; equals a full rebuild.
+
+    The store is kept per batch size, since batch ids are positions in the
+    sequence of batches of that size.
+    """
+    root = job_dir(spark, data_dir, "refresh_invoice_features", f"batch_rows={batch_rows}")
     store = feature_store(spark, root)
     sources = []
     for ds in schemas.DATASETS:
-        raw = spark.read.parquet(table_path(data_dir, schemas.INVOICE_TABLE[ds]))
-        sources.append((ds, raw.select(*[f.name for f in schemas.INVOICE.fields],
-                                       "_metadata")))
+        raw = spark.read.schema(schemas.INVOICE) \
+            .parquet(table_path(data_dir, schemas.INVOICE_TABLE[ds]))
+        sources.append((ds, raw.select("*", "_metadata")))
     for batch_id, batch in numbered_batches(sources, batch_rows):
-        store.apply(batch.drop("_metadata"), batch_id)
+        store.apply(batch, batch_id)
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)

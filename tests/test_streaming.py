@@ -108,3 +108,16 @@ def test_stream_ingest_is_exactly_once(spark, scratch, invoices):
     _same(clean.select(*expected.columns), expected)
     assert clean.count() + quarantine.count() == invoices.count()
     assert {r["reason"] for r in quarantine.collect()} == {"missing client_id"}
+
+
+def test_numbered_batches_cover_every_row_once(spark, scratch):
+    from kilowatch.streaming.jobs import numbered_batches
+    path = scratch + "/t"
+    spark.range(0, 23).coalesce(1).write.parquet(path + "/a")
+    spark.range(100, 111).coalesce(1).write.parquet(path + "/b")
+    df = spark.read.parquet(path + "/*").select("*", "_metadata")
+    batches = numbered_batches([("train", df)], 5)
+    ids = [b for b, _ in batches]
+    assert ids == list(range(len(ids))) and len(ids) == 5 + 3
+    seen = sorted(r["id"] for _, b in batches for r in b.collect())
+    assert seen == list(range(0, 23)) + list(range(100, 111))
