@@ -50,8 +50,10 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
                   F.percentile_approx(v, _bracket_probs(probs, accuracy), accuracy)
                   .alias("_approx"),
                   *extra_aggs))
-    # One bracket row per (group, wanted probability); the bracket table has
-    # groups x probabilities rows, independent of the data volume.
+    # One bracket row per (group, wanted probability).  With few groups the
+    # table is tiny and adaptive execution broadcasts it from its measured
+    # size; with many groups the join stays a shuffle join whose skewed
+    # partitions adaptive execution splits.
     brackets = (first.select(*keys, "count", F.posexplode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
                  F.col("_approx")[2 * i].alias("lo"),
@@ -64,7 +66,7 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
     inside = ((F.col("lo").isNull() | (F.col("_x") >= F.col("lo")))
               & (F.col("hi").isNull() | (F.col("_x") <= F.col("hi"))))
     values = long_df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
-    joined = values.join(F.broadcast(brackets), keys)
+    joined = values.join(brackets, keys)
     below = (joined.groupBy(*keys, "i")
              .agg(F.count_if(F.col("lo").isNotNull() & (F.col("_x") < F.col("lo")))
                   .alias("_below")))
