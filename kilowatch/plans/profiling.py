@@ -206,7 +206,9 @@ METER_COUNT_CAP = 5
 
 def fraud_rate_by_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     mi = _train_model_input(spark, data_dir)
-    meters = F.least(F.col("counter_number_nunique"), F.lit(METER_COUNT_CAP)).cast("bigint")
+    # least() would skip a NULL count, so clients without invoices stay NULL here.
+    nunique = F.col("counter_number_nunique")
+    meters = F.when(nunique.isNotNull(), F.least(nunique, F.lit(METER_COUNT_CAP))).cast("bigint")
     return (mi.groupBy(meters.alias("meters"))
             .agg(F.count(F.lit(1)).alias("clients"),
                  F.count_if(F.col("target") == 1).alias("frauds"))
@@ -214,9 +216,11 @@ def fraud_rate_by_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 FRAUD_RATE_BY_METER_CHANGES_SQL = _model_input_sql("""
-SELECT CAST(least(counter_number_nunique, 5) AS BIGINT) AS meters, CAST(count(*) AS BIGINT) AS clients,
+SELECT CAST(CASE WHEN counter_number_nunique IS NOT NULL THEN least(counter_number_nunique, 5) END
+            AS BIGINT) AS meters, CAST(count(*) AS BIGINT) AS clients,
        CAST(count_if(target = 1) AS BIGINT) AS frauds, count_if(target = 1) / count(*) AS fraud_rate
-FROM mi WHERE dataset = 'train' GROUP BY least(counter_number_nunique, 5)""")
+FROM mi WHERE dataset = 'train'
+GROUP BY CASE WHEN counter_number_nunique IS NOT NULL THEN least(counter_number_nunique, 5) END""")
 
 LEADERBOARD_SIZE = 20
 _LEADERBOARD_COLUMNS = ["client_id", "region", "target", "counter_number_nunique",
