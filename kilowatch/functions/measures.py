@@ -27,14 +27,3 @@ def index_diff() -> Column:
 
 def per_month(amount: Column) -> Column:
     return F.try_divide(amount, F.col("months_number") + F.lit(MONTHS_OFFSET))
-
-
-def with_row_measures(invoices):
-    """Add total_consumption, index_diff and both per month to invoice rows."""
-    return (invoices
-            .withColumn("total_consumption", total_consumption())
-            .withColumn("index_diff", index_diff())
-            .withColumns({
-                "consumption_per_month": per_month(F.col("total_consumption")),
-                "index_diff_per_month": per_month(F.col("index_diff")),
-            }))

@@ -1,13 +1,14 @@
 """Per-client features: invoice behaviour, sign-up dates and the model input.
 
-``invoice_features`` condenses a client's invoices into 45 columns with one
-aggregation over the invoice rows plus a rank pass for the low-consumption
-share.  Means, deviations, extremes, sums and the meter-type mode all merge
-map-side; the three distinct counts are planned by Catalyst as a two-level
-aggregation keyed by (client, value); the rank pass is skew-safe
-(``ranks.count_below_quantile``).  No step gathers a client's raw rows into
-one task, so a bulk account with a large share of all invoices is spread
-over the cluster like any other data.
+``invoice_features`` condenses a client's invoices into 45 columns in two
+passes over the invoice rows.  Means, deviations, extremes and sums merge
+map-side in one hash aggregate.  The three distinct counts, the meter-type
+mode and the low-consumption share come from one table of row counts per
+(client, kind, value), shuffled by client and value and reused by both of its
+consumers; the percentile threshold is located through value buckets
+(``ranks.count_below_quantile_from_counts``).  No step gathers a client's raw
+rows into one task, so a bulk account with a large share of all invoices is
+spread over the cluster like any other data.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.measures import (LEVELS, MONTHS_OFFSET, index_diff, per_month,
-                                          total_consumption)
+from kilowatch.functions.measures import MONTHS_OFFSET, index_diff, per_month, total_consumption
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.operators.ranks import count_below_quantile_from_counts
 
@@ -75,11 +75,6 @@ def with_invoice_day(invoices: DataFrame) -> DataFrame:
     return parsed.where(F.col("invoice_date").isNull() | F.col("invoice_day").isNotNull())
 
 
-def usable_invoices(invoices: DataFrame) -> DataFrame:
-    """Rows with a client reference and a missing-or-valid invoice date."""
-    return with_invoice_day(invoices).drop("invoice_day")
-
-
 def prepared_invoices(invoices: DataFrame) -> DataFrame:
     """Usable rows with parsed date and status and the four row measures."""
     total, diff = total_consumption(), index_diff()
@@ -233,14 +228,6 @@ def model_input(clients: DataFrame, invoices: DataFrame,
             .select(*KEYS, "target", *MODEL_FEATURES))
 
 
-def with_levels_total(df: DataFrame) -> DataFrame:
-    """Sum of the four consumption bands where all are present, else NULL."""
-    total = F.col(LEVELS[0])
-    for c in LEVELS[1:]:
-        total = total + F.col(c)
-    return df.withColumn("levels_total", total)
-
-
 def meter_signals(invoices: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
     """The strongest fraud signals per client: meters, codes, status, billing span.
 
