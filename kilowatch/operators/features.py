@@ -262,3 +262,17 @@ def approx_distinct_meters(invoices: DataFrame, rsd: float = APPROX_DISTINCT_RSD
             .groupBy(*keys)
             .agg(F.approx_count_distinct("counter_number", rsd).alias("meters"),
                  F.approx_count_distinct("counter_code", rsd).alias("codes")))
+
+
+def dominant_value(invoices: DataFrame, column: str, keys: Sequence[str] = KEYS,
+                   name: str | None = None) -> DataFrame:
+    """Each client's most frequent non-null ``column`` value (ties to the smallest).
+
+    Rows are counted per (client, value) first, so a bulk account's rows are
+    spread by value before the per-client choice.
+    """
+    keys = list(keys)
+    counts = (invoices.where(F.col("client_id").isNotNull() & F.col(column).isNotNull())
+              .groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n")))
+    return counts.groupBy(*keys).agg(
+        F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(name or column))

@@ -292,3 +292,32 @@ SUSPECT_FEATURE_PROFILE_SQL = _model_input_sql(_SCORED_TEST_CTE + " UNION ALL ".
     f"SELECT '{f}' AS feature, suspect, CAST(count(*) AS BIGINT) AS clients, "
     f"CAST(count({f}) AS BIGINT) AS non_null, avg({f}) AS mean FROM j GROUP BY suspect"
     for f in NUMERIC_FEATURES))
+
+
+def fraud_rate_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate of training clients by their dominant tariff code.
+
+    A client's tariff is the most frequent tarif_type of its invoice rows
+    (ties to the smaller code); clients without invoices form the NULL group.
+    Repeated client rows count once.
+    """
+    clients = _distinct_train_clients(spark, data_dir).select("client_id", "target")
+    tariffs = feat.dominant_value(read_raw(spark, data_dir, "invoice_train"), "tarif_type",
+                                  ["client_id"], "tariff")
+    return (clients.join(tariffs, "client_id", "left")
+            .groupBy("tariff")
+            .agg(F.count(F.lit(1)).alias("clients"),
+                 F.count_if(F.col("target") == 1).alias("frauds"))
+            .withColumn("fraud_rate", F.col("frauds") / F.col("clients")))
+
+
+FRAUD_RATE_BY_TARIFF_SQL = """
+WITH c AS (SELECT DISTINCT ON (client_id) client_id, target FROM client_train),
+n AS (SELECT client_id, tarif_type, count(*) AS k FROM invoice_train
+      WHERE client_id IS NOT NULL AND tarif_type IS NOT NULL GROUP BY client_id, tarif_type),
+t AS (SELECT client_id, tarif_type AS tariff FROM (
+        SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY k DESC, tarif_type) AS r FROM n)
+      WHERE r = 1)
+SELECT t.tariff, CAST(count(*) AS BIGINT) AS clients, CAST(count_if(c.target = 1) AS BIGINT) AS frauds,
+       count_if(c.target = 1) / count(*) AS fraud_rate
+FROM c LEFT JOIN t ON t.client_id = c.client_id GROUP BY t.tariff"""

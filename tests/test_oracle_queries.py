@@ -51,6 +51,7 @@ CASES = [
     (features.model_input_table, features.MODEL_INPUT_TABLE_SQL),
     (profiling.fraud_rate_by_meter_type, profiling.FRAUD_RATE_BY_METER_TYPE_SQL),
     (profiling.suspect_feature_profile, profiling.SUSPECT_FEATURE_PROFILE_SQL),
+    (profiling.fraud_rate_by_tariff, profiling.FRAUD_RATE_BY_TARIFF_SQL),
 ]
 
 
