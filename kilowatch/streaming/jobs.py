@@ -26,11 +26,20 @@ REFRESH_BATCH_ROWS = 250_000
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """A raw table of ``data_dir`` as a file stream with its declared schema."""
-    return (spark.readStream.schema(schemas.RAW_TABLES[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(data_dir))
+    """A raw table of ``data_dir`` as a file stream with its declared schema.
+
+    A table stored as a folder (``<name>.parquet/part-*``) is streamed from
+    that folder, so new part files are picked up as they land; a table stored
+    as one file is streamed from its parent folder, restricted to that file.
+    """
+    path = table_path(data_dir, name)
+    reader = (spark.readStream.schema(schemas.RAW_TABLES[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    files = spark.read.schema(schemas.RAW_TABLES[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def stream_invoices(spark: SparkSession, data_dir: str, datasets=schemas.DATASETS) -> DataFrame:

@@ -121,3 +121,14 @@ def test_numbered_batches_cover_every_row_once(spark, scratch):
     assert ids == list(range(len(ids))) and len(ids) == 5 + 3
     seen = sorted(r["id"] for _, b in batches for r in b.collect())
     assert seen == list(range(0, 23)) + list(range(100, 111))
+
+
+def test_stream_table_reads_a_folder_table(spark, scratch):
+    from kilowatch.streaming.jobs import stream_table
+    folder = scratch + "/data"
+    fixtures.scores(spark).repartition(3).write.parquet(folder + "/client_scores.parquet")
+    stream = stream_table(spark, folder, "client_scores")
+    q = (stream.writeStream.format("memory").queryName("scores_folder")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("scores_folder").count() == len(fixtures.SCORE_ROWS)
