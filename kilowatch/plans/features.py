@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from kilowatch.operators import features as feat
 from kilowatch.plans.sql_common import CLIENT_ROWS_CTE, INVOICE_FEATURES_CTE, INVOICE_ROWS_CTE
+from kilowatch.schemas import CLIENT_TABLE, INVOICE_TABLE
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_invoices
+from kilowatch.sources.tables import read_clients, read_invoices, table_path
 
 CLIENT_FEATURE_COLUMNS = ["dataset", "client_id", *feat.CLIENT_CODES,
                           *feat.CLIENT_DATE_FEATURES, "target"]
@@ -39,12 +43,36 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_invoices(spark, data_dir)).select(*MODEL_INPUT_COLUMNS)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the client and invoice files: paths, sizes, modification times.
+
+    The files are listed with Spark's binaryFile source without reading their
+    content; one row per file reaches the driver.
+    """
+    paths = [table_path(data_dir, t) for t in (*CLIENT_TABLE.values(), *INVOICE_TABLE.values())]
+    files = (spark.read.format("binaryFile").load(paths)
+             .select("path", "modificationTime", "length").orderBy("path").collect())
+    text = "\n".join(f"{r['path']}|{r['modificationTime']}|{r['length']}" for r in files)
+    return hashlib.sha1(text.encode()).hexdigest()
+
+
+def _fingerprint_path(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, data_dir, "model_input_fingerprint")
+
+
 def model_input_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model input computed once and written to the shared folder.
+    """The written model input table, rebuilt only when the input files changed.
 
     Jobs that pass over the model input several times (summaries, fits) read
-    the written table instead of recomputing the invoice features each time.
+    the written table instead of recomputing the invoice features.
     """
+    current = input_fingerprint(spark, data_dir)
+    try:
+        stored = spark.read.text(_fingerprint_path(spark, data_dir)).first()
+    except AnalysisException:  # never written
+        stored = None
+    if stored is not None and stored[0] == current:
+        return read_model_input(spark, model_input_path(spark, data_dir))
     return model_input_table(spark, data_dir)
 
 
@@ -56,11 +84,15 @@ def model_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model input and write it, replacing an earlier version.
 
     The table is written as Parquet partitioned by dataset; later jobs read it
-    back instead of recomputing the features, which also cuts the lineage.
+    back instead of recomputing the features, which also cuts the lineage.  A
+    fingerprint of the input files, taken before the build, is stored beside it.
     """
+    fingerprint = input_fingerprint(spark, data_dir)
     path = model_input_path(spark, data_dir)
     build_model_input(spark, data_dir).write.mode("overwrite") \
         .partitionBy("dataset").parquet(path)
+    spark.createDataFrame([(fingerprint,)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(_fingerprint_path(spark, data_dir))
     return read_model_input(spark, path)
 
 

@@ -21,8 +21,7 @@ from kilowatch.operators import model as mdl
 from kilowatch.operators import preprocess as pp
 from kilowatch.operators.features import MODEL_FEATURES
 from kilowatch.operators.split import stratified_split
-from kilowatch.plans.features import (MODEL_INPUT_COLUMNS, build_model_input,
-                                      model_input_snapshot, model_input_table)
+from kilowatch.plans.features import MODEL_INPUT_COLUMNS, build_model_input, model_input_snapshot
 from kilowatch.plans.profiling import _model_input_sql
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import read_clients, read_invoices, read_raw
@@ -119,7 +118,7 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted vocabulary, medians, means and scales are saved beside the
     table so that later scoring applies exactly the same transform.
     """
-    mi = model_input_table(spark, data_dir)
+    mi = model_input_snapshot(spark, data_dir)
     state, out = _fit_and_transform(spark, data_dir, mi)
     state.save(spark, job_dir(spark, data_dir, "preprocessing"))
     path = job_dir(spark, data_dir, "preprocessed")
