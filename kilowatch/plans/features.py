@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,20 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
                             read_invoices(spark, data_dir)).select(*MODEL_INPUT_COLUMNS)
 
 
+def _definition_digest() -> str:
+    """A digest of the code that defines the model input, so that a changed
+    feature definition never reuses a table built by earlier code."""
+    from kilowatch import schemas
+    from kilowatch.functions import measures, parsing
+    from kilowatch.operators import ranks
+    from kilowatch.sources import tables
+    modules = (feat, ranks, parsing, measures, tables, schemas)
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the client and invoice files: paths, sizes, modification times.
+    """A digest of the client and invoice files (paths, sizes, modification
+    times) and of the code that turns them into the model input.
 
     The files are listed with Spark's binaryFile source without reading their
     content; one row per file reaches the driver.
@@ -52,7 +65,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     paths = [table_path(data_dir, t) for t in (*CLIENT_TABLE.values(), *INVOICE_TABLE.values())]
     files = (spark.read.format("binaryFile").load(paths)
              .select("path", "modificationTime", "length").orderBy("path").collect())
-    text = "\n".join(f"{r['path']}|{r['modificationTime']}|{r['length']}" for r in files)
+    text = "\n".join([_definition_digest()]
+                     + [f"{r['path']}|{r['modificationTime']}|{r['length']}" for r in files])
     return hashlib.sha1(text.encode()).hexdigest()
 
 
