@@ -5,7 +5,8 @@ and ``percentile_approx`` returns an observed value near, but not at, the
 requested rank.  ``exact_percentiles`` combines both strengths: a first pass
 computes counts and an approximate bracket around each wanted rank (mergeable
 sketches, so partial aggregation applies), and a second pass keeps only the
-values inside the brackets, counts them per distinct value and ranks those.
+values inside the brackets, counts them per distinct value and ranks those, one
+equal-width slice of the bracket at a time.
 Groups of at most ``accuracy * 10`` values skip the bracket and are ranked
 whole.  The result interpolates linearly at position p(n-1) (0-based).
 """
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 
+# Equal-width slices of a bracket; ranking windows span one slice each.
+SUB_BUCKETS = 4096
+
 
 def _bracket_probs(probs: Sequence[float], accuracy: int) -> list[float]:
     margin = 3.0 / accuracy
@@ -46,7 +50,7 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
     v = F.col(value).cast("double")
     small = accuracy * 10
     first = (long_df.groupBy(*keys)
-             .agg(F.count(v).alias("count"),
+             .agg(F.count(v).alias("count"), F.min(v).alias("_min"), F.max(v).alias("_max"),
                   F.percentile_approx(v, _bracket_probs(probs, accuracy), accuracy)
                   .alias("_approx"),
                   *extra_aggs))
@@ -54,35 +58,52 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
     # table is tiny and adaptive execution broadcasts it from its measured
     # size; with many groups the join stays a shuffle join whose skewed
     # partitions adaptive execution splits.
-    brackets = (first.select(*keys, "count", F.posexplode(F.array(*[
+    large = F.col("count") > small
+    pos = F.col("p") * (F.col("count") - 1)
+    brackets = (first.select(*keys, "count", "_min", "_max", F.posexplode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
                  F.col("_approx")[2 * i].alias("lo"),
                  F.col("_approx")[2 * i + 1].alias("hi"))
         for i, p in enumerate(probs)])).alias("_pos", "_t"))
-                .select(*keys, "count", "_t.*")
                 .where(F.col("count") > 0)
-                .withColumn("lo", F.when(F.col("count") > small, F.col("lo")))
-                .withColumn("hi", F.when(F.col("count") > small, F.col("hi"))))
-    inside = ((F.col("lo").isNull() | (F.col("_x") >= F.col("lo")))
-              & (F.col("hi").isNull() | (F.col("_x") <= F.col("hi"))))
+                .select(*keys, "count", "_t.i", "_t.p",
+                        F.when(large, F.col("_t.lo")).alias("lo"),
+                        F.when(large, F.col("_t.hi")).alias("hi"),
+                        F.when(large, F.col("_t.lo")).otherwise(F.col("_min")).alias("_L"),
+                        F.when(large, F.col("_t.hi")).otherwise(F.col("_max")).alias("_H"),
+                        pos.alias("_pos"), F.floor(pos).alias("_rlo"), F.ceil(pos).alias("_rhi")))
+    x, lo, hi = F.col("_x"), F.col("lo"), F.col("hi")
+    inside = (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
     values = long_df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
     joined = values.join(brackets, keys)
-    below = (joined.groupBy(*keys, "i")
-             .agg(F.count_if(F.col("lo").isNotNull() & (F.col("_x") < F.col("lo")))
-                  .alias("_below")))
+    below = joined.groupBy(*keys, "i").agg(
+        F.count_if(lo.isNotNull() & (x < lo)).alias("_below"))
+    # Candidates are distinct values inside the bracket, counted, and placed
+    # in one of SUB_BUCKETS equal-width slices of the bracket, so that no
+    # window below spans more than one slice of one group.
+    span = F.col("_H") - F.col("_L")
+    slice_of = F.when(span > 0, F.least(F.floor((x - F.col("_L")) / span * SUB_BUCKETS),
+                                        F.lit(SUB_BUCKETS - 1))).otherwise(F.lit(0))
     cands = (joined.where(inside)
-             .groupBy(*keys, "i", "p", "count", "_x")
-             .agg(F.count(F.lit(1)).alias("_cnt"))
-             .join(below, keys + ["i"]))
-    w = (Window.partitionBy(*keys, "i").orderBy("_x")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pos = F.col("p") * (F.col("count") - 1)
-    ranked = (cands
-              .withColumn("_incl", F.col("_below") + F.sum("_cnt").over(w))
-              .withColumn("_excl", F.col("_incl") - F.col("_cnt"))
-              .withColumn("_pos", pos)
-              .withColumn("_rlo", F.floor("_pos"))
-              .withColumn("_rhi", F.ceil("_pos")))
+             .groupBy(*keys, "i", slice_of.alias("_sb"), "_x")
+             .agg(F.count(F.lit(1)).alias("_cnt")))
+    per_slice = cands.groupBy(*keys, "i", "_sb").agg(F.sum("_cnt").alias("_scnt"))
+    slice_order = (Window.partitionBy(*keys, "i").orderBy("_sb")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    contains = lambda r: (F.col("_sbefore") <= F.col(r)) & (F.col(r) < F.col("_sincl"))
+    slices = (per_slice.join(below, keys + ["i"])
+              .join(brackets.select(*keys, "i", "_pos", "_rlo", "_rhi"), keys + ["i"])
+              .select(*keys, "i", "_sb", "_pos", "_rlo", "_rhi",
+                      (F.col("_below") + F.sum("_scnt").over(slice_order)).alias("_sincl"),
+                      "_scnt")
+              .withColumn("_sbefore", F.col("_sincl") - F.col("_scnt"))
+              .where(contains("_rlo") | contains("_rhi")))
+    in_slice = (Window.partitionBy(*keys, "i", "_sb").orderBy("_x")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (cands.join(slices, keys + ["i", "_sb"])
+              .select(*keys, "i", "_x", "_cnt", "_pos", "_rlo", "_rhi",
+                      (F.col("_sbefore") + F.sum("_cnt").over(in_slice)).alias("_incl"))
+              .withColumn("_excl", F.col("_incl") - F.col("_cnt")))
     at = lambda r: (F.col("_excl") <= F.col(r)) & (F.col(r) < F.col("_incl"))
     picked = (ranked.groupBy(*keys, "i")
               .agg(F.max_by("_x", at("_rlo")).alias("_vlo"),
@@ -93,4 +114,4 @@ def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
     wide = picked.groupBy(*keys).agg(*[
         F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"p{i}")
         for i in range(len(probs))])
-    return first.drop("_approx").join(wide, keys, "left")
+    return first.drop("_approx", "_min", "_max").join(wide, keys, "left")
