@@ -22,7 +22,7 @@ from kilowatch.operators import preprocess as pp
 from kilowatch.operators.features import MODEL_FEATURES
 from kilowatch.operators.split import stratified_split
 from kilowatch.plans.features import MODEL_INPUT_COLUMNS, build_model_input, model_input_snapshot
-from kilowatch.plans.profiling import _model_input_sql
+from kilowatch.plans.sql_common import model_input_sql
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import read_clients, read_invoices, read_raw
 from kilowatch.operators import features as feat
@@ -39,7 +39,7 @@ SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code,
 FROM (SELECT coalesce(counter_type_mode, 'UNKNOWN') AS value, dataset FROM mi) v
 GROUP BY value)"""
 
-CATEGORY_VOCABULARY_SQL = _model_input_sql(_VOCABULARY_CTE + "\nSELECT * FROM voc")
+CATEGORY_VOCABULARY_SQL = model_input_sql(_VOCABULARY_CTE + "\nSELECT * FROM voc")
 
 # Training rows with the meter type replaced by its code, all features double.
 _ENCODED_TRAIN_CTE = _VOCABULARY_CTE + """, enc AS (
@@ -52,7 +52,7 @@ med AS (""" + " UNION ALL ".join(
     f"SELECT '{f}' AS feature, CAST(count({f}) AS BIGINT) AS non_null, "
     f"coalesce(quantile_cont({f}, 0.5), 0.0) AS median FROM enc" for f in MODEL_FEATURES) + ")"
 
-TRAIN_FEATURE_MEDIANS_SQL = _model_input_sql(_ENCODED_TRAIN_CTE + "\nSELECT * FROM med")
+TRAIN_FEATURE_MEDIANS_SQL = model_input_sql(_ENCODED_TRAIN_CTE + "\nSELECT * FROM med")
 
 _IMPUTED_TRAIN_CTE = _ENCODED_TRAIN_CTE + """, imp AS (
 SELECT """ + ", ".join(
@@ -63,9 +63,9 @@ sc AS (""" + " UNION ALL ".join(
     f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS scale FROM imp"
     for f in MODEL_FEATURES) + ")"
 
-SCALING_STATISTICS_SQL = _model_input_sql(_IMPUTED_TRAIN_CTE + "\nSELECT * FROM sc")
+SCALING_STATISTICS_SQL = model_input_sql(_IMPUTED_TRAIN_CTE + "\nSELECT * FROM sc")
 
-PREPROCESS_FEATURES_SQL = _model_input_sql(_IMPUTED_TRAIN_CTE + """
+PREPROCESS_FEATURES_SQL = model_input_sql(_IMPUTED_TRAIN_CTE + """
 SELECT mi.dataset, mi.client_id, mi.target, """ + ", ".join(
     (f"(coalesce(CAST(coalesce(voc.code, (SELECT count(*) FROM voc)) AS DOUBLE), "
      f"(SELECT median FROM med WHERE feature = '{f}')) "

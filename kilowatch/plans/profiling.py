@@ -9,7 +9,7 @@ from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.operators import profiling as prof
 from kilowatch.plans.features import build_model_input, model_input_snapshot
-from kilowatch.plans.sql_common import CLIENT_ROWS_CTE, INVOICE_FEATURES_CTE, INVOICE_ROWS_CTE
+from kilowatch.plans.sql_common import model_input_sql
 from kilowatch.sources.tables import read_raw
 
 RAW = list(schemas.RAW_TABLES)
@@ -76,15 +76,6 @@ DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
     if f.dataType.simpleString() != "string")
 
 
-def _model_input_sql(body: str) -> str:
-    return f"""WITH {CLIENT_ROWS_CTE}, {INVOICE_ROWS_CTE}, {INVOICE_FEATURES_CTE},
-mi AS (SELECT c.dataset, c.client_id, c.target, c.disrict, c.client_catg, c.region,
-       c.creation_year, c.creation_month, c.client_age_years,
-       i.* EXCLUDE (dataset, client_id)
-FROM cl_feat c LEFT JOIN inv_feat i ON i.dataset = c.dataset AND i.client_id = c.client_id)
-{body}"""
-
-
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each numeric model feature per dataset."""
     mi = model_input_snapshot(spark, data_dir)
@@ -92,7 +83,7 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.describe(long, ["dataset", "feature"])
 
 
-DESCRIBE_FEATURES_SQL = _model_input_sql(" UNION ALL ".join(
+DESCRIBE_FEATURES_SQL = model_input_sql(" UNION ALL ".join(
     _describe_sql("mi", f, "feature", key_cols="dataset, ", group="GROUP BY dataset")
     for f in NUMERIC_FEATURES))
 
@@ -108,7 +99,7 @@ def feature_null_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.unionByName(total)
 
 
-FEATURE_NULL_TOTAL_SQL = _model_input_sql(
+FEATURE_NULL_TOTAL_SQL = model_input_sql(
     " UNION ALL ".join(
         f"SELECT dataset, '{f}' AS feature, CAST(count_if({f} IS NULL) AS BIGINT) AS nulls "
         f"FROM mi GROUP BY dataset" for f in feat.MODEL_FEATURES)
@@ -195,7 +186,7 @@ def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("value").alias("clients"), F.avg("value").alias("mean")))
 
 
-FEATURE_MEANS_BY_LABEL_SQL = _model_input_sql(" UNION ALL ".join(
+FEATURE_MEANS_BY_LABEL_SQL = model_input_sql(" UNION ALL ".join(
     f"SELECT '{f}' AS feature, target, CAST(count({f}) AS BIGINT) AS clients, "
     f"avg({f}) AS mean FROM mi WHERE dataset = 'train' AND target IS NOT NULL GROUP BY target"
     for f in NUMERIC_FEATURES))
@@ -215,7 +206,7 @@ def fraud_rate_by_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame
             .withColumn("fraud_rate", F.col("frauds") / F.col("clients")))
 
 
-FRAUD_RATE_BY_METER_CHANGES_SQL = _model_input_sql("""
+FRAUD_RATE_BY_METER_CHANGES_SQL = model_input_sql("""
 SELECT CAST(CASE WHEN counter_number_nunique IS NOT NULL THEN least(counter_number_nunique, 5) END
             AS BIGINT) AS meters, CAST(count(*) AS BIGINT) AS clients,
        CAST(count_if(target = 1) AS BIGINT) AS frauds, count_if(target = 1) / count(*) AS fraud_rate
@@ -238,7 +229,7 @@ def meter_change_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                       *_LEADERBOARD_COLUMNS)
 
 
-METER_CHANGE_LEADERBOARD_SQL = _model_input_sql("""
+METER_CHANGE_LEADERBOARD_SQL = model_input_sql("""
 SELECT CAST(row_number() OVER (ORDER BY counter_number_nunique DESC NULLS LAST,
          consumption_volatility DESC NULLS LAST, client_id ASC NULLS LAST) AS INTEGER) AS rank,
        client_id, region, target, counter_number_nunique, counter_code_nunique, invoice_count,
@@ -261,7 +252,7 @@ def fraud_rate_by_meter_type(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("fraud_rate", F.col("frauds") / F.col("clients")))
 
 
-FRAUD_RATE_BY_METER_TYPE_SQL = _model_input_sql("""
+FRAUD_RATE_BY_METER_TYPE_SQL = model_input_sql("""
 SELECT counter_type_mode AS meter_type, CAST(count(*) AS BIGINT) AS clients,
        CAST(count_if(target = 1) AS BIGINT) AS frauds, count_if(target = 1) / count(*) AS fraud_rate
 FROM mi WHERE dataset = 'train' GROUP BY counter_type_mode""")
@@ -288,7 +279,7 @@ SELECT mi.*, s.score > 0.5 AS suspect FROM mi JOIN client_scores s ON s.client_i
 WHERE mi.dataset = 'test' AND s.score IS NOT NULL)
 """
 
-SUSPECT_FEATURE_PROFILE_SQL = _model_input_sql(_SCORED_TEST_CTE + " UNION ALL ".join(
+SUSPECT_FEATURE_PROFILE_SQL = model_input_sql(_SCORED_TEST_CTE + " UNION ALL ".join(
     f"SELECT '{f}' AS feature, suspect, CAST(count(*) AS BIGINT) AS clients, "
     f"CAST(count({f}) AS BIGINT) AS non_null, avg({f}) AS mean FROM j GROUP BY suspect"
     for f in NUMERIC_FEATURES))

@@ -126,3 +126,13 @@ cl_feat AS (
     target
   FROM cl_rows
 )"""
+
+
+def model_input_sql(body: str) -> str:
+    """``body`` run after a CTE ``mi`` holding the model input of both datasets."""
+    return f"""WITH {CLIENT_ROWS_CTE}, {INVOICE_ROWS_CTE}, {INVOICE_FEATURES_CTE},
+mi AS (SELECT c.dataset, c.client_id, c.target, c.disrict, c.client_catg, c.region,
+       c.creation_year, c.creation_month, c.client_age_years,
+       i.* EXCLUDE (dataset, client_id)
+FROM cl_feat c LEFT JOIN inv_feat i ON i.dataset = c.dataset AND i.client_id = c.client_id)
+{body}"""
