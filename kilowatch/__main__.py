@@ -2,7 +2,8 @@
 
     python -m kilowatch JOB DATA_DIR [--output PATH] [--format parquet|csv] [--show N]
 
-Without --output the first rows are printed.  Spark settings come from the
+Without --output the first rows are printed.  An existing --output path is
+never replaced: the run fails instead.  Spark settings come from the
 usual places (spark-submit options, spark-defaults.conf); set
 spark.checkpoint.dir to a shared folder when running on a cluster.
 """
@@ -29,7 +30,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"kilowatch {args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.output)
         else:
