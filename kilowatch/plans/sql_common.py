@@ -1,4 +1,4 @@
-"""SQL building blocks of the reference queries that the tests run on DuckDB.
+"""SQL building blocks of the specifications that the tests run on DuckDB.
 
 The queries read views named like the input tables (client_train, ...).
 """

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with the DuckDB reference query."""
+"""Comparison of a Spark result with its SQL specification run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force within their bounds."""
+"""Queries without an SQL specification, checked against brute force within their bounds."""
 
 import math
 

@@ -1,7 +1,7 @@
 """Invoice features when one client holds a third of all invoice rows.
 
 The tables are generated by the test (made-up clients and invoices) and the
-result is compared with the reference SQL run by DuckDB over the same files.
+result is compared with the SQL specification run by DuckDB over the same files.
 """
 
 import numpy as np
@@ -49,7 +49,7 @@ def _clients(prefix, with_target):
     return df
 
 
-def test_hot_client_features_match_reference_sql(spark, scratch):
+def test_hot_client_features_match_sql_specification(spark, scratch):
     rng = np.random.default_rng(11)
     folder = scratch + "/data"
     tables = {

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference query on the sf0.01 tables."""
+"""Each job against its SQL specification, run by DuckDB on the sf0.01 tables."""
 
 import pytest
 
@@ -56,7 +56,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_sql_specification(spark, sf001, job, sql):
     got = job(spark, sf001).toPandas()
     expected = duck(sf001).execute(sql).df()
     assert_same(got, expected[list(got.columns)] if set(got.columns) == set(expected.columns)
