@@ -51,6 +51,7 @@ JOBS = {
     "fraud_rate_by_meter_type": profiling.fraud_rate_by_meter_type,
     "suspect_feature_profile": profiling.suspect_feature_profile,
     "fraud_rate_by_tariff": profiling.fraud_rate_by_tariff,
+    "monthly_consumption_profile": features.monthly_consumption_profile,
     "category_vocabulary": modelling.category_vocabulary,
     "train_feature_medians": modelling.train_feature_medians,
     "approx_feature_medians": modelling.approx_feature_medians,

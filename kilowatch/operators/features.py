@@ -276,3 +276,21 @@ def dominant_value(invoices: DataFrame, column: str, keys: Sequence[str] = KEYS,
               .groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n")))
     return counts.groupBy(*keys).agg(
         F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(name or column))
+
+
+def monthly_consumption(invoices: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Per client and calendar month of the invoice date: invoices, consumption,
+    months billed and consumption per billed month.
+
+    Only usable rows with a valid date count.  Grouping by month splits a
+    bulk account's rows over many groups, and all sums merge map-side.
+    """
+    keys = list(keys)
+    rows = prepared_invoices(invoices).where(F.col("invoice_day").isNotNull())
+    out = rows.groupBy(*keys, F.trunc("invoice_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(F.sum("total_consumption"), F.lit(0).cast("bigint")).alias("consumption"),
+        F.sum("months_number").alias("months_billed"))
+    return out.withColumn("consumption_per_month",
+                          F.when(F.col("months_billed") != 0,
+                                 F.col("consumption") / F.col("months_billed")))

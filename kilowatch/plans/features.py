@@ -139,3 +139,19 @@ FROM inv_rows"""
 def approx_distinct_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct meters and codes per (dataset, client_id)."""
     return feat.approx_distinct_meters(read_invoices(spark, data_dir))
+
+
+def monthly_consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption per client and calendar month, to spot sudden drops."""
+    return feat.monthly_consumption(read_invoices(spark, data_dir))
+
+
+MONTHLY_CONSUMPTION_PROFILE_SQL = f"""WITH {INVOICE_ROWS_CTE}
+SELECT dataset, client_id, CAST(date_trunc('month', invoice_day) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS invoices,
+       CAST(coalesce(sum(total_consumption), 0) AS BIGINT) AS consumption,
+       CAST(sum(months_number) AS BIGINT) AS months_billed,
+       CASE WHEN sum(months_number) <> 0
+            THEN coalesce(sum(total_consumption), 0) / sum(months_number) END AS consumption_per_month
+FROM inv_rows WHERE invoice_day IS NOT NULL
+GROUP BY dataset, client_id, date_trunc('month', invoice_day)"""

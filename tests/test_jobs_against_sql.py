@@ -52,6 +52,7 @@ CASES = [
     (profiling.fraud_rate_by_meter_type, profiling.FRAUD_RATE_BY_METER_TYPE_SQL),
     (profiling.suspect_feature_profile, profiling.SUSPECT_FEATURE_PROFILE_SQL),
     (profiling.fraud_rate_by_tariff, profiling.FRAUD_RATE_BY_TARIFF_SQL),
+    (features.monthly_consumption_profile, features.MONTHLY_CONSUMPTION_PROFILE_SQL),
 ]
 
 
