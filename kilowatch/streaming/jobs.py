@@ -130,28 +130,29 @@ def stream_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/list").select("client_id", "score", "tier", "suspect")
 
 
-def numbered_batches(tables: list[tuple[str, DataFrame]],
-                     batch_rows: int) -> list[tuple[int, DataFrame]]:
+def numbered_batches(spark: SparkSession, tables: list[tuple[str, str]],
+                     schema, batch_rows: int) -> list[tuple[int, DataFrame]]:
     """Split tables into consecutive batches of ``batch_rows`` rows in file order.
 
-    Each table is taken file by file (files in path order) and each file in
-    chunks of its rows by position.  ``tables`` holds (dataset, DataFrame read
-    with the ``_metadata`` column).  Only one row per file (its path and row
+    ``tables`` holds (dataset, path) pairs.  Each table is taken file by file
+    (files in path order) and each file in chunks of its rows by position;
+    a batch reads only its own file.  One row per file (its path and row
     count) reaches the driver.
     """
     out, next_id = [], 0
-    for dataset, df in tables:
-        rows = df.select(F.lit(dataset).alias("dataset"), "*",
-                         F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row")).drop("_metadata")
-        files = (rows.groupBy("_file").agg(F.max("_row").alias("_last"))
+    for dataset, path in tables:
+        files = (spark.read.schema(schema).parquet(path)
+                 .select(F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+                 .groupBy("_file").agg(F.max("_row").alias("_last"))
                  .orderBy("_file").collect())
         for f in files:
+            rows = (spark.read.schema(schema).parquet(f["_file"])
+                    .select(F.lit(dataset).alias("dataset"), "*",
+                            F.col("_metadata.row_index").alias("_row")))
             for start in range(0, int(f["_last"]) + 1, batch_rows):
-                chunk = rows.where((F.col("_file") == f["_file"])
-                                   & (F.col("_row") >= start)
-                                   & (F.col("_row") < start + batch_rows))
-                out.append((next_id, chunk.drop("_file", "_row")))
+                chunk = rows.where((F.col("_row") >= start) & (F.col("_row") < start + batch_rows))
+                out.append((next_id, chunk.drop("_row")))
                 next_id += 1
     return out
 
@@ -165,11 +166,7 @@ def refresh_invoice_features(spark: SparkSession, data_dir: str,
     """
     root = job_dir(spark, data_dir, "refresh_invoice_features", f"batch_rows={batch_rows}")
     store = feature_store(spark, root)
-    sources = []
-    for ds in schemas.DATASETS:
-        raw = spark.read.schema(schemas.INVOICE) \
-            .parquet(table_path(data_dir, schemas.INVOICE_TABLE[ds]))
-        sources.append((ds, raw.select("*", "_metadata")))
-    for batch_id, batch in numbered_batches(sources, batch_rows):
+    tables = [(ds, table_path(data_dir, schemas.INVOICE_TABLE[ds])) for ds in schemas.DATASETS]
+    for batch_id, batch in numbered_batches(spark, tables, schemas.INVOICE, batch_rows):
         store.apply(batch, batch_id)
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)

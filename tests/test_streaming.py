@@ -115,8 +115,7 @@ def test_numbered_batches_cover_every_row_once(spark, scratch):
     path = scratch + "/t"
     spark.range(0, 23).coalesce(1).write.parquet(path + "/a")
     spark.range(100, 111).coalesce(1).write.parquet(path + "/b")
-    df = spark.read.parquet(path + "/*").select("*", "_metadata")
-    batches = numbered_batches([("train", df)], 5)
+    batches = numbered_batches(spark, [("train", path + "/*")], "id long", 5)
     ids = [b for b, _ in batches]
     assert ids == list(range(len(ids))) and len(ids) == 5 + 3
     seen = sorted(r["id"] for _, b in batches for r in b.collect())
