@@ -74,8 +74,18 @@ def duplicate_clients(clients: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Full rows (all ``columns`` equal, nulls equal) occurring more than once."""
-    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Full rows (all ``columns`` equal, nulls equal) occurring more than once.
+
+    A first pass shuffles only a 64-bit hash of each row; rows whose hash
+    repeats are the only candidates, and just those are grouped by their full
+    values, so hash collisions never merge different rows.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in columns]).alias("_h")
+    hashed = df.select(*columns, row_hash)
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
