@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 

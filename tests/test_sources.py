@@ -1,7 +1,6 @@
 """Reading extracts by column name, missing-value tokens, CSV round trips."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from kilowatch import schemas
 from kilowatch.sources.tables import conform, read_csv_table, write_csv
