@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 
 NUMBERS = [("0", 0.0), ("1e2", 100.0), ("A", None), ("1d", None), ("5d", None),

@@ -1,6 +1,5 @@
 """Laws of the incremental jobs: batching, replays and restarts change nothing."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
