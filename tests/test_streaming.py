@@ -129,3 +129,18 @@ def test_stream_table_reads_a_folder_table(spark, scratch):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("scores_folder").count() == len(fixtures.SCORE_ROWS)
+
+
+def test_risk_tier_stream_appends_each_client_once(spark, scratch):
+    from kilowatch.streaming.jobs import stream_risk_tiers
+    folder = scratch + "/data"
+    all_scores = fixtures.scores(spark)
+    first = all_scores.where(F.col("client_id") < "s5")
+    first.coalesce(1).write.parquet(folder + "/client_scores.parquet/part=1")
+    assert stream_risk_tiers(spark, folder).count() == 4
+    # A stop, then the rest of the scores arrive as a new file.
+    all_scores.subtract(first).coalesce(1).write.parquet(folder + "/client_scores.parquet/part=2")
+    got = stream_risk_tiers(spark, folder)
+    again = stream_risk_tiers(spark, folder)
+    assert got.count() == again.count() == 8
+    assert got.select("client_id").distinct().count() == 8
