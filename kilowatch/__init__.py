@@ -12,6 +12,7 @@ Layout:
   operators/  DataFrame -> DataFrame building blocks (features, quantiles, ...)
   plans/      end-to-end jobs over a folder of input tables
   streaming/  incremental and Structured Streaming versions of the jobs
+  jobs.py     every runnable job by name (``python -m kilowatch JOB DATA_DIR``)
 """
 
 __all__ = ["__version__"]

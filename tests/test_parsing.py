@@ -1,3 +1,5 @@
+"""Parsing of statuses and dates: accepted forms and rejected text."""
+
 import datetime as dt
 
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
