@@ -18,7 +18,8 @@ def main(argv=None) -> int:
     from kilowatch.jobs import JOBS
 
     parser = argparse.ArgumentParser(prog="python -m kilowatch")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("data_dir")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
