@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, by a positional inverted index.
 
-The rarest words of every benchmark window are looked up in an index of word
-positions.  Positions are shifted by the word's place in the window, so that
-lists of the same window intersect where it may begin; the words around the
-rarest one then tell an exact phrase from a near match.
+The rarest word of every benchmark window is looked up in an index of word
+positions, which also holds the words around it.  Positions are shifted by the
+word's place in the window to where the window may begin; there, the list of
+the second rarest word has to meet them, and the words around tell an exact
+phrase from a near match.
 """
 
 from __future__ import annotations
@@ -18,29 +19,35 @@ from kilowatch.llm.storage import row_key, stored
 from kilowatch.llm.words import words
 
 WINDOW = 10
-RARE_TERMS = 3
 NEAR_SHARE = 0.7
 #: Terms looked up in one pass over the documents; more take further passes.
-TERMS_AT_ONCE = 500_000
+TERMS_AT_ONCE = 250_000
 
 
-def _looked_up(tokens: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows of ``tokens`` whose term is in ``terms`` (distinct), a bounded block of terms at a time."""
-    passes = max(1, -(-terms.count() // (TERMS_AT_ONCE // 2)))  # hashing fills the blocks unevenly
-    return reduce(DataFrame.unionByName, (
-        tokens.join(F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == block)), "term", "left_semi")
-        for block in range(passes)))
+def _blocks(terms: DataFrame) -> list[DataFrame]:
+    """``terms`` in parts small enough to be sent to every executor."""
+    parts = max(1, -(-terms.count() // TERMS_AT_ONCE))
+    return [F.broadcast(terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part)) for part in range(parts)]
 
 
 def position_index(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Postings of ``terms``: document row, position from 0, and the words up to ``reach`` places around it.
+    """Postings of ``terms`` (distinct term, with_context) in ``documents`` (doc_id, row, words).
 
-    Expects ``documents`` with row and words.
+    A posting has term, row and position from 0; those with context also have
+    the words up to ``reach`` places around and where these begin.  The first
+    position of every document is kept even if its term is not asked for
+    (with_context is then null), and bears the document's n_words.
     """
-    tokens = documents.select("row", "words", F.posexplode("words").alias("position", "term"))
-    return _looked_up(tokens, terms).select(
-        "term", "row", "position", F.greatest(F.col("position") - reach, F.lit(0)).alias("begin"),
-        F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, 2 * reach + 1).alias("around"))
+    tokens = documents.select("doc_id", "row", "words", F.size("words").alias("n_words"),
+                              F.posexplode_outer("words").alias("position", "term"))
+    first = F.coalesce("position", F.lit(0)) == 0
+    begin = F.greatest(F.col("position") - reach, F.lit(0))
+    return reduce(DataFrame.unionByName, (
+        tokens.join(part, "term", "left").where(F.col("with_context").isNotNull() | (first & F.lit(number == 0)))
+        .select("term", "row", "position", "with_context", F.when(first & F.lit(number == 0), F.struct("doc_id", "n_words"))
+                .alias("document"), F.when(F.col("with_context"), begin).alias("begin"),
+                F.when(F.col("with_context"), F.slice("words", begin + 1, 2 * reach + 1)).alias("around"))
+        for number, part in enumerate(_blocks(terms))))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -65,30 +72,40 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     windows = stored(
         items.withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))))
         .select("item_id", F.slice("words", F.col("at"), window).alias("phrase"))
-        .withColumn("phrase_id", F.sha2(F.concat_ws(" ", "phrase"), 256)).distinct(), "benchmark-windows")
-    phrases = windows.select("phrase_id", "phrase").distinct()
-    placed = phrases.select("phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
-
+        .withColumn("phrase_id", F.xxhash64("phrase")).distinct(), "benchmark-windows")
+    placed = windows.select("phrase_id", "phrase").distinct().select(
+        "phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = stored(placed.select("term").distinct(), "benchmark-terms")
-    frequency = (_looked_up(rows.select(F.explode("words").alias("term")), vocabulary)
+    tokens = rows.select(F.explode("words").alias("term"))
+    frequency = (reduce(DataFrame.unionByName, (tokens.join(part, "term") for part in _blocks(vocabulary)))
                  .groupBy("term").agg(F.count("*").alias("frequency")))
-    by_rarity = W.partitionBy("phrase_id").orderBy("frequency", "offset")
+
+    by_rarity = W.partitionBy("phrase_id", "phrase").orderBy("frequency", "offset")
+    nth = lambda rank, name: F.max(F.when(F.col("rank") == rank, F.col(name)))
+    # a term that no document holds has no frequency, and its windows occur nowhere
     rare = stored(placed.join(frequency, "term").withColumn("rank", F.row_number().over(by_rarity))
-                  .where(F.col("rank") <= RARE_TERMS), "rare-terms")
-
-    index = stored(position_index(rows, rare.select("term").distinct(), window - 1), "positions")
-    size = F.size("phrase")
-    lists = (index.join(rare, "term").withColumn("start", F.col("position") - F.col("offset"))
-             .withColumns({
-                 "same": (F.col("start") >= F.col("begin"))
-                 & (F.slice("around", F.greatest(F.col("start") - F.col("begin"), F.lit(0)) + 1, size)
-                    == F.col("phrase")),
-                 "near": (F.col("rank") == 1) & (F.size(F.array_intersect("around", "phrase"))
-                                                 >= NEAR_SHARE * F.size(F.array_distinct("phrase")))}))
-    # a window begins where the shifted lists of all its rare terms meet and the words between them agree
-    met = (lists.where("same or near").groupBy("row", "phrase_id", "start")
-           .agg(F.count_if("same").alias("lists"), F.max(size).alias("length")))
-    found = stored(met.withColumn("exact", F.col("lists") >= F.least("length", F.lit(RARE_TERMS))), "matches")
+                  .where("rank <= 2").groupBy("phrase_id", "phrase")
+                  .agg(nth(1, "term").alias("term"), nth(1, "offset").alias("offset"),
+                       nth(2, "term").alias("second_term"), nth(2, "offset").alias("second_offset")), "rare-terms")
+    looked_up = (rare.select("term", F.lit(True).alias("with_context"))
+                 .union(rare.where("second_term is not null").select("second_term", F.lit(False)))
+                 .groupBy("term").agg(F.max("with_context").alias("with_context")))
+
+    index = stored(position_index(rows, stored(looked_up, "terms"), window - 1), "positions")
+    start = F.col("position") - F.col("offset")
+    inside = F.slice("around", F.greatest(F.col("start") - F.col("begin"), F.lit(0)) + 1, F.size("phrase"))
+    shifted = (index.where("with_context").select("term", "row", "position", "begin", "around").join(rare, "term")
+               .withColumn("start", start)
+               .withColumn("same", (F.col("start") >= F.col("begin")) & (inside == F.col("phrase")))
+               .where(F.col("same") | (F.size(F.array_intersect("around", "phrase"))
+                                       >= NEAR_SHARE * F.size(F.array_distinct("phrase"))))
+               .select("row", "phrase_id", "start", "same", F.size("phrase").alias("length"),
+                       F.col("second_term").alias("term"), (F.col("start") + F.col("second_offset")).alias("position"))
+               .distinct())
+    second = index.where("with_context is not null").select("row", "term", "position", F.lit(True).alias("met")).distinct()
+    found = stored(shifted.join(second, ["row", "term", "position"], "left")
+                   .withColumn("exact", F.col("same") & (F.col("met").isNotNull() | F.col("term").isNull()))
+                   .select("row", "phrase_id", "start", "length", "exact"), "matches")
 
     earlier = W.partitionBy("row").orderBy("start", "length").rowsBetween(W.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
@@ -100,7 +117,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     matched = by_item.groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
         F.count_if(~F.col("exact")).alias("n_near_items"))
-    return (rows.select("doc_id", "row", F.size("words").cast("long").alias("n_words"))
+    return (index.where("document is not null")
+            .select("document.doc_id", "row", F.col("document.n_words").cast("long").alias("n_words"))
             .join(hits.join(matched, "row", "full"), "row", "left")
             .select("doc_id", "row", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
