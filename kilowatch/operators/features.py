@@ -247,21 +247,23 @@ def meter_signals(invoices: DataFrame, keys: Sequence[str] = ("client_id",)) ->
                  F.datediff("last_invoice_date", "first_invoice_date"))
 
 
-# Relative standard deviation of the distinct-count sketches.
-APPROX_DISTINCT_RSD = 0.01
+# Base-2 logarithm of the largest size of a distinct-count sketch; counts far
+# below that size are nearly exact.
+APPROX_DISTINCT_SIZE = 14
 
 
-def approx_distinct_meters(invoices: DataFrame, rsd: float = APPROX_DISTINCT_RSD,
+def approx_distinct_meters(invoices: DataFrame, size: int = APPROX_DISTINCT_SIZE,
                            keys: Sequence[str] = KEYS) -> DataFrame:
-    """Estimated distinct meters and meter codes per client (HyperLogLog++).
+    """Estimated distinct meters and meter codes per client.
 
-    Each client's sketch has a fixed size and merges map-side, so a bulk
-    account costs no more memory than a small one.
+    A client's sketch grows with its distinct values up to a fixed size and
+    merges map-side, so that small accounts shuffle little and a bulk account
+    stays bounded.
     """
     return (invoices.where(F.col("client_id").isNotNull())
             .groupBy(*keys)
-            .agg(F.approx_count_distinct("counter_number", rsd).alias("meters"),
-                 F.approx_count_distinct("counter_code", rsd).alias("codes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("counter_number", size)).alias("meters"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("counter_code", size)).alias("codes")))
 
 
 def dominant_value(invoices: DataFrame, column: str, keys: Sequence[str] = KEYS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.plans.sql_common import INVOICE_ROWS_CTE
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_invoices
+from kilowatch.sources.tables import read_clients, read_invoices, replace_table
 
 CLEAN_CLIENT_COLUMNS = ["dataset", "client_id", "disrict", "client_catg", "region",
                         "creation_date", "target"]
@@ -44,8 +44,7 @@ def ingest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_clients(spark, data_dir, checked=True)
     base = job_dir(spark, data_dir, "ingest", "clients")
     unreadable_signups(raw).write.mode("overwrite").parquet(f"{base}/unreadable_signups")
-    clean_clients(raw).write.mode("overwrite").partitionBy("dataset").parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/clean").select(*CLEAN_CLIENT_COLUMNS)
+    return replace_table(clean_clients(raw), f"{base}/clean", "dataset").select(*CLEAN_CLIENT_COLUMNS)
 
 
 INGEST_CLIENTS_SQL = """
@@ -87,9 +86,7 @@ def ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_invoices(spark, data_dir, checked=True)
     base = job_dir(spark, data_dir, "ingest", "invoices")
     quarantined_invoices(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
-    convert_invoices(raw).write.mode("overwrite").partitionBy("dataset") \
-        .parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/clean").select(*CLEAN_INVOICE_COLUMNS)
+    return replace_table(convert_invoices(raw), f"{base}/clean", "dataset").select(*CLEAN_INVOICE_COLUMNS)
 
 
 INGEST_INVOICES_SQL = f"""WITH {INVOICE_ROWS_CTE}

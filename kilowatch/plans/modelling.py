@@ -23,8 +23,9 @@ from kilowatch.operators.features import MODEL_FEATURES
 from kilowatch.operators.split import stratified_split
 from kilowatch.plans.features import MODEL_INPUT_COLUMNS, build_model_input, model_input_snapshot
 from kilowatch.plans.sql_common import model_input_sql
-from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_invoices, read_raw
+from kilowatch.session import job_dir, path_exists
+from kilowatch.sources.tables import (read_clients, read_invoices, read_raw, replace_submission,
+                                     replace_table)
 from kilowatch.operators import features as feat
 
 
@@ -79,9 +80,7 @@ FROM mi LEFT JOIN voc ON voc.value = coalesce(mi.counter_type_mode, 'UNKNOWN')""
 
 def _encoded_train(spark, data_dir):
     mi = model_input_snapshot(spark, data_dir)
-    voc = {r["value"]: int(r["code"])
-           for r in pp.category_vocabulary(mi).select("value", "code").collect()}
-    return pp.encode(mi.where(F.col("dataset") == "train"), voc)
+    return pp.encode(mi.where(F.col("dataset") == "train"), pp.category_vocabulary(mi))
 
 
 def train_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +121,7 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     state, out = _fit_and_transform(spark, data_dir, mi)
     state.save(spark, job_dir(spark, data_dir, "preprocessing"))
     path = job_dir(spark, data_dir, "preprocessed")
-    out.write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return spark.read.parquet(path).select(*MODEL_INPUT_COLUMNS)
+    return replace_table(out, path, "dataset")
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,15 +203,12 @@ def train_and_score_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     test = pre.where(F.col("dataset") == "test")
     sub = mdl.score(refit, test).select("client_id", F.col("probability").alias("target"))
     path = job_dir(spark, data_dir, "submission")
-    sub.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("client_id string, target double").option("header", True).csv(path)
+    return replace_submission(sub, path)
 
 
 def _saved_model_dir(spark, data_dir):
     model_dir = job_dir(spark, data_dir, "model")
-    try:
-        PipelineModel.load(f"{model_dir}/classifier")
-    except Exception:  # no saved model yet: run the end-to-end job first
+    if not path_exists(spark, f"{model_dir}/classifier"):  # run the end-to-end job first
         train_and_score_clients(spark, data_dir)
     return model_dir
 
@@ -251,5 +246,4 @@ def score_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = state.transform(mi)
     scores = mdl.score(model, rows).select("client_id", F.col("probability").alias("score"))
     path = job_dir(spark, data_dir, "scores")
-    scores.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(scores, path)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kilowatch.operators import evaluation as ev
 from kilowatch.operators import triage as tr
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_raw, read_scores
+from kilowatch.sources.tables import (read_clients, read_raw, read_scores, replace_submission,
+                                     replace_table)
 
 TOP_SUSPECTS = 100
 
@@ -177,9 +178,8 @@ ORDER BY score DESC, client_id LIMIT 100"""
 def inspection_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier every scored client and write the prioritised inspection list."""
     path = job_dir(spark, data_dir, "inspection_list")
-    tr.triage(read_scores(spark, data_dir)).write.mode("overwrite") \
-        .partitionBy("tier").parquet(path)
-    return spark.read.parquet(path).select("client_id", "score", "tier", "suspect")
+    return replace_table(tr.triage(read_scores(spark, data_dir)), path, "tier") \
+        .select("client_id", "score", "tier", "suspect")
 
 
 INSPECTION_TRIAGE_SQL = f"""
@@ -228,8 +228,7 @@ def submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the submission CSV (header client_id,target), replacing an earlier one."""
     path = job_dir(spark, data_dir, "submission_from_scores")
-    submission(spark, data_dir).write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema("client_id string, target double").option("header", True).csv(path)
+    return replace_submission(submission(spark, data_dir), path)
 
 
 EXPORT_SUBMISSION_SQL = """

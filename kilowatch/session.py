@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -33,6 +34,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A stable output folder for jobs over ``data_dir`` inside the shared dir.
 

@@ -90,7 +90,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 # Text that marks a missing value in delimited extracts.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>"]
+NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>", "n/a", "#NA"]
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -98,11 +98,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     Every column is first read as text, so the file's column order does not
     matter; missing-value tokens become NULL and each declared column is then
-    converted to its type (unconvertible text becomes NULL).  Text columns
-    keep their exact content apart from the missing-value tokens.
+    converted to its type (unconvertible text becomes NULL).  Whole numbers may
+    be written with a zero fraction, as in 11.0.  Text columns keep their exact
+    content apart from the missing-value tokens.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False) \
-        .option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.options(**EXACT_CSV).option("mode", "PERMISSIVE").csv(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
@@ -111,12 +111,32 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     for f in schema.fields:
         c = F.when(F.col(f.name).isin(NULL_TOKENS), None).otherwise(F.col(f.name))
         if not isinstance(f.dataType, T.StringType):
+            if isinstance(f.dataType, T.IntegralType):
+                c = F.regexp_replace(c, r"\.0*\z", "")
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
 
+def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write ``rows`` in place of the job's earlier table, and read them back, even if there are none."""
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+#: Keep text as it is: outer spaces, quotes, line breaks, and empty text apart from NULL.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+def replace_submission(rows: DataFrame, path: str) -> DataFrame:
+    """Write (client_id, target) as CSV in place of the job's earlier file, and read it back."""
+    rows.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+    return (rows.sparkSession.read.schema("client_id string, target double")
+            .options(**EXACT_CSV, multiLine=True, nullValue="\0").csv(path))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headed CSV at ``path``; an existing path is an error."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**EXACT_CSV).csv(path)

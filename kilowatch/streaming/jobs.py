@@ -130,30 +130,29 @@ def stream_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/list").select("client_id", "score", "tier", "suspect")
 
 
-def numbered_batches(spark: SparkSession, tables: list[tuple[str, str]],
-                     schema, batch_rows: int) -> list[tuple[int, DataFrame]]:
-    """Split tables into consecutive batches of ``batch_rows`` rows in file order.
-
-    ``tables`` holds (dataset, path) pairs.  Each table is taken file by file
-    (files in path order) and each file in chunks of its rows by position;
-    a batch reads only its own file.  One row per file (its path and row
-    count) reaches the driver.
+def identified_batches(spark: SparkSession, tables: list[tuple[str, str]],
+                       schema, batch_rows: int) -> list[tuple[str, DataFrame]]:
+    """Split tables into batches of at most ``batch_rows`` consecutive rows of one file.
+
+    ``tables`` holds (dataset, path) pairs.  A batch is named after its file,
+    the file's size and time of change, and its first row, so its name stays
+    when other files arrive.  A batch reads only its own file.  One row per
+    file reaches the driver.
     """
-    out, next_id = [], 0
+    out = []
     for dataset, path in tables:
+        meta = F.col("_metadata")
         files = (spark.read.schema(schema).parquet(path)
-                 .select(F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-                 .groupBy("_file").agg(F.max("_row").alias("_last"))
-                 .orderBy("_file").collect())
+                 .groupBy(meta["file_path"].alias("path"), meta["file_size"].alias("size"),
+                          meta["file_modification_time"].cast("double").alias("changed"))
+                 .agg(F.max(meta["row_index"]).alias("last")).orderBy("path").collect())
         for f in files:
-            rows = (spark.read.schema(schema).parquet(f["_file"])
+            rows = (spark.read.schema(schema).parquet(f["path"])
                     .select(F.lit(dataset).alias("dataset"), "*",
                             F.col("_metadata.row_index").alias("_row")))
-            for start in range(0, int(f["_last"]) + 1, batch_rows):
+            for start in range(0, int(f["last"]) + 1, batch_rows):
                 chunk = rows.where((F.col("_row") >= start) & (F.col("_row") < start + batch_rows))
-                out.append((next_id, chunk.drop("_row")))
-                next_id += 1
+                out.append((f"{f['path']}|{f['size']}|{f['changed']}|{start}", chunk.drop("_row")))
     return out
 
 
@@ -161,12 +160,12 @@ def refresh_invoice_features(spark: SparkSession, data_dir: str,
                              batch_rows: int = REFRESH_BATCH_ROWS) -> DataFrame:
     """Upsert the stored feature table batch by batch; equals a full rebuild.
 
-    The store is kept per batch size, since batch ids are positions in the
-    sequence of batches of that size.
+    Files are expected to be added, not replaced.  The store is kept per batch
+    size, since a batch's rows depend on it.
     """
     root = job_dir(spark, data_dir, "refresh_invoice_features", f"batch_rows={batch_rows}")
     store = feature_store(spark, root)
     tables = [(ds, table_path(data_dir, schemas.INVOICE_TABLE[ds])) for ds in schemas.DATASETS]
-    for batch_id, batch in numbered_batches(spark, tables, schemas.INVOICE, batch_rows):
-        store.apply(batch, batch_id)
+    for name, batch in identified_batches(spark, tables, schemas.INVOICE, batch_rows):
+        store.apply(batch, name)
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)

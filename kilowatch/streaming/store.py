@@ -2,27 +2,26 @@
 
 Each applied batch of raw rows is stored under its batch id, bucketed by a
 hash of the client key.  The clients a batch touches are recomputed from all
-of their stored rows, and the feature table is rewritten only in the buckets
-those clients fall in (dynamic partition overwrite).  Because recomputation
-starts from the stored rows, re-applying a batch changes nothing, late rows
-are never lost, and the table does not depend on how rows were batched.  A
-small log records the highest applied batch so a restarted run skips work it
-already merged.
+of their stored rows and written as that batch's updates; the feature table is
+the newest update of every client.  Nothing that another batch wrote is ever
+changed, so a stop at any point loses nothing: the rerun of a batch replaces
+its own files.  A log entry, written last, makes a batch count and lets later
+runs skip it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Hash buckets of the stored rows and of the feature table; a merge rewrites
-# the buckets its batch touches.
+# Hash buckets of the stored rows, to read only what touched clients need.
 DEFAULT_BUCKETS = 64
 
+LOG = "batch string, sequence long"
+
 
 class KeyedFeatureStore:
     def __init__(self, spark: SparkSession, root: str,
@@ -38,10 +37,6 @@ class KeyedFeatureStore:
     def rows_path(self) -> str:
         return f"{self.root}/rows"
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/table"
-
     @property
     def log_path(self) -> str:
         return f"{self.root}/applied"
@@ -59,19 +54,18 @@ class KeyedFeatureStore:
         except AnalysisException:  # nothing written there yet
             return None
 
-    def last_applied(self) -> int:
+    def _applied(self) -> DataFrame:
         log = self._read(self.log_path)
-        if log is None:
-            return -1
-        value = log.select(F.max("batch_id")).first()[0]
-        return -1 if value is None else int(value)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of raw rows; batches at or below the log are skipped."""
-        if batch_id <= self.last_applied():
+        return log if log is not None else self.spark.createDataFrame([], LOG)
+
+    def apply(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Merge one batch of raw rows; a batch that the log lists is skipped."""
+        spark, name = self.spark, str(batch_id)
+        done, seen = self._applied().agg(F.max("sequence"), F.count_if(F.col("batch") == name)).first()
+        if seen:
             return
-        spark = self.spark
-        batch_dir = f"{self.rows_path}/batch_id={batch_id}"
+        sequence = (done or 0) + 1
+        batch_dir = f"{self.rows_path}/sequence={sequence}"
         (batch.where(F.col(self.keys[-1]).isNotNull())
          .withColumn("bucket", self._bucket())
          .repartition("bucket")
@@ -82,34 +76,17 @@ class KeyedFeatureStore:
             # One small integer per bucket reaches the driver, for partition pruning.
             buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
             history = spark.read.parquet(self.rows_path).where(F.col("bucket").isin(buckets))
-            # The recomputed rows are written once, as this batch's update log,
-            # and read back: the merge below then starts from stored files.
-            update_dir = f"{self.updates_path}/batch_id={batch_id}"
             self.compute(history.join(touched, self.keys + ["bucket"], "left_semi")
-                         .drop("bucket", "batch_id")) \
-                .write.mode("overwrite").parquet(update_dir)
-            fresh = spark.read.parquet(update_dir).withColumn("bucket", self._bucket())
-            current = self._read(self.table_path)
-            if current is not None:
-                kept = (current.where(F.col("bucket").isin(buckets))
-                        .join(touched, self.keys + ["bucket"], "left_anti"))
-                merged = kept.unionByName(fresh)
-            else:
-                merged = fresh
-            # Cut the lineage to the table files before overwriting their
-            # buckets; the cache keeps the checkpoint from recomputing them.
-            cached = merged.persist(StorageLevel.MEMORY_AND_DISK)
-            frozen = cached.checkpoint(eager=True)
-            (frozen.repartition("bucket")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.table_path))
-            cached.unpersist()
-        spark.createDataFrame([(batch_id,)], "batch_id long") \
-            .write.mode("append").parquet(self.log_path)
+                         .drop("bucket", "sequence")) \
+                .write.mode("overwrite").parquet(f"{self.updates_path}/sequence={sequence}")
+        spark.createDataFrame([(name, sequence)], LOG).write.mode("append").parquet(self.log_path)
 
     def table(self) -> DataFrame:
-        """The current feature table (empty until a batch has been applied)."""
-        current = self._read(self.table_path)
-        if current is None:
+        """The newest features of every client."""
+        last = self._applied().agg(F.max("sequence")).first()[0]
+        updates = self._read(self.updates_path)
+        if last is None or updates is None:
             raise RuntimeError("no batch has been applied to the feature table yet")
-        return current.drop("bucket")
+        updates = updates.where(F.col("sequence") <= last)
+        newest = updates.groupBy(*self.keys).agg(F.max("sequence").alias("sequence"))
+        return updates.join(newest, [*self.keys, "sequence"], "left_semi").drop("sequence")

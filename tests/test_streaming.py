@@ -50,7 +50,6 @@ def test_replayed_batch_changes_nothing(spark, scratch, invoices):
     before = _rows(store.table())
     store.apply(batch, 0)
     assert _rows(store.table()) == before
-    assert store.last_applied() == 0
 
 
 def _land(spark, df, folder, parts):
@@ -108,16 +107,49 @@ def test_stream_ingest_is_exactly_once(spark, scratch, invoices):
     assert {r["reason"] for r in quarantine.collect()} == {"missing client_id"}
 
 
-def test_numbered_batches_cover_every_row_once(spark, scratch):
-    from kilowatch.streaming.jobs import numbered_batches
+def test_batches_cover_every_row_once_and_keep_their_names(spark, scratch):
+    from kilowatch.streaming.jobs import identified_batches
     path = scratch + "/t"
     spark.range(0, 23).coalesce(1).write.parquet(path + "/a")
     spark.range(100, 111).coalesce(1).write.parquet(path + "/b")
-    batches = numbered_batches(spark, [("train", path + "/*")], "id long", 5)
-    ids = [b for b, _ in batches]
-    assert ids == list(range(len(ids))) and len(ids) == 5 + 3
+    batches = identified_batches(spark, [("train", path + "/*")], "id long", 5)
+    names = {b for b, _ in batches}
+    assert len(names) == len(batches) == 5 + 3
     seen = sorted(r["id"] for _, b in batches for r in b.collect())
     assert seen == list(range(0, 23)) + list(range(100, 111))
+    spark.range(50, 53).coalesce(1).write.parquet(path + "/a0")
+    assert names < {b for b, _ in identified_batches(spark, [("train", path + "/*")], "id long", 5)}
+
+
+def test_refresh_after_a_new_file_equals_full_rebuild(spark, scratch, invoices):
+    from kilowatch.streaming.jobs import refresh_invoice_features
+    rows = invoices.drop("_seq", "dataset")
+    train = scratch + "/data/invoice_train.parquet"
+    rows.where("client_id is null or client_id <> 'c1'").coalesce(1).write.parquet(train)
+    rows.limit(3).coalesce(1).write.parquet(scratch + "/data/invoice_test.parquet")
+    refresh_invoice_features(spark, scratch + "/data")
+    rows.where("client_id = 'c1'").coalesce(1).write.mode("append").parquet(train)
+    whole = (spark.read.parquet(train).withColumn("dataset", F.lit("train"))
+             .unionByName(spark.read.parquet(scratch + "/data/invoice_test.parquet").withColumn("dataset", F.lit("test"))))
+    for _ in range(2):  # the second run finds nothing new
+        got = refresh_invoice_features(spark, scratch + "/data")
+        _same(got, feat.invoice_features(whole).select(*got.columns))
+
+
+def test_a_batch_stopped_before_its_log_entry_is_repeated(spark, scratch, invoices):
+    store = feature_store(spark, scratch + "/store")
+    rows = invoices.drop("_seq")
+    store.apply(rows.where("client_id = 'c1'"), "first")
+    log = store._applied().collect()
+    broken = feature_store(spark, scratch + "/store")
+    broken._applied = lambda: spark.createDataFrame(log, "batch string, sequence long")
+    path, type(broken).log_path = type(broken).log_path, property(lambda self: scratch + "/lost-log")
+    try:
+        broken.apply(rows.where("client_id <> 'c1'"), "second")  # its log entry goes astray
+    finally:
+        type(broken).log_path = path
+    store.apply(rows.where("client_id <> 'c1'"), "second")
+    _same(store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES), _full(invoices))
 
 
 def test_stream_table_reads_a_folder_table(spark, scratch):
