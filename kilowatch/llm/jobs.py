@@ -14,7 +14,7 @@ from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import BASE_KINDS, credentials
 from kilowatch.llm.lattice import lattice_scores
 from kilowatch.llm.licenses import license_notices
-from kilowatch.llm.main_text import main_text
+from kilowatch.llm.main_text import with_main_text
 from kilowatch.llm.mixing import mix, topic
 from kilowatch.llm.near_vectors import near_vectors
 from kilowatch.llm.quality import fit_quality_model, quality_score
@@ -64,7 +64,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
-    return (read_table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return (with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

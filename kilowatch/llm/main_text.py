@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from kilowatch.llm.batches import with_computed
 
 #: Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = frozenset("""
@@ -153,12 +153,13 @@ def main_text_of(page: str) -> str:
     return "\n\n".join(kept)
 
 
-def main_text(page: Column) -> Column:
-    """Main text of the HTML in ``page``; empty for null and for pages without any."""
+def with_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
+    """``pages`` with the main text of the HTML in ``column`` as text, in its place.
+
+    The text is empty for null and for pages without any.
+    """
 
-    @F.pandas_udf("string")
-    def extract(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in pages:
-            yield batch.fillna("").map(main_text_of)
+    def prepare():
+        return lambda batch: pa.array(map(main_text_of, batch), pa.string())
 
-    return extract(page)
+    return with_computed(pages, column, "text", "string", prepare)

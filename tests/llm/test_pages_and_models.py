@@ -6,10 +6,9 @@ from math import exp, log
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kilowatch.llm.lattice import Lattice, lattice_scores
-from kilowatch.llm.main_text import main_text, main_text_of
+from kilowatch.llm.main_text import main_text_of, with_main_text
 from kilowatch.llm.near_vectors import near_vectors
 from kilowatch.llm.warc import read_archive, write_archive
 from tests.llm import plain
@@ -56,7 +55,7 @@ def test_main_text(page, text):
 
 
 def test_main_text_of_null(spark):
-    assert spark.createDataFrame([(None,)], "html string").select(main_text(F.col("html"))).first()[0] == ""
+    assert with_main_text(spark.createDataFrame([(None, "old", 1)], "html string, text string, page_id long")).first() == (1, "")
 
 
 def test_lattice_sums_over_all_segmentations():
