@@ -14,7 +14,7 @@ from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import credentials, mask_live
 from kilowatch.llm.jobs import mixture
 from kilowatch.llm.mixing import mix
-from kilowatch.llm.quality import fit_quality_model, quality_score
+from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
 from kilowatch.llm.storage import read_table, row_key, stored
 
@@ -22,7 +22,7 @@ from kilowatch.llm.storage import read_table, row_key, stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score is at least one half."""
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(quality_score(F.col("text"), model) >= 0.5)
+    return with_quality(docs, model, keep_text=True).where("score >= 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

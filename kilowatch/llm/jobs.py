@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import BASE_KINDS, credentials
 from kilowatch.llm.lattice import lattice_scores
-from kilowatch.llm.licenses import license_notices
+from kilowatch.llm.licenses import with_license_notices
 from kilowatch.llm.main_text import with_main_text
 from kilowatch.llm.mixing import mix, topic
 from kilowatch.llm.near_vectors import near_vectors
-from kilowatch.llm.quality import fit_quality_model, quality_score
+from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
 from kilowatch.llm.storage import new_folder, read_table, row_key
 from kilowatch.llm.warc import read_archive, write_archive
@@ -34,7 +34,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; labels of two thirds of the ids are learnt from."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_quality_model(documents, read_table(spark, data_dir, "labels").where(~in_fold(3, 1)))
-    return (documents.select("doc_id", in_fold(3, 1).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return (with_quality(documents.select("doc_id", in_fold(3, 1).alias("held_out"), "text"), model)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
@@ -51,7 +51,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The score is 1 for a document with an exact name, else the share of its
     best notice that is free of edits, and 0 without a notice.
     """
-    found = read_table(spark, data_dir, "documents").select("doc_id", license_notices(F.col("text")).alias("found"))
+    found = with_license_notices(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     phrases, notices = F.col("found.phrases"), F.col("found.notices")
     joined = lambda labels: F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
     return found.select(

@@ -12,11 +12,11 @@ import re
 from collections.abc import Iterator
 from itertools import combinations
 
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from kilowatch.llm.batches import with_computed
 from kilowatch.llm.words import word_bytes
 
 #: Licence names that count wherever their words stand consecutively.
@@ -44,6 +44,12 @@ NOTICES = {
 
 FOUND = ("struct<n_words: bigint, phrases: array<struct<label: string, word: bigint>>, "
          "notices: array<struct<label: string, start: bigint, end: bigint, edits: int, length: int>>>")
+FOUND_ARROW = pa.struct({
+    "n_words": pa.int64(),
+    "phrases": pa.list_(pa.struct({"label": pa.string(), "word": pa.int64()})),
+    "notices": pa.list_(pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(),
+                                   "edits": pa.int32(), "length": pa.int32()})),
+})
 
 
 def seeds(notice: str, edits: int) -> list[str]:
@@ -77,40 +83,41 @@ class _Notice:
                 yield m.start(), m.end(), sum(m.fuzzy_counts)
 
 
-def license_notices(text: Column) -> Column:
-    """Words, exact phrases and near-exact notices of ``text``.
+def with_license_notices(documents: DataFrame) -> DataFrame:
+    """``documents`` with found, the licence names and notices of their text, in its place.
 
     A struct of n_words; phrases (label, index of the first word from 0) in
     order of place; notices (label, start and end in characters, edits, length
     of the notice).  Null and wordless texts have none of them.
     """
 
-    @F.pandas_udf(FOUND)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def prepare():
         exact = re.compile(b"(?<![^ ])(?:" + b"|".join(
             b"(" + phrase.replace(" ", " +").encode() + b")" for phrase in PHRASES) + b")(?![^ ])")
         labels = list(PHRASES.values())
         leading = [phrase.split(" ")[0].encode() for phrase in PHRASES]
         notices = [_Notice(label, notice) for label, texts in NOTICES.items() for notice in texts]
         every_seed = re.compile(b"|".join(sorted({re.escape(s) for n in notices for s in n.seeds})))
-        for texts in batches:
-            rows = []
-            for text in texts.fillna(""):
-                data = word_bytes(text)
-                phrases, near = [], []
-                if any(word in data for word in leading):
-                    phrases = [{"label": labels[m.lastindex - 1], "word": len(data[:m.start()].split())}
-                               for m in exact.finditer(data)]
-                if every_seed.search(data):
-                    raw = text.encode("utf-8")
-                    for notice in notices:
-                        for start, end, edits in notice.find(data):
-                            before = len(raw[:start].decode("utf-8", "ignore"))
-                            near.append({"label": notice.label, "start": before,
-                                         "end": before + len(raw[start:end].decode("utf-8", "ignore")),
-                                         "edits": edits, "length": notice.length})
-                near.sort(key=lambda x: (x["start"], x["end"], x["label"]))
-                rows.append((len(data.split()), phrases, near))
-            yield pd.DataFrame(rows, columns=["n_words", "phrases", "notices"])
-
-    return search(text)
+
+        def search(text: str) -> dict:
+            data = word_bytes(text)
+            phrases, near = [], []
+            if any(word in data for word in leading):
+                words, at = 0, 0
+                for m in exact.finditer(data):
+                    words, at = words + len(data[at:m.start()].split()), m.start()
+                    phrases.append({"label": labels[m.lastindex - 1], "word": words})
+            if every_seed.search(data):
+                raw = text.encode("utf-8")
+                for notice in notices:
+                    for start, end, edits in notice.find(data):
+                        before = len(raw[:start].decode("utf-8", "ignore"))
+                        near.append({"label": notice.label, "start": before,
+                                     "end": before + len(raw[start:end].decode("utf-8", "ignore")),
+                                     "edits": edits, "length": notice.length})
+            near.sort(key=lambda x: (x["start"], x["end"], x["label"]))
+            return {"n_words": len(data.split()), "phrases": phrases, "notices": near}
+
+        return lambda texts: pa.array(map(search, texts), FOUND_ARROW)
+
+    return with_computed(documents, "text", "found", FOUND, prepare)

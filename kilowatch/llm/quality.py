@@ -9,15 +9,17 @@ documents, which turns them into the probability of label 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.llm.batches import with_computed
 from kilowatch.llm.storage import stored
 
 DICTIONARY_BYTES = 262_144
@@ -54,10 +56,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
                                     write_dict_id=False, write_checksum=False)
 
 
-def _features(texts: pd.Series, good, bad) -> np.ndarray:
+def _features(texts: Iterable[str], good, bad) -> np.ndarray:
     """Per text: constant, normalised size difference, compression ratio, their squares and product."""
     sizes = np.array([(len(good.compress(raw)), len(bad.compress(raw)), len(raw))
-                      for raw in (text.encode("utf-8") for text in texts.fillna(""))],
+                      for raw in (text.encode("utf-8") for text in texts)],
                      dtype=float).reshape(-1, 3)
     difference = (sizes[:, 1] - sizes[:, 0]) / sizes[:, :2].max(axis=1, initial=1)
     ratio = sizes[:, 0] / (sizes[:, 2] + 20)
@@ -148,16 +150,20 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, dictionary_docume
     return QualityModel(good, bad, _fit_curve(np.array([row.x for row in rows]), y), prior)
 
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """Probability that ``text`` has quality label 1; null counts as empty text."""
+def with_quality(documents: DataFrame, model: QualityModel, keep_text: bool = False) -> DataFrame:
+    """``documents`` with score, the probability that their text has quality label 1.
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Null counts as empty text.  The text itself goes unless ``keep_text`` is set.
+    """
+
+    def prepare():
         good, bad = _compressor(model.good), _compressor(model.bad)
-        for texts in batches:
+
+        def score(texts: list[str]) -> pa.Array:
             if model.weights is None:
-                yield pd.Series(np.full(len(texts), model.prior))
-            else:
-                yield pd.Series(_logistic(_features(texts, good, bad) @ np.array(model.weights)))
+                return pa.array(np.full(len(texts), model.prior))
+            return pa.array(_logistic(_features(texts, good, bad) @ np.array(model.weights)))
+
+        return score
 
-    return score(text)
+    return with_computed(documents, "text", "score", "double", prepare, keep_text)

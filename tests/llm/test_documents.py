@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from kilowatch.llm import jobs
 from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import MASK, credentials, mask_live
-from kilowatch.llm.licenses import NOTICES, license_notices, seeds
+from kilowatch.llm.licenses import NOTICES, seeds, with_license_notices
 from kilowatch.llm.mixing import mix
-from kilowatch.llm.quality import fit_quality_model, quality_score
+from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
 from tests.llm import plain
 
@@ -94,7 +94,7 @@ def test_similar_texts_of_odd_rows(spark):
 
 
 def test_license_names_and_notices(spark, documents):
-    found = {r.doc_id: r.found for r in documents.select("doc_id", license_notices(F.col("text")).alias("found")).collect()}
+    found = {r.doc_id: r.found for r in with_license_notices(documents).collect()}
     assert {doc: f.n_words for doc, f in found.items()} == {doc: len(plain.words(t)) for doc, t in texts_of(documents)}
     assert [(p.label, p.word) for p in found[24].phrases] == [("gpl", 0), ("apache", 4)]
     assert {n.label for n in found[22].notices} == {"cc-by-nc"} and not found[5].notices
@@ -114,12 +114,12 @@ def test_quality_of_held_out_documents(spark):
     bad = [(1000 + i, " | ".join(prose(i, 40).upper().split()) + "!!", 0) for i in range(150)]
     rows = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
     model = fit_quality_model(rows.drop("quality"), rows.where("doc_id % 3 > 0").drop("text"))
-    scored = rows.where("doc_id % 3 = 0").select("quality", quality_score(F.col("text"), model).alias("score")).collect()
+    scored = with_quality(rows.where("doc_id % 3 = 0"), model).collect()
     assert sum((r.score >= 0.5) == r.quality for r in scored) >= 0.95 * len(scored)
-    empty = spark.createDataFrame([(None,), ("",)], "text string").select(quality_score(F.col("text"), model)).collect()
+    empty = with_quality(spark.createDataFrame([(None,), ("",)], "text string"), model).collect()
     assert all(0 <= r[0] <= 1 for r in empty) and empty[0] == empty[1]
     unlearnt = fit_quality_model(rows.drop("quality"), rows.limit(0).drop("text"))
-    assert {r[0] for r in rows.limit(3).select(quality_score(F.col("text"), unlearnt)).collect()} == {0.5}
+    assert {r.score for r in with_quality(rows.limit(3), unlearnt).collect()} == {0.5}
 
 
 def test_mixture_reaches_its_targets(spark):
