@@ -71,4 +71,11 @@ JOBS = {
     "stream_invoice_features": streaming.stream_invoice_features,
     "stream_meter_signals": streaming.stream_meter_signals,
     "stream_risk_tiers": streaming.stream_risk_tiers,
+    "score_drift": scores.score_drift,
+    "threshold_tradeoff": scores.threshold_tradeoff,
+    "risk_tier_alerts": scores.risk_tier_alerts,
+    "meter_reading_breaks": quality.meter_reading_breaks,
+    "linked_client_groups": quality.linked_client_groups,
+    "neighbourhood_comparison": profiling.neighbourhood_comparison,
+    "load_csv_extracts": ingest.load_csv_extracts,
 }

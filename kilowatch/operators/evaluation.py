@@ -129,3 +129,24 @@ def approx_roc_auc(df: DataFrame, label: str = "label", score: str = "score",
                                             numBins=num_bins).evaluate(rows)
     return spark.createDataFrame([(auc, pos, neg)],
                                  "auc double, positives bigint, negatives bigint")
+
+
+def threshold_tradeoff(df: DataFrame, yearly_loss: float, inspection_cost: float) -> DataFrame:
+    """Suspects, confirmed frauds, precision, recall and net gain for every distinct score as threshold.
+
+    As for the AUC, the rows above a score are summed through buckets of scores.
+    """
+    known = labelled(df).where(~F.isnan("score") & ~F.isnan("label"))
+    per_score = (known.groupBy(F.col("score").alias("threshold"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("f"))
+                 .withColumn("bucket", F.floor(F.col("threshold") * AUC_BUCKETS)))
+    higher = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("bucket").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (per_score.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
+               .select("bucket", F.sum("n").over(higher).alias("higher_n"), F.sum("f").over(higher).alias("higher_f")))
+    above = lambda name: (F.coalesce(f"higher_{name}", F.lit(0)) + F.coalesce(F.sum(name).over(inside), F.lit(0)))
+    frauds = per_score.select(F.sum("f")).scalar()
+    return (per_score.join(buckets, "bucket")
+            .select("threshold", above("n").alias("suspects"), above("f").alias("frauds"))
+            .withColumns({"precision": _ratio(F.col("frauds"), F.col("suspects")), "recall": _ratio(F.col("frauds"), frauds),
+                          "net": yearly_loss * F.col("frauds") - inspection_cost * F.col("suspects")}))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.parsing import is_bad_iso_date, is_bad_number, parse_dmy_date, parse_number
+from kilowatch.functions.parsing import is_bad_iso_date, is_bad_number, parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.functions.measures import total_consumption
 
 KEYS = ["dataset", "client_id"]
@@ -131,3 +131,21 @@ def invoice_coverage(clients: DataFrame, invoices: DataFrame) -> DataFrame:
                        "clients_many_invoices", "invoice_rows", "orphan_rows")],
                     F.try_divide(F.col("_top").cast("double"),
                                  F.col("invoice_rows")).alias("invoice_share_top_client")))
+
+
+def reading_breaks(invoices: DataFrame) -> DataFrame:
+    """Per meter of a client, how often a billing date starts below or above the reading before it.
+
+    Rows are condensed to one per billing date first, so a window holds the
+    dates of one meter however often it was billed.
+    """
+    meter = ["dataset", "client_id", "counter_number"]
+    days = (invoices.withColumn("day", parse_iso_date("invoice_date"))
+            .where("client_id is not null and counter_number <> 0 and day is not null")
+            .groupBy(*meter, "day").agg(F.min("old_index").alias("start"), F.max("new_index").alias("end"),
+                                        F.count(F.lit(1)).alias("n")))
+    jump = F.col("start") - F.lag("end").over(Window.partitionBy(*meter).orderBy("day"))
+    return (days.withColumn("jump", jump).groupBy(*meter)
+            .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("n").alias("invoices"),
+                 F.count_if(F.col("jump") < 0).alias("rollbacks"), F.count_if(F.col("jump") > 0).alias("skips"),
+                 F.coalesce(F.sum(F.when(F.col("jump") > 0, F.col("jump"))), F.lit(0)).alias("skipped_units")))

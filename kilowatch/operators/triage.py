@@ -119,3 +119,38 @@ def top_k(df: DataFrame, k: int, score: str = "score") -> DataFrame:
     top = scored(df, score).orderBy(F.col(score).desc(), F.col("client_id").asc()).limit(k)
     w = Window.orderBy(F.col(score).desc(), F.col("client_id").asc())
     return top.withColumn("rank", F.row_number().over(w))
+
+
+def tier_rises(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Clients whose tier by ``current`` scores is higher than by ``previous`` ones.
+
+    A client without a previous score had no tier.  NaN counts as no score.
+    """
+    before = previous.select("client_id", F.when(~F.isnan("score"), F.col("score")).alias("previous_score"))
+    level = lambda score: sum(F.coalesce((F.col(score) > cut).cast("int"), F.lit(0)) for _, cut in TIER_CUTS)
+    return (current.where(F.col("score").isNotNull() & ~F.isnan("score")).select("client_id", "score")
+            .join(before, "client_id", "left").where(level("score") > level("previous_score"))
+            .select("client_id", "previous_score", "score", tier("previous_score").alias("previous_tier"),
+                    tier("score").alias("tier")))
+
+
+def score_measures(df: DataFrame, name: str, bins: int = 50) -> DataFrame:
+    """Number, mean, shares above the tier cuts and shares per bin of the scores, as (measure, ``name``).
+
+    Scores outside 0 to 1 are ignored.  Without scores every measure but their number is NULL.
+    """
+    x = F.col("score")
+    share = lambda wanted: F.try_divide(F.count_if(wanted).cast("double"), F.count(x))
+    measures = {"scored": F.count(x).cast("double"), "mean": F.avg(x)}
+    measures |= {f"above_{cut}": share(x > cut) for _, cut in reversed(TIER_CUTS)}
+    measures |= {f"bin_{k}": share((x >= (k - 1) / bins) & (x < k / bins if k < bins else x <= 1))
+                 for k in range(1, bins + 1)}
+    return (df.where(x.between(0, 1))
+            .agg(F.map_from_arrays(F.array(*map(F.lit, measures)), F.array(*measures.values())).alias("m"))
+            .select(F.explode("m").alias("measure", name)))
+
+
+def score_drift(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The measures of two scoring runs side by side."""
+    return (score_measures(previous, "previous").join(score_measures(current, "current"), "measure")
+            .withColumn("change", F.col("current") - F.col("previous")))

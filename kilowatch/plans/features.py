@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from kilowatch.operators import features as feat
 from kilowatch.plans.sql_common import CLIENT_ROWS_CTE, INVOICE_FEATURES_CTE, INVOICE_ROWS_CTE
-from kilowatch.schemas import CLIENT_TABLE, INVOICE_TABLE
+from kilowatch.schemas import CLIENT_TABLE, DATASETS, INVOICE_TABLE
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import read_clients, read_invoices, table_path
 
@@ -38,10 +38,10 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 CLIENT_FEATURES_SQL = f"WITH {CLIENT_ROWS_CTE}\nSELECT * FROM cl_feat"
 
 
-def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 51-feature model input of both datasets (lazy, not written)."""
-    return feat.model_input(read_clients(spark, data_dir),
-                            read_invoices(spark, data_dir)).select(*MODEL_INPUT_COLUMNS)
+def build_model_input(spark: SparkSession, data_dir: str, datasets=DATASETS) -> DataFrame:
+    """The 51-feature model input of ``datasets`` (lazy, not written); only their tables are read."""
+    return feat.model_input(read_clients(spark, data_dir, datasets),
+                            read_invoices(spark, data_dir, datasets)).select(*MODEL_INPUT_COLUMNS)
 
 
 def _definition_digest() -> str:

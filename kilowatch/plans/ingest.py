@@ -7,13 +7,17 @@ quarantine table, so nothing disappears silently.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch import schemas
 from kilowatch.functions.parsing import parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.plans.sql_common import INVOICE_ROWS_CTE
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_invoices, replace_table
+from kilowatch.sources.tables import (read_clients, read_csv_table, read_csv_text, read_invoices,
+                                     replace_table, table_path, unconverted)
 
 CLEAN_CLIENT_COLUMNS = ["dataset", "client_id", "disrict", "client_catg", "region",
                         "creation_date", "target"]
@@ -96,3 +100,24 @@ SELECT dataset, client_id, invoice_day AS invoice_date, tarif_type, counter_numb
        consommation_level_4, old_index, new_index, months_number, counter_type
 FROM inv_rows"""
 
+
+def load_csv_extracts(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the four CSV extracts of ``csv_dir`` into typed tables; returns all invoice rows.
+
+    Each extract is a headed file or folder named after its table, such as
+    ``invoice_train.csv``.  The tables are written as Parquet to ``extracts_dir``,
+    which every other job takes as its input folder, and the number fields that
+    could not be converted to ``unconverted`` beside them.
+    """
+    out, reports = extracts_dir(spark, csv_dir), []
+    for name in (*schemas.CLIENT_TABLE.values(), *schemas.INVOICE_TABLE.values()):
+        path, schema = f"{csv_dir.rstrip('/')}/{name}.csv", schemas.RAW_TABLES[name]
+        replace_table(read_csv_table(spark, path, schema), table_path(out, name))
+        reports.append(unconverted(read_csv_text(spark, path, schema), schema).withColumn("table_name", F.lit(name)))
+    replace_table(reduce(DataFrame.unionByName, reports), f"{out}/unconverted")
+    return read_invoices(spark, out)
+
+
+def extracts_dir(spark: SparkSession, csv_dir: str) -> str:
+    """Where ``load_csv_extracts`` keeps the typed tables of ``csv_dir``."""
+    return job_dir(spark, csv_dir, "extracts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.operators import profiling as prof
+from kilowatch.operators.quantiles import exact_percentiles
 from kilowatch.plans.features import build_model_input, model_input_snapshot
 from kilowatch.plans.sql_common import model_input_sql
 from kilowatch.sources.tables import read_raw
@@ -176,7 +177,7 @@ FRAUD_RATE_BY_SEGMENT_SQL = "WITH c AS (SELECT DISTINCT ON (client_id) * FROM cl
 
 
 def _train_model_input(spark, data_dir):
-    return build_model_input(spark, data_dir).where(F.col("dataset") == "train")
+    return build_model_input(spark, data_dir, ["train"])
 
 
 def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +266,7 @@ def suspect_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     when its score exceeds 0.5.  Unscored clients are left out.  The profile
     shows inspectors which behaviours set the suspects apart.
     """
-    mi = build_model_input(spark, data_dir).where(F.col("dataset") == "test")
+    mi = build_model_input(spark, data_dir, ["test"])
     scores = read_raw(spark, data_dir, "client_scores").where(F.col("score").isNotNull()) \
         .select("client_id", (F.col("score") > 0.5).alias("suspect"))
     long = prof.to_long(mi.join(scores, "client_id"), ["suspect"], NUMERIC_FEATURES, "feature")
@@ -312,3 +313,23 @@ t AS (SELECT client_id, tarif_type AS tariff FROM (
 SELECT t.tariff, CAST(count(*) AS BIGINT) AS clients, CAST(count_if(c.target = 1) AS BIGINT) AS frauds,
        count_if(c.target = 1) / count(*) AS fraud_rate
 FROM c LEFT JOIN t ON t.client_id = c.client_id GROUP BY t.tariff"""
+
+
+def neighbourhood_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's mean monthly consumption beside the median of its region and district."""
+    usage = "consumption_per_month_mean"
+    part = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
+    clients = (model_input_snapshot(spark, data_dir).select("dataset", "client_id", "region", "disrict", usage)
+               .withColumn("area", F.concat(part("region"), F.lit("/"), part("disrict"))))
+    areas = exact_percentiles(clients, ["area"], usage, [0.5])
+    return (clients.join(areas, "area")
+            .select("dataset", "client_id", "region", "disrict", usage, F.col("count").alias("neighbours"),
+                    F.col("p0").alias("neighbourhood_median"), F.try_divide(usage, "p0").alias("ratio")))
+
+
+NEIGHBOURHOOD_COMPARISON_SQL = model_input_sql(""", a AS (
+SELECT region, disrict, count(consumption_per_month_mean) AS neighbours,
+       quantile_cont(consumption_per_month_mean, 0.5) AS neighbourhood_median FROM mi GROUP BY region, disrict)
+SELECT dataset, client_id, mi.region, mi.disrict, consumption_per_month_mean, neighbours, neighbourhood_median,
+       consumption_per_month_mean / nullif(neighbourhood_median, 0) AS ratio
+FROM mi JOIN a ON a.region IS NOT DISTINCT FROM mi.region AND a.disrict IS NOT DISTINCT FROM mi.disrict""")

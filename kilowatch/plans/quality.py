@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch import schemas
 from kilowatch.operators import quality as q
+from kilowatch.operators.linking import linked_clients
 from kilowatch.plans.sql_common import INVOICE_ROWS_CTE
 from kilowatch.sources.tables import read_clients, read_invoices
 
@@ -162,3 +163,24 @@ SELECT a.dataset, CAST(clients AS BIGINT) AS clients, CAST(c0 AS BIGINT) AS clie
        CAST(rows AS BIGINT) AS invoice_rows, CAST(orphans AS BIGINT) AS orphan_rows,
        top / rows AS invoice_share_top_client
 FROM a JOIN b ON a.dataset = b.dataset"""
+
+
+def meter_reading_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolled-back and skipped readings between the consecutive bills of every meter."""
+    return q.reading_breaks(read_invoices(spark, data_dir))
+
+
+METER_READING_BREAKS_SQL = f"""WITH {INVOICE_ROWS_CTE},
+d AS (SELECT dataset, client_id, counter_number, invoice_day, min(old_index) AS s, max(new_index) AS e, count(*) AS n
+      FROM inv_rows WHERE counter_number <> 0 AND invoice_day IS NOT NULL GROUP BY ALL),
+j AS (SELECT *, s - lag(e) OVER (PARTITION BY dataset, client_id, counter_number ORDER BY invoice_day) AS jump FROM d)
+SELECT dataset, client_id, counter_number, min(invoice_day) AS first_date, max(invoice_day) AS last_date,
+       CAST(sum(n) AS BIGINT) AS invoices, count(*) FILTER (jump < 0) AS rollbacks, count(*) FILTER (jump > 0) AS skips,
+       CAST(coalesce(sum(jump) FILTER (jump > 0), 0) AS BIGINT) AS skipped_units
+FROM j GROUP BY dataset, client_id, counter_number"""
+
+
+def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients linked through shared meters, to uncover meter swapping around known frauds."""
+    frauds = read_clients(spark, data_dir, ["train"]).where("target = 1").select("client_id").distinct()
+    return linked_clients(read_invoices(spark, data_dir), frauds)

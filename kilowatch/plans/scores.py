@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kilowatch.operators import evaluation as ev
 from kilowatch.operators import triage as tr
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import (read_clients, read_raw, read_scores, replace_submission,
+from kilowatch.sources.tables import (read_clients, read_previous_scores, read_raw, read_scores, replace_submission,
                                      replace_table)
 
 TOP_SUSPECTS = 100
@@ -262,3 +262,55 @@ SELECT 'head' AS part, CAST(row_number() OVER (ORDER BY client_id) AS INTEGER) A
        client_id, target FROM h
 UNION ALL
 SELECT 'tail', CAST(row_number() OVER (ORDER BY client_id) AS INTEGER), client_id, target FROM t"""
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the scores beside that of the previous scoring run."""
+    return tr.score_drift(read_previous_scores(spark, data_dir), read_scores(spark, data_dir))
+
+
+SCORE_DRIFT_SQL = """
+WITH s AS (SELECT 'previous' AS run, score FROM client_scores_previous
+           UNION ALL SELECT 'current', score FROM client_scores),
+u AS (SELECT * FROM s WHERE score >= 0 AND score <= 1),
+m AS (SELECT 'scored' AS measure, run, CAST(count(*) AS DOUBLE) AS v FROM u GROUP BY run
+      UNION ALL SELECT 'mean', run, avg(score) FROM u GROUP BY run
+      UNION ALL SELECT 'above_' || c, run, avg(CAST(score > CAST(c AS DOUBLE) AS INTEGER))
+                FROM u, (VALUES ('0.3'), ('0.5'), ('0.7')) t(c) GROUP BY run, c
+      UNION ALL SELECT 'bin_' || k, run, avg(CAST(
+                  score >= (k - 1) / 50 AND (score < k / 50 OR k = 50) AS INTEGER))
+                FROM u, range(1, 51) t(k) GROUP BY run, k)
+SELECT measure, max(v) FILTER (run = 'previous') AS previous, max(v) FILTER (run = 'current') AS current,
+       max(v) FILTER (run = 'current') - max(v) FILTER (run = 'previous') AS change
+FROM m GROUP BY measure"""
+
+
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each possible suspect threshold would catch, miss and earn."""
+    return ev.threshold_tradeoff(read_scores(spark, data_dir), tr.YEARLY_LOSS, tr.INSPECTION_COST)
+
+
+THRESHOLD_TRADEOFF_SQL = """
+WITH s AS (SELECT score, count(*) AS n, count_if(label = 1) AS f FROM client_scores
+           WHERE label IS NOT NULL AND score IS NOT NULL GROUP BY score),
+c AS (SELECT score, coalesce(sum(n) OVER w, 0) AS suspects, coalesce(sum(f) OVER w, 0) AS frauds, sum(f) OVER () AS total
+      FROM s WINDOW w AS (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT score AS threshold, CAST(suspects AS BIGINT) AS suspects, CAST(frauds AS BIGINT) AS frauds,
+       coalesce(frauds / nullif(suspects, 0), 0) AS precision, coalesce(frauds / nullif(total, 0), 0) AS recall,
+       CAST(500 * frauds - 50 * suspects AS DOUBLE) AS net
+FROM c"""
+
+
+def risk_tier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose inspection priority rose since the previous scoring run."""
+    return tr.tier_rises(read_scores(spark, data_dir), read_previous_scores(spark, data_dir))
+
+
+RISK_TIER_ALERTS_SQL = """
+WITH t AS (SELECT c.client_id, p.score AS previous_score, c.score,
+             CASE WHEN p.score > 0.7 THEN 3 WHEN p.score > 0.5 THEN 2 WHEN p.score > 0.3 THEN 1 ELSE 0 END AS a,
+             CASE WHEN c.score > 0.7 THEN 3 WHEN c.score > 0.5 THEN 2 WHEN c.score > 0.3 THEN 1 ELSE 0 END AS b
+           FROM client_scores c LEFT JOIN client_scores_previous p USING (client_id))
+SELECT client_id, previous_score, score, ['none', 'watch', 'medium', 'high'][a + 1] AS previous_tier,
+       ['none', 'watch', 'medium', 'high'][b + 1] AS tier
+FROM t WHERE b > a"""

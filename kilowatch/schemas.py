@@ -40,6 +40,9 @@ CLIENT_SCORES = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
+# Scores of the run before client_scores.
+CLIENT_SCORES_PREVIOUS = T.StructType([f for f in CLIENT_SCORES.fields if f.name != "label"])
+
 # Raw tables by name, as delivered in one folder.
 RAW_TABLES = {
     "client_train": CLIENT_TRAIN,

@@ -8,11 +8,12 @@ fails loudly instead of shifting values between columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilowatch import schemas
+from kilowatch.functions.parsing import parse_number
 from kilowatch.schemas import CLIENT_TABLE, INVOICE_TABLE
 
 
@@ -88,34 +89,54 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def read_previous_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.CLIENT_SCORES_PREVIOUS).parquet(table_path(data_dir, "client_scores_previous"))
+
 
 # Text that marks a missing value in delimited extracts.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "<NA>", "n/a", "#NA"]
+NULL_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan",
+               "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
+# A whole number, which may carry a zero fraction as in 11.0.
+WHOLE_NUMBER = r"^([+-]?[0-9]+)(?:\.0+)?\z"
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A headed CSV extract bound to ``schema`` by column name.
 
-    Every column is first read as text, so the file's column order does not
-    matter; missing-value tokens become NULL and each declared column is then
-    converted to its type (unconvertible text becomes NULL).  Whole numbers may
-    be written with a zero fraction, as in 11.0.  Text columns keep their exact
-    content apart from the missing-value tokens.
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from a headed CSV extract, by name and as text.
+
+    Missing-value tokens become NULL; other text is exact.  Quoted fields may
+    hold line breaks, so one task reads a whole file: deliver large tables as
+    folders of many files.
     """
-    raw = spark.read.options(**EXACT_CSV).option("mode", "PERMISSIVE").csv(path)
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    raw = spark.read.options(**EXACT_CSV, multiLine=True, mode="PERMISSIVE").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks declared columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.when(F.col(f.name).isin(NULL_TOKENS), None).otherwise(F.col(f.name))
-        if not isinstance(f.dataType, T.StringType):
-            if isinstance(f.dataType, T.IntegralType):
-                c = F.regexp_replace(c, r"\.0*\z", "")
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*[F.when(~F.col(f.name).isin(NULL_TOKENS), F.col(f.name)).alias(f.name) for f in schema.fields])
+
+
+def typed(text: str, kind: T.DataType) -> Column:
+    """Column ``text`` as ``kind``; NULL where it cannot be converted."""
+    if isinstance(kind, T.IntegralType):
+        whole = F.regexp_extract(text, WHOLE_NUMBER, 1)
+        return F.when(whole != "", whole.try_cast(kind))
+    return F.col(text) if isinstance(kind, T.StringType) else parse_number(text)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV extract with the columns and types of ``schema``, bound by name."""
+    text = read_csv_text(spark, path, schema)
+    return text.select(*[typed(f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def unconverted(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """How often each text of a number column of ``read_csv_text`` cannot be converted."""
+    fields = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    failed = F.array_compact(F.array(*[
+        F.when(F.col(f.name).isNotNull() & typed(f.name, f.dataType).isNull(),
+               F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"))) for f in fields]))
+    return (text.select(F.inline(failed)).groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:

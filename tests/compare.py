@@ -6,7 +6,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["client_train", "client_test", "invoice_train", "invoice_test", "client_scores"]
+TABLES = ["client_train", "client_test", "invoice_train", "invoice_test", "client_scores",
+          "client_scores_previous"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

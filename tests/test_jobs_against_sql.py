@@ -53,6 +53,11 @@ CASES = [
     (profiling.suspect_feature_profile, profiling.SUSPECT_FEATURE_PROFILE_SQL),
     (profiling.fraud_rate_by_tariff, profiling.FRAUD_RATE_BY_TARIFF_SQL),
     (features.monthly_consumption_profile, features.MONTHLY_CONSUMPTION_PROFILE_SQL),
+    (scores.score_drift, scores.SCORE_DRIFT_SQL),
+    (scores.threshold_tradeoff, scores.THRESHOLD_TRADEOFF_SQL),
+    (scores.risk_tier_alerts, scores.RISK_TIER_ALERTS_SQL),
+    (quality.meter_reading_breaks, quality.METER_READING_BREAKS_SQL),
+    (profiling.neighbourhood_comparison, profiling.NEIGHBOURHOOD_COMPARISON_SQL),
 ]
 
 

@@ -20,6 +20,11 @@ def test_invoice_features_share_one_value_count_shuffle(spark, sf001):
     assert "ReusedExchange" in final, final
 
 
+def test_training_queries_read_training_tables_only(spark, sf001):
+    plan = profiling.meter_change_leaderboard(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "invoice_train" in plan and "invoice_test" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = quality.shared_meter_numbers(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()

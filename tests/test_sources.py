@@ -37,3 +37,21 @@ def test_submission_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, sub.collect()), key=str)
     header = spark.read.text(scratch + "/sub").first()[0]
     assert header == "client_id,target"
+
+
+def test_csv_delivery_loads_into_typed_tables(spark, scratch):
+    from kilowatch.plans import ingest
+    text = 'a "b",\n c '
+    for name, schema in schemas.RAW_TABLES.items():
+        row = [text if f.name == "client_id" else "n/a" if f.name == "creation_date" else
+               "7.5" if f.name == "region" else "11.0" for f in schema.fields]
+        df = spark.createDataFrame([row], [f.name for f in schema.fields])
+        write_csv(df.select(*reversed(df.columns)), f"{scratch}/{name}.csv")
+    row = ingest.load_csv_extracts(spark, scratch).where("dataset = 'test'").first()
+    assert row.client_id == text and row.counter_number == 11 and row.counter_statue == "11.0"
+    out = ingest.extracts_dir(spark, scratch)
+    client = spark.read.parquet(f"{out}/client_train.parquet").first()
+    assert (client.region, client.creation_date, client.target) == (None, None, 11.0)
+    problems = spark.read.parquet(f"{out}/unconverted").collect()
+    assert {(r.table_name, r.column_name, r.value, r.rows) for r in problems} == {
+        (name, "region", "7.5", 1) for name in ("client_train", "client_test")}
