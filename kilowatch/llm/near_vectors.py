@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.llm.pairs import LINKED, block_pairs, brought_together, components, pairs_in_groups, row_results
+from kilowatch.llm.pairs import LINKED, block_pairs, brought_together, pairs_in_groups, row_results
 from kilowatch.llm.storage import stored
+from kilowatch.operators.linking import components
 
 WIDTH = 2.0
 STRANGERS = 10

@@ -14,8 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.llm.storage import stored
-
 BLOCK = 256
 
 
@@ -98,35 +96,6 @@ def spanning_labels(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
             return label
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """For each id in ``edges`` (a, b), the smallest id that it reaches, as (id, component).
-
-    Alternates two steps until nothing changes: every id hangs its larger
-    neighbours, then its smaller ones, on the smallest id it knows.  The links
-    turn into stars around the smallest ids after a number of rounds that grows
-    with the logarithm of the group's size.  Self-links keep an id in the
-    result; null ids are ignored.
-    """
-    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a is not null and b is not null").distinct(), "links")
-    ids = links.select("a").union(links.select("b")).distinct().withColumnRenamed("a", "id")
-    current, mark = links.where("a > b"), None
-    while True:
-        both = current.select("a", "b").union(current.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        floor = hung.groupBy("a").agg(F.min("b").alias("m"))
-        stars = (hung.join(floor, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
-                                              .alias("a"), F.col("m").alias("b")).where("a > b").distinct())
-        current = stored(stars, "stars")
-        now = tuple(current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == mark:
-            break
-        mark = now
-    return (ids.join(current.select(F.col("a").alias("id"), F.col("b").alias("component")), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-
-
 def row_results(links: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]], keys: list[str],
                 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A mapInArrow function that gives, per row with links, its id, their number and a spanning link.

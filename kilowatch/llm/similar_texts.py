@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.llm.pairs import (LINKED, block_pairs, brought_together, components, pairs_in_groups,
-                                 row_results)
+from kilowatch.llm.pairs import LINKED, block_pairs, brought_together, pairs_in_groups, row_results
 from kilowatch.llm.storage import stored
 from kilowatch.llm.words import shingle_hashes, word_bytes
+from kilowatch.operators.linking import components
 
 WORDS = 5
 BANDS, ROWS = 16, 4

@@ -1,4 +1,4 @@
-"""Reading input tables and cutting lineage with written tables."""
+"""Reading input tables, and folders for written ones."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.session import shared_dir
+from kilowatch.session import shared_dir, stored
+
+__all__ = ["new_folder", "read_table", "row_key", "stored"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,17 +21,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/kilowatch/corpus/{label}-{uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
-
-    Later steps read the files, so a lost executor costs no recomputation of
-    what came before.
-    """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key() -> Column:
     """Tells document rows apart by doc_id and text; equal rows share results."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
