@@ -1,117 +1,71 @@
-"""Exact percentiles and summary statistics of large columns.
+"""Exact percentiles of columns of any size.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer,
-and ``percentile_approx`` returns an observed value near, but not at, the
-requested rank.  ``exact_percentiles`` combines both strengths: a first pass
-computes counts and an approximate bracket around each wanted rank (mergeable
-sketches, so partial aggregation applies), and a second pass keeps only the
-values inside the brackets, counts them per distinct value and ranks those, one
-equal-width slice of the bracket at a time.
-Groups of at most ``accuracy * 10`` values skip the bracket and are ranked
-whole.  The result interpolates linearly at position p(n-1) (0-based).
+and ``percentile_approx`` returns a value near the requested rank.  Here the
+values are counted first, which spreads them over all tasks by group and
+value.  A wanted rank is then narrowed down through sums of those counts: to a
+log-scaled bucket of values, to one of many equal-width slices of the bucket,
+and to a value of the slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
+from kilowatch.operators.ranks import cumulative, value_bucket
 
-# Equal-width slices of a bracket; ranking windows span one slice each.
-SUB_BUCKETS = 4096
+# Equal-width slices of a bucket; only the values of one slice are sorted together.
+SLICES = 1 << 16
 
 
-def _bracket_probs(probs: Sequence[float], accuracy: int) -> list[float]:
-    margin = 3.0 / accuracy
-    out = []
-    for p in probs:
-        out += [max(0.0, p - margin), min(1.0, p + margin)]
-    return out
+def _holding(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per group of ``parts``, the part with the ``_at``-th of all ``_n`` values; ``_at`` then counts from its start."""
+    before = F.sum("_n").over(cumulative(keys, order)) - F.col("_n")
+    return parts.withColumn("_at", F.col("_at") - before).where("_at >= 0 and _at < _n")
 
 
 def exact_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
-                      probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
+                      probs: Sequence[float], slices: int = SLICES,
                       extra_aggs: Sequence = ()) -> DataFrame:
-    """Percentiles of ``value`` per ``keys`` group, exact with linear interpolation.
+    """Percentiles of ``value`` per ``keys`` group, interpolated linearly at position p(n-1) from 0.
 
-    Returns one row per group with ``count`` (non-null values), one column
-    ``p<i>`` per entry of ``probs`` (NULL for an empty group) and the columns
-    of ``extra_aggs`` (aggregate expressions evaluated in the first pass).
+    Returns one row per group with ``count`` (non-null values), the columns of
+    ``extra_aggs`` (aggregate expressions) and one column ``p<i>`` per entry of
+    ``probs`` (NULL for an empty group).
     """
     keys = list(keys)
     if not keys:
         # A constant group key keeps every join an equi-join.
         whole = exact_percentiles(long_df.withColumn("_all", F.lit(0)), ["_all"],
-                                  value, probs, accuracy, extra_aggs)
+                                  value, probs, slices, extra_aggs)
         return whole.drop("_all")
-    v = F.col(value).cast("double")
-    small = accuracy * 10
-    first = (long_df.groupBy(*keys)
-             .agg(F.count(v).alias("count"), F.min(v).alias("_min"), F.max(v).alias("_max"),
-                  F.percentile_approx(v, _bracket_probs(probs, accuracy), accuracy)
-                  .alias("_approx"),
-                  *extra_aggs))
-    # One bracket row per (group, wanted probability).  With few groups the
-    # table is tiny and adaptive execution broadcasts it from its measured
-    # size; with many groups the join stays a shuffle join whose skewed
-    # partitions adaptive execution splits.
-    large = F.col("count") > small
-    pos = F.col("p") * (F.col("count") - 1)
-    brackets = (first.select(*keys, "count", "_min", "_max", F.posexplode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
-                 F.col("_approx")[2 * i].alias("lo"),
-                 F.col("_approx")[2 * i + 1].alias("hi"))
-        for i, p in enumerate(probs)])).alias("_pos", "_t"))
-                .where(F.col("count") > 0)
-                .select(*keys, "count", "_t.i", "_t.p",
-                        F.when(large, F.col("_t.lo")).alias("lo"),
-                        F.when(large, F.col("_t.hi")).alias("hi"),
-                        F.when(large, F.col("_t.lo")).otherwise(F.col("_min")).alias("_L"),
-                        F.when(large, F.col("_t.hi")).otherwise(F.col("_max")).alias("_H"),
-                        pos.alias("_pos"), F.floor(pos).alias("_rlo"), F.ceil(pos).alias("_rhi")))
-    x, lo, hi = F.col("_x"), F.col("lo"), F.col("hi")
-    inside = (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
-    values = long_df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
-    joined = values.join(brackets, keys)
-    below = joined.groupBy(*keys, "i").agg(
-        F.count_if(lo.isNotNull() & (x < lo)).alias("_below"))
-    # Candidates are distinct values inside the bracket, counted, and placed
-    # in one of SUB_BUCKETS equal-width slices of the bracket, so that no
-    # window below spans more than one slice of one group.
-    span = F.col("_H") - F.col("_L")
-    slice_of = F.when(span > 0, F.least(F.floor((x - F.col("_L")) / span * SUB_BUCKETS),
-                                        F.lit(SUB_BUCKETS - 1))).otherwise(F.lit(0))
-    cands = (joined.where(inside)
-             .groupBy(*keys, "i", slice_of.alias("_sb"), "_x")
-             .agg(F.count(F.lit(1)).alias("_cnt")))
-    per_slice = cands.groupBy(*keys, "i", "_sb").agg(F.sum("_cnt").alias("_scnt"))
-    slice_order = (Window.partitionBy(*keys, "i").orderBy("_sb")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    contains = lambda r: (F.col("_sbefore") <= F.col(r)) & (F.col(r) < F.col("_sincl"))
-    slices = (per_slice.join(below, keys + ["i"])
-              .join(brackets.select(*keys, "i", "_pos", "_rlo", "_rhi"), keys + ["i"])
-              .select(*keys, "i", "_sb", "_pos", "_rlo", "_rhi",
-                      (F.col("_below") + F.sum("_scnt").over(slice_order)).alias("_sincl"),
-                      "_scnt")
-              .withColumn("_sbefore", F.col("_sincl") - F.col("_scnt"))
-              .where(contains("_rlo") | contains("_rhi")))
-    in_slice = (Window.partitionBy(*keys, "i", "_sb").orderBy("_x")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (cands.join(slices, keys + ["i", "_sb"])
-              .select(*keys, "i", "_x", "_cnt", "_pos", "_rlo", "_rhi",
-                      (F.col("_sbefore") + F.sum("_cnt").over(in_slice)).alias("_incl"))
-              .withColumn("_excl", F.col("_incl") - F.col("_cnt")))
-    at = lambda r: (F.col("_excl") <= F.col(r)) & (F.col(r) < F.col("_incl"))
-    picked = (ranked.groupBy(*keys, "i")
-              .agg(F.max_by("_x", at("_rlo")).alias("_vlo"),
-                   F.max_by("_x", at("_rhi")).alias("_vhi"),
-                   F.first("_pos").alias("_pos"), F.first("_rlo").alias("_rlo"))
-              .withColumn("q", F.col("_vlo") + (F.col("_pos") - F.col("_rlo"))
-                          * (F.col("_vhi") - F.col("_vlo"))))
-    wide = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"p{i}")
-        for i in range(len(probs))])
-    return first.drop("_approx", "_min", "_max").join(wide, keys, "left")
+    x = F.col(value).cast("double")
+    groups = long_df.groupBy(*keys).agg(F.count(x).alias("count"), *extra_aggs)
+    positions = [F.lit(float(p)) * (F.col("count") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[end(p) for p in positions for end in (F.floor, F.ceil)]))
+    wanted = groups.where("count > 0").select(*keys, F.explode(ranks).alias("_rank")).withColumn("_at", F.col("_rank"))
+
+    by_rank = [*keys, "_rank"]
+    largest = F.lit(2**63 - 1)  # the bucket of infinity, which NaN follows
+    counts = (long_df.select(*keys, x.alias("_x")).where("_x is not null")
+              .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", F.when(F.isnan("_x"), largest).otherwise(value_bucket(F.col("_x")))))
+    buckets = counts.groupBy(*keys, "_bucket").agg(
+        F.sum("_n").alias("_n"), F.min("_x").alias("_low"), F.max("_x").alias("_high"))
+    bucket = _holding(buckets.join(wanted, keys), by_rank, "_bucket").drop("_n")
+
+    share = (F.col("_x") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    inside = (counts.join(bucket, [*keys, "_bucket"])
+              .withColumn("_slice", F.when(F.col("_high") > F.col("_low"), F.floor(share * slices)).otherwise(0)))
+    sliced = inside.groupBy(*by_rank, "_slice").agg(F.sum("_n").alias("_n"), F.first("_at").alias("_at"))
+    piece = _holding(sliced, by_rank, "_slice").drop("_n")
+    found = _holding(inside.drop("_at").join(piece, [*by_rank, "_slice"]), by_rank, "_x")
+
+    values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_x"))).alias("_values"))
+    low, high = (lambda p: F.col("_values")[F.floor(p)]), (lambda p: F.col("_values")[F.ceil(p)])
+    return (groups.join(values, keys, "left")
+            .withColumns({f"p{i}": low(p) + (p - F.floor(p)) * (high(p) - low(p)) for i, p in enumerate(positions)})
+            .drop("_values"))

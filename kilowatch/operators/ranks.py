@@ -26,7 +26,7 @@ def value_bucket(value: Column) -> Column:
         .otherwise(F.lit(-1) - F.floor(F.log2(F.lit(1.0) - v) * BUCKETS_PER_OCTAVE))
 
 
-def _cumulative(keys: Sequence[str], order: str) -> Window:
+def cumulative(keys: Sequence[str], order: str) -> Window:
     return (Window.partitionBy(*keys).orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -65,7 +65,7 @@ def count_below_quantile_from_counts(counts: DataFrame, keys: Sequence[str], val
     n_values = F.sum("_bcnt").over(Window.partitionBy(*keys))
     target = (per_bucket.where(F.col("_bcnt").isNotNull())
               .select(*keys, "_b", "_bcnt", n_values.alias("n_values"),
-                      F.sum("_bcnt").over(_cumulative(keys, "_b")).alias("_cum"),
+                      F.sum("_bcnt").over(cumulative(keys, "_b")).alias("_cum"),
                       F.ceil((n_values - 1) * F.lit(float(q))).alias("_k"))
               .where((F.col("_cum") - F.col("_bcnt") <= F.col("_k"))
                      & (F.col("_k") < F.col("_cum"))))
@@ -73,7 +73,7 @@ def count_below_quantile_from_counts(counts: DataFrame, keys: Sequence[str], val
                                          (F.col("_cum") - F.col("_bcnt")).alias("_before")),
                            keys + ["_b"])
                .select(*keys, "n_values", "_k", "_cnt",
-                       (F.col("_before") + F.sum("_cnt").over(_cumulative(keys, "_v")))
+                       (F.col("_before") + F.sum("_cnt").over(cumulative(keys, "_v")))
                        .alias("_incl"))
                .where((F.col("_incl") - F.col("_cnt") <= F.col("_k"))
                       & (F.col("_k") < F.col("_incl"))))
@@ -95,7 +95,7 @@ def take_smallest_per_group(df: DataFrame, group: str, order: str, tie: str,
     rows = df.withColumn("_b", F.shiftright(F.col(order), shift))
     per_bucket = rows.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_bcnt"))
     bounds = (per_bucket
-              .withColumn("_cum", F.sum("_bcnt").over(_cumulative([group], "_b")))
+              .withColumn("_cum", F.sum("_bcnt").over(cumulative([group], "_b")))
               .join(quotas, group)
               .select(group, "_b", "quota",
                       (F.col("_cum") - F.col("_bcnt")).alias("_before"), "_cum"))

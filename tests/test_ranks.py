@@ -52,12 +52,12 @@ def test_value_bucket_is_monotone(spark):
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.floats(-1e6, 1e6))),
                 min_size=1, max_size=300),
-       st.sampled_from([5, 10, 10000]))
-def test_exact_percentiles_match_numpy(spark, rows, accuracy):
-    # A small accuracy forces the bracketed path on groups above 10 * accuracy rows.
+       st.sampled_from([1, 10, 65536]))
+def test_exact_percentiles_match_numpy(spark, rows, slices):
+    # With few slices, many values are sorted within one.
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", probs, accuracy).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", probs, slices).collect()}
     for g in {g for g, _ in rows}:
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g]["count"] == len(vals)
@@ -69,14 +69,40 @@ def test_exact_percentiles_match_numpy(spark, rows, accuracy):
                                     rel_tol=1e-9, abs_tol=1e-6)
 
 
-def test_exact_percentiles_bracketed_on_a_large_group(spark):
+def test_exact_percentiles_of_a_large_group(spark):
     df = spark.range(20000).select((F.col("id") % 997 * 1.5).alias("v"), F.lit(1).alias("g"))
-    r = exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], accuracy=50).first()
+    r = exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], slices=50).first()
     vals = np.array([(i % 997) * 1.5 for i in range(20000)])
     for i, p in enumerate([0.1, 0.5, 0.9]):
         assert r[f"p{i}"] == float(np.quantile(vals, p))
 
 
+def test_exact_percentiles_of_close_values_beside_outliers(spark):
+    vals = [1000 + k * 1e-9 for k in range(3000)] + [1e300, -1e300, 1e-300, -0.0, float("inf"), float("nan"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    # 3007 values: the two NaN come last, after infinity
+    r = exact_percentiles(df, [], "v", [0.0, 0.5, 3003 / 3006, 1.0]).first()
+    ordered = sorted(v for v in vals if v == v)
+    assert (r["count"], r["p0"], r["p1"], r["p2"]) == (3007, -1e300, ordered[1503], 1e300)
+    assert math.isnan(r["p3"])
+
+
+def test_exact_percentiles_never_gather_raw_values_by_group(spark, scratch):
+    # Without broadcasts, as on large inputs, rows are dealt out by group only after they are counted.
+    spark.range(50_000).selectExpr("id % 2 AS g", "sqrt(id) AS v").write.parquet(scratch + "/t")
+    df = spark.read.parquet(scratch + "/t")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_percentiles(df, ["g"], "v", [0.5])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert below and all("Aggregate" in line or "Exchange" in line or "_bucket" in line or "_rank" in line
+                         for line in below), plan
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1), st.integers(-2**62, 2**62)), min_size=1,
                 max_size=200, unique_by=lambda t: t[1]),
