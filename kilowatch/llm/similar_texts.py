@@ -123,8 +123,10 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     known = stored(rows.where("id is not null and text is not null").mapInArrow(
         _digests, "id long, copy binary, signature binary, bands array<long>").where("copy is not null"), "minhashes")
-    copies = (known.groupBy("copy").agg(F.min("id").alias("first"), F.countDistinct("id").alias("weight")))
-    member = stored(known.select("id", "copy").distinct().join(copies, "copy").drop("copy"), "copies")
+    ids = known.select("id", "copy").distinct()
+    # stored, so that the join reads both sides as they are and Spark can split a text with very many copies
+    copies = stored(ids.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("weight")), "copy-groups")
+    member = stored(ids.join(copies, "copy").drop("copy"), "copies")
     chosen = member.where("id = first").select("id", "weight").groupBy("id").agg(F.max("weight").alias("weight"))
     single = known.join(chosen, "id", "left_semi").dropDuplicates(["id"])
 
