@@ -174,9 +174,9 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = stored(compared.mapInArrow(row_results(exact, ["bucket", "low", "high"]), LINKED), "text-links")
     counts = links.groupBy("id").agg(F.sum("n_links").alias("others"))
     final = components(links.select(F.col("id").alias("a"), F.col("reach").alias("b")))
-    of_class = (chosen.join(counts, "id", "left").join(final, "id", "left")
-                .select(F.col("id").alias("first"), F.coalesce("others", F.lit(0)).alias("others"),
-                        F.coalesce("component", "id").alias("class_id")))
+    of_class = stored(chosen.join(counts, "id", "left").join(final, "id", "left")
+                      .select(F.col("id").alias("first"), F.coalesce("others", F.lit(0)).alias("others"),
+                              F.coalesce("component", "id").alias("class_id")), "classes")
     result = (member.join(of_class, "first").groupBy("id")
               .agg(F.min("class_id").alias("class_id"), F.max(F.col("others") + F.col("weight") - 1).alias("n_links")))
     return (rows.select("id").join(result, "id", "left")
