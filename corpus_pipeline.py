@@ -43,9 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares, with each document's weight."""
+    """A sample in which sources, languages and topics have their target shares if each document counts ``copies`` times."""
     drawn = mix(docs, mixture()).where("selected")
-    return drawn.select(*docs.columns, "tokens", "weight", "probability")
+    return drawn.select(*docs.columns, "tokens", "weight", "probability", "copies")
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 Token counts per combination of categories are raked by iterative
 proportional fitting until every dimension has its target shares; documents
-are then drawn with the resulting probabilities.
+are then drawn as often as the resulting weights say, some more than once.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
 def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0.7,
         least_share: float = 0.01, keep: float = 0.8, seed: int = 42,
         targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """Add each document's sampling weight, probability and whether it is drawn.
+    """Add each document's sampling weight, probability and how often it is drawn.
 
     ``dimensions`` names the categories, such as source, language and topic.
     The target share of a category is given in ``targets`` or else its token
@@ -66,13 +66,17 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
     Categories with less than ``least_share`` of the tokens are pooled, so that
     a dimension has at most 1 / least_share + 1 of them whatever the input.
 
-    Probabilities are the weights scaled so that about ``keep`` of all tokens
-    are drawn; none exceeds 1.  The draw depends on ``seed``, doc_id and text
-    only, so repeated rows share their fate.  Null categories count as
+    The probability is ``keep`` times the weight, so that the draws hold about
+    ``keep`` of all tokens in the target shares.  Where a category has fewer
+    tokens than its target asks for, it exceeds 1 and is the expected number of
+    draws: a document with 1.4 is drawn once, and with a chance of 0.4 twice.
+    The draw depends on ``seed``, doc_id and text only, so repeated rows share
+    their fate.  Null categories count as
     "(none)"; documents without tokens have weight 1.
 
-    Adds tokens, mix_<dimension>, weight, probability and selected; columns of
-    these names in ``documents`` are replaced.
+    Adds tokens, mix_<dimension>, weight, probability, copies (the number of
+    draws) and selected (whether there is any); columns of these names in
+    ``documents`` are replaced.
     """
     labelled = documents.withColumns(
         {"tokens": token_count(F.col("text"))}
@@ -95,7 +99,8 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
     for row in cells:
         tokens[tuple(index[name][row[name]] for name in names)] += row.n
     if not tokens.sum():
-        return pooled.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "selected": F.lit(True)})
+        return pooled.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "copies": F.lit(1).cast("long"),
+                                   "selected": F.lit(True)})
 
     wanted = []
     for axis, (name, given) in enumerate(zip(names, dimensions, strict=True)):
@@ -105,30 +110,17 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
             target = np.array([targets[given].get(value, 0.0) for value in index[name]])
         wanted.append(target / target.sum())
     weights = rake(tokens, wanted)
-    probabilities = _scaled(weights, tokens, keep)
 
     keys = [[value for value in index[name]] for name in names]
     filled = [(*(keys[i][k] for i, k in enumerate(cell)), float(weights[tuple(cell)]),
-               float(probabilities[tuple(cell)])) for cell in np.argwhere(tokens > 0)]
+               float(keep * weights[tuple(cell)])) for cell in np.argwhere(tokens > 0)]
     table = documents.sparkSession.createDataFrame(
         filled, ", ".join(f"cell_{i} string" for i in range(len(names))) + ", weight double, probability double")
     same = reduce(lambda a, b: a & b, (F.col(name) == F.col(f"cell_{i}") for i, name in enumerate(names)))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (pooled.drop("weight", "probability", "selected")
+    return (pooled.drop("weight", "probability", "copies", "selected")
             .join(F.broadcast(table), same, "left").drop(*(f"cell_{i}" for i in range(len(names))))
             .withColumns({"weight": F.coalesce("weight", F.lit(1.0)),
                           "probability": F.coalesce("probability", F.lit(1.0))})
-            .withColumn("selected", chance < F.col("probability")))
-
-
-def _scaled(weights: np.ndarray, tokens: np.ndarray, keep: float) -> np.ndarray:
-    """min(1, scale * weight) with the scale at which ``keep`` of the tokens are expected."""
-    reachable = tokens[weights > 0].sum()
-    low, high = 0.0, float(1 / weights[weights > 0].min())
-    for _ in range(200):
-        scale = (low + high) / 2
-        if (np.minimum(1, scale * weights) * tokens).sum() < min(keep * tokens.sum(), reachable):
-            low = scale
-        else:
-            high = scale
-    return np.minimum(1, high * weights)
+            .withColumn("copies", F.floor("probability") + (chance < F.col("probability") % 1).cast("long"))
+            .withColumn("selected", F.col("copies") > 0))

@@ -130,6 +130,17 @@ def test_mixture_reaches_its_targets(spark):
     mixed = mix(rows, {"source": F.col("source"), "lang": F.col("lang")}, targets=targets)
     share = dict(mixed.groupBy("mix_lang").agg(F.sum(F.col("weight") * F.col("tokens")) / 12_000).collect())
     assert share == pytest.approx({"en": 0.5, "(none)": 0.5}, abs=1e-6)
-    drawn = mixed.agg(F.sum(F.col("probability") * F.col("tokens")), F.sum(F.when(F.col("selected"), F.col("tokens")))).first()
+    drawn = mixed.agg(F.sum(F.col("probability") * F.col("tokens")), F.sum(F.col("copies") * F.col("tokens"))).first()
     assert drawn[0] == pytest.approx(9_600, abs=1) and abs(drawn[1] - 9_600) < 400
     assert mix(rows.limit(0), {"lang": F.col("lang")}).count() == 0
+
+
+def test_draws_have_the_target_shares_where_tokens_are_scarce(spark):
+    rows = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
+                                     F.when(F.col("id") % 10 == 0, "rare").otherwise("common").alias("lang"))
+    mixed = mix(rows, {"lang": F.col("lang")}, targets={"lang": {"rare": 0.4, "common": 0.6}})
+    expected, drawn = (dict(mixed.groupBy("mix_lang").agg(F.sum(F.col(name) * F.col("tokens")) / 9_600).collect())
+                       for name in ("probability", "copies"))
+    assert expected == pytest.approx({"rare": 0.4, "common": 0.6}, abs=1e-6)
+    assert drawn == pytest.approx(expected, abs=0.03)
+    assert mixed.where("selected != (copies > 0)").count() == 0 and mixed.count() == 4_000
