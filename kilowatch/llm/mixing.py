@@ -10,13 +10,12 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm.storage import stored
 
-POOLED = "(other)"
-
 
 def topic(text: Column) -> Column:
     """A coarse subject by tell-tale terms; the first that applies."""
@@ -32,47 +31,48 @@ def token_count(text: Column) -> Column:
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
+def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-9,
          rounds: int = 1_000) -> np.ndarray:
     """Weights of the cells of ``tokens`` whose weighted margins have the target shares.
 
-    Targets of categories without tokens are shared out among the others.
-    Where the targets contradict each other because of empty cells, the
-    weights are those of the last round.
+    ``codes`` holds, for each dimension, the category of every cell as an index
+    into its ``targets``.  Targets of categories without tokens are shared out
+    among the others.  Where the targets contradict each other because of
+    combinations that don't occur, the weights are those of the last round.
     """
     fitted = tokens / tokens.sum()
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            margin = fitted.sum(axis=tuple(i for i in range(fitted.ndim) if i != axis))
+        for code, target in zip(codes, targets, strict=True):
+            margin = np.bincount(code, fitted, len(target))
             wanted = np.where(margin > 0, target, 0)
             wanted = wanted / wanted.sum() if wanted.sum() else margin
             factor = np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)
             worst = max(worst, float(np.abs(wanted - margin).max()))
-            fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
+            fitted = fitted * factor[code]
         if worst < tolerance:
             break
-    return np.divide(fitted * tokens.sum(), tokens, out=np.zeros_like(fitted), where=tokens > 0)
+    return fitted * tokens.sum() / tokens
 
 
 def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0.7,
-        least_share: float = 0.01, keep: float = 0.8, seed: int = 42,
-        targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+        keep: float = 0.8, seed: int = 42, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Add each document's sampling weight, probability and how often it is drawn.
 
     ``dimensions`` names the categories, such as source, language and topic.
-    The target share of a category is given in ``targets`` or else its token
-    share to the power ``exponent``, normalised, which lifts small categories.
-    Categories with less than ``least_share`` of the tokens are pooled, so that
-    a dimension has at most 1 / least_share + 1 of them whatever the input.
+    The target shares of a dimension are given in ``targets``, where categories
+    left out have none, or else are its categories' token shares to the power
+    ``exponent``, normalised, which lifts small categories.  Every category
+    counts by itself, however small.  The driver holds the combinations of
+    categories that occur, with their token counts, but no documents.
 
     The probability is ``keep`` times the weight, so that the draws hold about
     ``keep`` of all tokens in the target shares.  Where a category has fewer
     tokens than its target asks for, it exceeds 1 and is the expected number of
     draws: a document with 1.4 is drawn once, and with a chance of 0.4 twice.
     The draw depends on ``seed``, doc_id and text only, so repeated rows share
-    their fate.  Null categories count as
-    "(none)"; documents without tokens have weight 1.
+    their fate.  Null categories count as "(none)"; where a combination has no
+    tokens, the weight is 1.
 
     Adds tokens, mix_<dimension>, weight, probability, copies (the number of
     draws) and selected (whether there is any); columns of these names in
@@ -84,43 +84,30 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
            for name, column in dimensions.items()})
     names = [f"mix_{name}" for name in dimensions]
     counted = stored(labelled.groupBy(*names).agg(F.sum("tokens").alias("n")), "mix-cells")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    categories: dict[str, list[str]] = {}
-    for name in names:
-        large = (counted.groupBy(name).agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= F.lit(least_share * total)).where("n > 0").collect())
-        categories[name] = sorted(row[name] for row in large)
-    pool = {name: F.when(F.col(name).isin(categories[name]), F.col(name)).otherwise(POOLED)
-            for name in names}
-    pooled = labelled.withColumns(pool)
-    cells = counted.withColumns(pool).groupBy(*names).agg(F.sum("n").alias("n")).collect()
-    index = {name: {value: i for i, value in enumerate([*categories[name], POOLED])} for name in names}
-    tokens = np.zeros([len(index[name]) for name in names])
-    for row in cells:
-        tokens[tuple(index[name][row[name]] for name in names)] += row.n
-    if not tokens.sum():
-        return pooled.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "copies": F.lit(1).cast("long"),
-                                   "selected": F.lit(True)})
-
-    wanted = []
-    for axis, (name, given) in enumerate(zip(names, dimensions, strict=True)):
-        share = tokens.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis)) / tokens.sum()
-        target = share ** exponent
+    cells = counted.where("n > 0").toArrow()
+    if not cells.num_rows:
+        return labelled.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "copies": F.lit(1).cast("long"),
+                                     "selected": F.lit(True)})
+
+    tokens = cells["n"].to_numpy().astype(float)
+    codes, wanted = [], []
+    for name, given in zip(names, dimensions, strict=True):
+        coded = cells[name].combine_chunks().dictionary_encode()
+        code = coded.indices.to_numpy()
+        target = (np.bincount(code, tokens) / tokens.sum()) ** exponent
         if targets and given in targets:
-            target = np.array([targets[given].get(value, 0.0) for value in index[name]])
-        wanted.append(target / target.sum())
-    weights = rake(tokens, wanted)
-
-    keys = [[value for value in index[name]] for name in names]
-    filled = [(*(keys[i][k] for i, k in enumerate(cell)), float(weights[tuple(cell)]),
-               float(keep * weights[tuple(cell)])) for cell in np.argwhere(tokens > 0)]
-    table = documents.sparkSession.createDataFrame(
-        filled, ", ".join(f"cell_{i} string" for i in range(len(names))) + ", weight double, probability double")
+            target = np.array([targets[given].get(value, 0.0) for value in coded.dictionary.to_pylist()])
+        codes.append(code)
+        wanted.append(target)
+    weights = pa.table([*(cells[name] for name in names), pa.array(rake(tokens, codes, wanted))],
+                       names=[*(f"cell_{i}" for i in range(len(names))), "weight"])
+    # stored, so that Spark knows the size and sends a small table to all executors
+    table = stored(documents.sparkSession.createDataFrame(weights), "mix-weights")
     same = reduce(lambda a, b: a & b, (F.col(name) == F.col(f"cell_{i}") for i, name in enumerate(names)))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (pooled.drop("weight", "probability", "copies", "selected")
-            .join(F.broadcast(table), same, "left").drop(*(f"cell_{i}" for i in range(len(names))))
-            .withColumns({"weight": F.coalesce("weight", F.lit(1.0)),
-                          "probability": F.coalesce("probability", F.lit(1.0))})
+    return (labelled.drop("weight", "probability", "copies", "selected")
+            .join(table, same, "left").drop(*table.columns[:-1])
+            .withColumn("probability", F.coalesce(F.lit(keep) * F.col("weight"), F.lit(1.0)))
+            .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
             .withColumn("copies", F.floor("probability") + (chance < F.col("probability") % 1).cast("long"))
             .withColumn("selected", F.col("copies") > 0))

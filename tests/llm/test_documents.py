@@ -144,3 +144,16 @@ def test_draws_have_the_target_shares_where_tokens_are_scarce(spark):
     assert expected == pytest.approx({"rare": 0.4, "common": 0.6}, abs=1e-6)
     assert drawn == pytest.approx(expected, abs=0.03)
     assert mixed.where("selected != (copies > 0)").count() == 0 and mixed.count() == 4_000
+
+
+def test_every_small_source_has_its_own_target(spark):
+    rows = spark.range(6_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 300 < 100, "a b c d e f g").otherwise("a").alias("text"),
+        F.concat(F.lit("s"), F.col("id") % 300).alias("source"), F.when(F.col("id") % 7 < 5, "en").alias("lang"))
+    dimensions = {"source": F.col("source"), "lang": F.col("lang")}
+    targets = {f"s{i}": (i + 1) / 45_150 for i in range(300)}
+    for given in (None, {"source": targets}):
+        mixed = mix(rows, dimensions, exponent=0.0, targets=given)
+        total = mixed.agg(F.sum("tokens")).first()[0]
+        share = dict(mixed.groupBy("mix_source").agg(F.sum(F.col("weight") * F.col("tokens")) / total).collect())
+        assert share == pytest.approx(targets if given else dict.fromkeys(targets, 1 / 300), abs=1e-7)
