@@ -15,6 +15,15 @@ from kilowatch.llm.storage import row_key, stored
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+#: A private key through its END line, or without one to the end of its lines of base64; the group holds the body.
+KEY_END = r"-{5,}+END [A-Z ]*PRIVATE KEY-----"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----("
+    rf"[^-]*+(?:-(?!----)[^-]*+)*+(?={KEY_END})"
+    r"|(?:[\\rn\s]++[A-Za-z-]++: [^\\\r\n]*+)*+(?:[^A-Za-z0-9+/=-]{0,16}+[A-Za-z0-9+/=]{20,}+)++"
+    r"""(?:[^A-Za-z0-9+/=-]{1,16}+[A-Za-z0-9+/=]++(?=\s*+\z|\x20*+[\r\n"'\\]))?"""
+    rf")(?:{KEY_END})?")
+
 #: Kind, pattern, group that holds the value, fewest characters of this group; in the order of a tie.
 #: The first three are the base kinds.
 PATTERNS = [
@@ -24,7 +33,7 @@ PATTERNS = [
     ("github", r"(gh[pousr]_[A-Za-z0-9]{36,})", 1, 40),
     ("slack", r"(xox[abprs]-[A-Za-z0-9-]{10,})", 1, 15),
     ("jwt", r"(eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)", 1, 20),
-    ("pem", r"(-----BEGIN [A-Z ]*PRIVATE KEY-----)", 1, 20),
+    ("pem", PRIVATE_KEY, 1, 20),
 ]
 BASE_KINDS = 3
 EXAMPLE_OWNERS = 5
@@ -35,11 +44,14 @@ def _matches(text: Column, order: int) -> Column:
     """All matches of one pattern as structs of start, end, order, kind and value.
 
     Cutting the text at the matches gives the lengths of what lies between
-    them, and so their places.
+    them, and so their places.  The value of a private key is its body without
+    line breaks and the like, so that copies agree however they are wrapped.
     """
     kind, pattern, group, least = PATTERNS[order]
     whole, between = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), F.split(text, pattern)
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    if kind == "pem":
+        value = F.transform(value, lambda body: F.regexp_replace(body, r"\\[rn]|[^A-Za-z0-9+/=]", ""))
     none = F.struct(F.lit(0).alias("end"), F.array().cast(
         "array<struct<start:int,end:int,order:int,kind:string,value:string>>").alias("found"))
 

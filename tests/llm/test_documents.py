@@ -157,3 +157,20 @@ def test_every_small_source_has_its_own_target(spark):
         total = mixed.agg(F.sum("tokens")).first()[0]
         share = dict(mixed.groupBy("mix_source").agg(F.sum(F.col("weight") * F.col("tokens")) / total).collect())
         assert share == pytest.approx(targets if given else dict.fromkeys(targets, 1 / 300), abs=1e-7)
+
+
+def test_private_keys_are_told_apart_by_their_bodies(spark):
+    # all keys are made up for the test
+    body = lambda seed: ["".join(random.Random(f"{seed} {i}").choices("ABCDEFabcdef0123456789+/", k=64 if i < 5 else 30)) for i in range(6)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    pem = lambda seed, line="\n": line.join([begin, *body(seed), end])
+    headed = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *body("headed")])
+    texts = [f"own {pem(i)} after" for i in range(6)] + [f"shared {pem('s', line)} after" for line in ("\n", "\r\n", "\\n", "\n  ", " ")]
+    texts += ["cut " + "\n".join([begin, *body("cut")]) + "\nand more text", f"{headed}\n{end} after", f"{headed}\nand more text",
+              f"Look for {begin} in your files", f"two {pem('a')} and {pem('b')}"]
+    rows = spark.createDataFrame([(i, text, f"owner{i}") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    masked = {r.doc_id: r.text for r in mask_live(rows, credentials(rows, F.col("source"), F.col("source"))).collect()}
+    assert [masked[i] for i in range(6)] == [f"own {MASK} after"] * 6
+    assert [masked[i] for i in range(6, 11)] == texts[6:11]
+    assert [masked[i] for i in range(11, 16)] == [
+        f"cut {MASK}\nand more text", f"{MASK} after", f"{MASK}\nand more text", texts[14], f"two {MASK} and {MASK}"]
