@@ -26,9 +26,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts; those without an id stay."""
-    others = similar_texts(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of similar texts: the one with the smallest id, or any if none has an id."""
+    # stored, so that each row has the same key whenever it is read
+    keyed = stored(docs.withColumn("copy_row", F.monotonically_increasing_id()), "keyed-rows")
+    classes = similar_texts(keyed.select(F.col("copy_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("copy_row"), "class_id")
+    first = (classes.join(keyed.select("copy_row", "doc_id"), "copy_row").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy_row"))["copy_row"].alias("copy_row")))
+    return keyed.join(first, "copy_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
