@@ -24,6 +24,7 @@ from kilowatch.llm.storage import stored
 
 DICTIONARY_BYTES = 262_144
 PASSAGE_CHARS = 2_000
+PIECE_BYTES = 32_768
 LEVEL = 3
 
 
@@ -56,9 +57,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
                                     write_dict_id=False, write_checksum=False)
 
 
+def _size(raw: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Compressed size in pieces, as the dictionary helps only near the beginning of what is compressed."""
+    return sum(len(compressor.compress(raw[i:i + PIECE_BYTES])) for i in range(0, max(len(raw), 1), PIECE_BYTES))
+
+
 def _features(texts: Iterable[str], good, bad) -> np.ndarray:
     """Per text: constant, normalised size difference, compression ratio, their squares and product."""
-    sizes = np.array([(len(good.compress(raw)), len(bad.compress(raw)), len(raw))
+    sizes = np.array([(_size(raw, good), _size(raw, bad), len(raw))
                       for raw in (text.encode("utf-8") for text in texts)],
                      dtype=float).reshape(-1, 3)
     difference = (sizes[:, 1] - sizes[:, 0]) / sizes[:, :2].max(axis=1, initial=1)

@@ -13,7 +13,7 @@ from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import MASK, credentials, mask_live
 from kilowatch.llm.licenses import NOTICES, seeds, with_license_notices
 from kilowatch.llm.mixing import mix
-from kilowatch.llm.quality import fit_quality_model, with_quality
+from kilowatch.llm.quality import _compressor, _dictionary, _features, fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
 from tests.llm import plain
 
@@ -174,3 +174,12 @@ def test_private_keys_are_told_apart_by_their_bodies(spark):
     assert [masked[i] for i in range(6, 11)] == texts[6:11]
     assert [masked[i] for i in range(11, 16)] == [
         f"cut {MASK}\nand more text", f"{MASK} after", f"{MASK}\nand more text", texts[14], f"two {MASK} and {MASK}"]
+
+
+def test_dictionaries_tell_on_all_of_a_long_text():
+    good = [prose(seed, 300) for seed in range(200)]
+    by_good, by_bad = (_compressor(_dictionary([text.encode() for text in texts]))
+                       for texts in (good, [text.upper() for text in good]))
+    text = prose(1_000, 300_000)
+    short, long = _features([text[:30_000], text], by_good, by_bad)[:, 1]
+    assert short > 0.01 and long > 0.8 * short
