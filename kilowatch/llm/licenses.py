@@ -66,7 +66,7 @@ class _Notice:
         self.edits = max(1, len(notice) // 20)
         self.seeds = [word.encode() for word in seeds(notice, self.edits)]
         body = notice.replace(" ", " +").encode()
-        self.fuzzy = regex.compile(rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (body, self.edits))
+        self.fuzzy = regex.compile(rb"(?e)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (body, self.edits))
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Start, end and edits of the matches around seeds, without overlaps."""

@@ -176,6 +176,13 @@ def test_private_keys_are_told_apart_by_their_bodies(spark):
         f"cut {MASK}\nand more text", f"{MASK} after", f"{MASK}\nand more text", texts[14], f"two {MASK} and {MASK}"]
 
 
+def test_edited_notice_before_an_exact_one_is_reported(spark):
+    text = "Released under the MIT Licence, and again released under the MIT License."
+    found = with_license_notices(spark.createDataFrame([(text,)], "text string")).first().found
+    assert [(text[n.start:n.end], n.edits) for n in found.notices] == [
+        ("Released under the MIT Licence", 1), ("released under the MIT License", 0)]
+
+
 def test_dictionaries_tell_on_all_of_a_long_text():
     good = [prose(seed, 300) for seed in range(200)]
     by_good, by_bad = (_compressor(_dictionary([text.encode() for text in texts]))
