@@ -1,16 +1,18 @@
 """Main text of web pages by two passes of rules over blocks.
 
 The first pass classifies each block of text by its length, its share of
-function words and its share of link text.  The second lets short or unclear
-blocks take over the label of the nearest decided block.  Parts that the
-markup itself declares to be navigation, forms, adverts or comments are left
-out beforehand.
+function words and its share of link text; in languages without a list of
+function words, length and links decide.  The second lets short or unclear
+blocks take over the label of the nearest decided block.  Elements for
+navigation and forms are left out beforehand, and so are blocks whose class, id
+or role names side matter, unless most of the page's text goes by that name.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -59,14 +61,21 @@ MOST_LINKED = 0.3
 class Block:
     heading: bool = False
     article: bool = False
+    names: frozenset[tuple[str, bool]] = frozenset()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+def side_names(attributes: str) -> frozenset[tuple[str, bool]]:
+    """Words for side matter in class, id and role, each with whether it is a whole name or part of one."""
+    names = " ".join(NAMES.findall(attributes)).lower().replace('"', " ").replace("'", " ").split()
+    return frozenset((word, word == name) for name in names for word in SIDE_NAMES.findall(name))
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks outside hidden and side elements, white space collapsed."""
-    found, stack = [Block()], []  # of (tag, whether it or one around it is side matter, or an article)
+    found, stack = [Block()], []  # of (tag, whether it or one around it is side matter, or an article, their side names)
     links = 0
 
     def begin(tag: str) -> None:
@@ -74,6 +83,7 @@ def blocks(page: str) -> list[Block]:
             found.append(Block())
         found[-1].heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
         found[-1].article = bool(stack) and stack[-1][2]
+        found[-1].names = stack[-1][3] if stack else frozenset()
 
     for token in TOKEN.finditer(page):
         text, tag = token["text"], (token["tag"] or "").lower()
@@ -87,22 +97,20 @@ def blocks(page: str) -> list[Block]:
         elif tag == "a":
             links = 0 if token["end"] else 1
         elif tag in BLOCKS and not token["end"]:
-            side, article = stack[-1][1:] if stack else (False, False)
-            named = " ".join(NAMES.findall(token["names"])) if tag not in ("body", "html", "main", "article") else ""
-            side = side or tag == "head" or (tag in SIDE and not (tag == "header" and article)) or bool(
-                named and SIDE_NAMES.search(named))
             if tag == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
-                side = (stack[-1][1] if stack else False) or bool(named and SIDE_NAMES.search(named))
             if tag == "body":
                 stack.clear()
-                side = False
+            side, article, names = stack[-1][1:] if stack else (False, False, frozenset())
+            side = side or tag == "head" or (tag in SIDE and not (tag == "header" and article))
+            if tag not in ("body", "html", "main", "article"):
+                names |= side_names(token["names"])
             if tag not in EMPTY:
-                stack.append((tag, side, article or tag in ("article", "main")))
+                stack.append((tag, side, article or tag in ("article", "main"), names))
             begin(tag)
             links = 0
         elif tag in BLOCKS:
-            if any(tag == open_tag for open_tag, _, _ in stack):
+            if any(tag == open_tag for open_tag, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
             begin("")
@@ -112,26 +120,66 @@ def blocks(page: str) -> list[Block]:
     return [block for block in found if block.text]
 
 
-def judged(block: Block) -> bool | None:
-    """True for main text, False for side matter, None if the block alone does not tell."""
+def function_share(text: str) -> float:
+    listed = text.lower().split(" ")
+    return sum(map(FUNCTION_WORDS.__contains__, listed)) / len(listed)
+
+
+def judged(block: Block, listed: bool = True) -> bool | None:
+    """True for main text, False for side matter, None if the block alone does not tell.
+
+    ``listed`` says whether the page's language has a list of function words.
+    Without one, length counts in bytes, as letters of several bytes often
+    stand for more.
+    """
     size = len(block.text)
     if block.linked > MOST_LINKED * size:
         return False
     if block.text[0] == "©" and not block.article:
         return False
+    if not listed:
+        return True if len(block.text.encode("utf-8", "replace")) >= LONG and not block.heading else None
     if size < SHORT or block.heading:
         return None
-    listed = block.text.lower().split(" ")
-    share = sum(map(FUNCTION_WORDS.__contains__, listed)) / len(listed)
+    share = function_share(block.text)
     if share >= MANY_WORDS or share >= FEW_WORDS and size >= LONG:
         return True
     return None if share >= FEW_WORDS or block.article else False
 
 
+def without_side_names(found: list[Block], first: list[bool | None]) -> list[int]:
+    """Indexes of the blocks that no name marks as side matter.
+
+    A name that holds more than half of the main text belongs to the page's
+    layout and marks nothing.  Whole names, such as "comments", hold good
+    whatever their size if there is main text outside them.  Within an article,
+    a mere part of a name does not outweigh a block that reads as main text.
+    """
+    if not any(block.names for block in found):
+        return list(range(len(found)))
+    sure = True if True in first else None
+    held, total, free = Counter(), 0, False
+    for block, label in zip(found, first, strict=True):
+        if label is sure:
+            total += len(block.text)
+            held.update(dict.fromkeys({word for word, _ in block.names}, len(block.text)))
+            free = free or not any(whole for _, whole in block.names)
+
+    def marked(block: Block, label: bool | None) -> bool:
+        return any(free or 2 * held[word] <= total if whole else 2 * held[word] <= total and not (label and block.article)
+                   for word, whole in block.names)
+
+    return [i for i, block in enumerate(found) if not marked(block, first[i])]
+
+
 def main_text_of(page: str) -> str:
     """The main text of one page: its blocks in order, joined by two line breaks."""
     found = blocks(page)
-    first = [judged(block) for block in found]
+    plain = " ".join(block.text for block in found if len(block.text) >= SHORT and block.linked <= MOST_LINKED * len(block.text))
+    listed = not plain or function_share(plain) >= FEW_WORDS
+    first = [judged(block, listed) for block in found]
+    stays = without_side_names(found, first)
+    found, first = [found[i] for i in stays], [first[i] for i in stays]
     decided = [i for i, label in enumerate(first) if label is not None]
     kept, k = [], 0
     for i, block in enumerate(found):

@@ -54,6 +54,22 @@ def test_main_text(page, text):
     assert main_text_of(page) == text
 
 
+RUSSIAN = "Река начинается высоко в горах и течёт к морю, а по пути в неё впадает множество ручьёв и малых рек. " * 3
+CHINESE = "这条河发源于群山之中，一路流向大海，沿途有许多溪流汇入其中。" * 4
+MENU = "<div><a href=/a>Home</a> <a href=/b>News</a></div>"
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    *((f"<div class='{name}'><article><p>{STORY}</p></article></div>", STORY)
+      for name in ("elementor-widget-container", "no-sidebar", "page has-sidebar", "widget")),
+    (f"<article><div class='elementor-widget-text'><p>{STORY}</p></div><div class='share-links'>Tell a friend</div></article>", STORY),
+    (f"<div class=has-sidebar><div>{STORY}</div><div id=comments>{STORY * 3}</div></div>", STORY),
+    *((f"{MENU}<div><p>{text}</p><p>{text}</p></div>{MENU}", f"{text.strip()}\n\n{text.strip()}") for text in (RUSSIAN, CHINESE)),
+])
+def test_main_text_under_misleading_names_and_in_other_languages(page, text):
+    assert main_text_of(page) == text
+
+
 def test_main_text_of_null(spark):
     assert with_main_text(spark.createDataFrame([(None, "old", 1)], "html string, text string, page_id long")).first() == (1, "")
 
