@@ -43,7 +43,7 @@ def table_sizes(vectors: int, threshold: float, missed: float) -> tuple[int, int
     return projections, max(1, ceil(log(missed) / log(1 - found)))
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.9, missed: float = 0.1,
+def near_vectors(embeddings: DataFrame, threshold: float = 0.9, missed: float = 0.001,
                  seed: int = 42) -> DataFrame:
     """Links between vectors with a cosine of at least ``threshold``.
 

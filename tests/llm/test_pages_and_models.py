@@ -116,3 +116,19 @@ def test_vectors_match_all_pairs(spark):
     assert all(links[k] <= n for k, (_, n) in want.items())
     assert {r.vec_id: r.component_id for r in got if r.vec_id is not None and r.vec_id < 900} == {k: c for k, (c, _) in want.items()}
     assert all(r.n_links == 0 and r.component_id == r.vec_id for r in got if r.vec_id is None or r.vec_id >= 900)
+
+
+def near_threshold(spark, pairs=1_500):
+    """Pairs of vectors with cosines from 0.90 to 0.92, vector i with vector i + ``pairs``."""
+    draw = np.random.default_rng(8)
+    one, other = draw.standard_normal((2, pairs, 48))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = draw.uniform(0.9001, 0.92, (pairs, 1))
+    vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * other])
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+
+
+def test_vectors_just_above_the_threshold_are_linked(spark):
+    assert near_vectors(near_threshold(spark)).where("n_links = 1").count() >= 0.995 * 3_000
