@@ -78,4 +78,14 @@ JOBS = {
     "linked_client_groups": quality.linked_client_groups,
     "neighbourhood_comparison": profiling.neighbourhood_comparison,
     "load_csv_extracts": ingest.load_csv_extracts,
+    "fit_boosted_trees": modelling.fit_boosted_trees,
+    "ensemble_scores": modelling.ensemble_scores,
+    "balanced_training_set": modelling.balanced_training_set,
+    "consumption_breaks": features.consumption_breaks,
+    "suspect_dossiers": scores.suspect_dossiers,
+    "stream_meter_alerts": streaming.stream_meter_alerts,
+    "calibrate_scores": scores.calibrate_scores,
+    "tier_history": scores.tier_history,
+    "feature_drift": profiling.feature_drift,
+    "random_audits": scores.random_audits,
 }

@@ -106,3 +106,20 @@ def take_smallest_per_group(df: DataFrame, group: str, order: str, tie: str,
               .otherwise(F.col("_before") + F.row_number().over(inside)
                          <= F.col("quota")))
     return ranked.withColumn(flag, chosen).drop("_b", "quota", "_before", "_cum")
+
+
+def random_places(df: DataFrame, group: Sequence[str], key: str, seed: int, name: str,
+                  bucket_bits: int = 10) -> DataFrame:
+    """``df`` with ``name``, each row's place from 0 in a random order of its ``group``.
+
+    The order follows a seeded hash of ``key`` and is found through its top
+    bits, so no task sorts a whole group.
+    """
+    group = list(group)
+    rows = (df.withColumn("_order", F.xxhash64(F.lit(str(seed)), key))
+            .withColumn("_bucket", F.shiftright("_order", 64 - bucket_bits)))
+    before = (rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*group, "_bucket", (F.sum("_n").over(cumulative(group, "_bucket")) - F.col("_n")).alias("_before")))
+    inside = Window.partitionBy(*group, "_bucket").orderBy("_order", key)
+    return (rows.join(before, [*group, "_bucket"])
+            .withColumn(name, F.col("_before") + F.row_number().over(inside) - 1).select(*df.columns, name))

@@ -36,6 +36,11 @@ def tier(score: str = "score", cuts=TIER_CUTS):
     return expr.otherwise(NO_TIER)
 
 
+def under_surveillance(score: str = "score"):
+    """Whether a client belongs to tier 'watch'."""
+    return (F.col(score) > dict(TIER_CUTS)["watch"]) & (F.col(score) <= dict(TIER_CUTS)["medium"])
+
+
 def triage(df: DataFrame, score: str = "score",
            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Tier and suspect flag for every scored client."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from kilowatch.operators import features as feat
+from kilowatch.operators import seasons
 from kilowatch.plans.sql_common import CLIENT_ROWS_CTE, INVOICE_FEATURES_CTE, INVOICE_ROWS_CTE
 from kilowatch.schemas import CLIENT_TABLE, DATASETS, INVOICE_TABLE
-from kilowatch.session import job_dir
-from kilowatch.sources.tables import read_clients, read_invoices, table_path
+from kilowatch.session import job_dir, stored
+from kilowatch.sources.tables import read_clients, read_invoices, replace_table, table_path
 
 CLIENT_FEATURE_COLUMNS = ["dataset", "client_id", *feat.CLIENT_CODES,
                           *feat.CLIENT_DATE_FEATURES, "target"]
@@ -155,3 +156,10 @@ SELECT dataset, client_id, CAST(date_trunc('month', invoice_day) AS DATE) AS mon
             THEN coalesce(sum(total_consumption), 0) / sum(months_number) END AS consumption_per_month
 FROM inv_rows WHERE invoice_day IS NOT NULL
 GROUP BY dataset, client_id, date_trunc('month', invoice_day)"""
+
+
+def consumption_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of steady consumption of every client, seasons removed; the twelve season factors are written."""
+    rates = stored(seasons.monthly_rates(read_invoices(spark, data_dir)), "monthly-rates")
+    factors = replace_table(seasons.season_factors(rates), job_dir(spark, data_dir, "season_factors"))
+    return seasons.consumption_breaks(rates, factors)

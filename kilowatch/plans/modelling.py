@@ -8,6 +8,9 @@ Persistent outputs live below ``job_dir(spark, data_dir)``:
   submission/           CSV client_id,target for the test clients
   importances/          feature importance table of the refitted model
   scores/               scores written by score_new_clients
+  boosted_trees/        trees of fit_boosted_trees, for scoring, and their validation
+  ensemble/             models and quality of ensemble_scores
+  balanced_training/    training clients with synthetic frauds
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kilowatch.operators import balance, boosting, ensemble
 from kilowatch.operators import evaluation as ev
 from kilowatch.operators import model as mdl
 from kilowatch.operators import preprocess as pp
@@ -23,7 +27,7 @@ from kilowatch.operators.features import MODEL_FEATURES
 from kilowatch.operators.split import stratified_split
 from kilowatch.plans.features import MODEL_INPUT_COLUMNS, build_model_input, model_input_snapshot
 from kilowatch.plans.sql_common import model_input_sql
-from kilowatch.session import job_dir, path_exists
+from kilowatch.session import job_dir, path_exists, stored
 from kilowatch.sources.tables import (read_clients, read_invoices, read_raw, replace_submission,
                                      replace_table)
 from kilowatch.operators import features as feat
@@ -164,7 +168,12 @@ def _report_holdout(spark: SparkSession, data_dir: str, model, valid: DataFrame)
     """Save the validation model, its validation scores and the metric table."""
     base = job_dir(spark, data_dir, "holdout")
     model.write().overwrite().save(f"{base}/model")
-    scores = mdl.score(model, valid, keep=("client_id", "target"))
+    return _report_quality(mdl.score(model, valid, keep=("client_id", "target")), base)
+
+
+def _report_quality(scores: DataFrame, base: str) -> DataFrame:
+    """Save (client_id, target, probability) of the validation clients and the metrics over them."""
+    spark = scores.sparkSession
     scores.write.mode("overwrite").parquet(f"{base}/validation_scores")
     stored = spark.read.parquet(f"{base}/validation_scores")
     _metrics(stored).write.mode("overwrite").parquet(f"{base}/metrics")
@@ -247,3 +256,51 @@ def score_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = mdl.score(model, rows).select("client_id", F.col("probability").alias("score"))
     path = job_dir(spark, data_dir, "scores")
     return replace_table(scores, path)
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit boosted trees with Newton leaf values and return them, one row per node.
+
+    The model is saved for ``boosting.score``, with the preprocessing of its
+    inputs.  A second one, fitted beside it on 80% of the clients, is
+    validated on the others.
+    """
+    pre = preprocess_features(spark, data_dir)
+    parts = stored(stratified_split(_labelled_train(pre)).withColumn("held_out", (F.col("part") == "validation").cast("int")),
+                   "split-clients")
+    final, validated = boosting.fit(parts, MODEL_FEATURES, part="held_out", left_out=(None, 1))
+    base = job_dir(spark, data_dir, "boosted_trees")
+    final.save(f"{base}/model")
+    validated.save(f"{base}/holdout/model")
+    pp.FittedPreprocessing.load(spark, job_dir(spark, data_dir, "preprocessing")).save(spark, f"{base}/preprocessing")
+    scored = boosting.score([validated], parts.where("held_out = 1"), MODEL_FEATURES, ["client_id", "target"])
+    _report_quality(scored.select("client_id", "target", F.col("probabilities")[0].alias("probability")), f"{base}/holdout")
+    return boosting.BoostedTrees.load(spark, f"{base}/model").trees
+
+
+def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all clients by boosted trees, a forest and a combination learned from unseen clients.
+
+    Saves the models of both levels and the area under the ROC curve of each
+    score over the training clients.
+    """
+    pre = preprocess_features(spark, data_dir).select("dataset", "client_id", "target", *MODEL_FEATURES)
+    train = stored(ensemble.with_folds(_labelled_train(pre)), "folds")
+    scores, models = ensemble.ensemble(train, pre.where("dataset = 'test'"), MODEL_FEATURES)
+    base = job_dir(spark, data_dir, "ensemble")
+    for name, fitted in models.items():
+        for number, model in enumerate(fitted, 1):
+            path = f"{base}/{name}/{number if number <= ensemble.FOLDS else 'all'}"
+            model.save(path) if name == "boosted" else model.write().overwrite().save(path)
+    stored_scores = replace_table(scores.select("dataset", "client_id", "fold", "boosted", "forest", "score", "target"),
+                                  f"{base}/scores")
+    known = stored_scores.where("dataset = 'train'")
+    quality = [ev.roc_auc(known, "target", name).select(F.lit(name).alias("model"), "auc") for name in ("boosted", "forest", "score")]
+    quality[0].union(quality[1]).union(quality[2]).write.mode("overwrite").parquet(f"{base}/quality")
+    return stored_scores.drop("target")
+
+
+def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training clients with as many frauds as others, synthetic ones between similar real ones."""
+    train = _labelled_train(preprocess_features(spark, data_dir))
+    return replace_table(balance.balanced(train, MODEL_FEATURES), job_dir(spark, data_dir, "balanced_training"))

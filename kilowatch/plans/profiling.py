@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatch import schemas
+from kilowatch.operators import drift
 from kilowatch.operators import features as feat
 from kilowatch.operators import profiling as prof
 from kilowatch.operators.quantiles import exact_percentiles
@@ -333,3 +334,24 @@ SELECT region, disrict, count(consumption_per_month_mean) AS neighbours,
 SELECT dataset, client_id, mi.region, mi.disrict, consumption_per_month_mean, neighbours, neighbourhood_median,
        consumption_per_month_mean / nullif(neighbourhood_median, 0) AS ratio
 FROM mi JOIN a ON a.region IS NOT DISTINCT FROM mi.region AND a.disrict IS NOT DISTINCT FROM mi.disrict""")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model features of the clients to score differ from those of the training clients."""
+    return drift.feature_drift(model_input_snapshot(spark, data_dir), feat.MODEL_FEATURES)
+
+
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, dataset, " + (f"NULL AS x, {f} AS t" if f == "counter_type_mode" else
+                                              f"round(CAST({f} AS DOUBLE), 6) AS x, NULL AS t") + " FROM mi"
+    for f in feat.MODEL_FEATURES)
+FEATURE_DRIFT_SQL = model_input_sql(f""", v AS ({_DRIFT_VALUES}),
+n AS (SELECT feature, x, t, count_if(dataset = 'train') AS a, count_if(dataset = 'test') AS b FROM v GROUP BY ALL),
+s AS (SELECT feature, sum(a) OVER w / sum(a) OVER f AS a, sum(b) OVER w / sum(b) OVER f AS b FROM n
+      WHERE x IS NOT NULL OR t IS NOT NULL
+      WINDOW w AS (PARTITION BY feature ORDER BY x, t), f AS (PARTITION BY feature)),
+nulls AS (SELECT feature, sum(a) FILTER (x IS NULL AND t IS NULL) / sum(a) AS a,
+                 sum(b) FILTER (x IS NULL AND t IS NULL) / sum(b) AS b FROM n GROUP BY feature)
+SELECT feature, coalesce(nulls.a, 0) AS train_null_share, coalesce(nulls.b, 0) AS test_null_share,
+       max(abs(s.a - s.b)) AS distance
+FROM nulls JOIN s USING (feature) GROUP BY ALL""")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kilowatch.operators import audits, calibration, history
 from kilowatch.operators import evaluation as ev
 from kilowatch.operators import triage as tr
+from kilowatch.operators.features import with_invoice_day
+from kilowatch.functions.measures import total_consumption
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import (read_clients, read_previous_scores, read_raw, read_scores, replace_submission,
                                      replace_table)
@@ -314,3 +317,65 @@ WITH t AS (SELECT c.client_id, p.score AS previous_score, c.score,
 SELECT client_id, previous_score, score, ['none', 'watch', 'medium', 'high'][a + 1] AS previous_tier,
        ['none', 'watch', 'medium', 'high'][b + 1] AS tier
 FROM t WHERE b > a"""
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score with the probability of fraud that known outcomes give it; the fitted values are saved."""
+    scores = read_scores(spark, data_dir)
+    fitted = replace_table(calibration.isotonic_fit(scores), job_dir(spark, data_dir, "calibration"))
+    known = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).select("client_id", "score")
+    return calibration.calibrated(known, fitted)
+
+
+def random_audits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A tenth of the clients of tier 'watch', drawn at random in proportion to their scores, as a written list."""
+    pool = read_scores(spark, data_dir).where(tr.under_surveillance()).select("client_id", "score")
+    drawn = audits.weighted_draw(pool, "score", "client_id", most_weight=ev.DEFAULT_THRESHOLD, seed=seed)
+    return replace_table(drawn.select("client_id", "draw", "score"), job_dir(spark, data_dir, "random_audits"))
+
+
+def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both scoring runs into the stored history of inspection tiers, and return it."""
+    path = job_dir(spark, data_dir, "tier_history")
+    for run, scores in enumerate((read_previous_scores(spark, data_dir), read_scores(spark, data_dir)), 1):
+        history.merge_run(scores, path, run)
+    return history.tier_history(history.read_changes(spark, path))
+
+
+TIER_HISTORY_SQL = """
+WITH t AS (SELECT run, client_id, CASE WHEN score > 0.7 THEN 'high' WHEN score > 0.5 THEN 'medium'
+                                       WHEN score > 0.3 THEN 'watch' ELSE 'none' END AS tier
+           FROM (SELECT 1 AS run, client_id, score FROM client_scores_previous
+                 UNION ALL SELECT 2, client_id, score FROM client_scores) WHERE score IS NOT NULL),
+p AS (SELECT client_id, max(tier) FILTER (run = 1) AS a, max(tier) FILTER (run = 2) AS b FROM t GROUP BY client_id)
+SELECT client_id, a AS tier, 1 AS from_run, CASE WHEN a IS DISTINCT FROM b THEN 2 END AS until_run FROM p WHERE a IS NOT NULL
+UNION ALL SELECT client_id, b, 2, NULL FROM p WHERE b IS NOT NULL AND a IS DISTINCT FROM b"""
+
+
+#: The fields of a bill in a suspect's dossier; within a date, bills are sorted by the later ones.
+BILL = ["invoice_date", "counter_number", "counter_type", "old_index", "new_index", "months_number",
+        "total_consumption", "reading_remarque"]
+
+
+def suspect_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priority, client data and all bills, newest first, of every suspect among the test clients.
+
+    Only the suspects' bills are gathered.  A dossier lists all bills of its
+    client, so one row holds as many as the client has.
+    """
+    suspects = (read_scores(spark, data_dir).where((F.col("score") > ev.DEFAULT_THRESHOLD) & ~F.isnan("score"))
+                .select("client_id", "score", tr.tier().alias("tier"))
+                .join(read_clients(spark, data_dir, ("test",)).dropDuplicates(["client_id"])
+                      .select("client_id", "disrict", "client_catg", "region"), "client_id"))
+    invoices = read_raw(spark, data_dir, "invoice_test")
+    usable = with_invoice_day(invoices.join(suspects.select("client_id"), "client_id", "left_semi")).distinct()
+    bill = F.struct(F.col("invoice_day").alias("invoice_date"), *[
+        (total_consumption() if name == "total_consumption" else F.col(name)).alias(name) for name in BILL[1:]])
+    # days before a far date put the newest first and missing dates last
+    age = F.coalesce(-F.unix_date("invoice_day"), F.lit(2**31 - 1)).alias("age")
+    bills = (usable.groupBy("client_id").agg(F.array_sort(F.collect_list(F.struct(age, bill.alias("bill")))).alias("sorted"))
+             .select("client_id", F.col("sorted.bill").alias("bills")))
+    none = F.array().cast(bills.schema["bills"].dataType)
+    dossiers = suspects.join(bills, "client_id", "left").select(
+        "client_id", "score", "tier", "disrict", "client_catg", "region", F.coalesce("bills", none).alias("bills"))
+    return replace_table(dossiers, job_dir(spark, data_dir, "dossiers"))

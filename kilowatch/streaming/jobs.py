@@ -8,8 +8,12 @@ foreachBatch merge that is idempotent per batch id).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kilowatch import schemas
 from kilowatch.operators import features as feat
@@ -17,7 +21,7 @@ from kilowatch.operators import triage as tr
 from kilowatch.plans.ingest import CLEAN_INVOICE_COLUMNS, convert_invoices, quarantined_invoices
 from kilowatch.plans.sql_common import INVOICE_ROWS_CTE
 from kilowatch.session import job_dir
-from kilowatch.sources.tables import conform, table_path
+from kilowatch.sources.tables import conform, read_scores, table_path
 from kilowatch.streaming.store import KeyedFeatureStore
 
 # Rows per batch when a stored table is replayed as consecutive batches.
@@ -169,3 +173,43 @@ def refresh_invoice_features(spark: SparkSession, data_dir: str,
     for name, batch in identified_batches(spark, tables, schemas.INVOICE, batch_rows):
         store.apply(batch, name)
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)
+
+
+ALERTS = "client_id string, signal string, reached bigint, value bigint, score double"
+
+
+def _count_values(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the new distinct values of a client and signal; from the second on, each is an alert."""
+    (seen,) = state.get if state.exists else (0,)
+    for batch in batches:
+        reached = range(seen + 1, seen + len(batch) + 1)
+        seen += len(batch)
+        alerts = batch.assign(reached=reached)
+        yield alerts.loc[alerts["reached"] > 1, ["client_id", "signal", "reached", "value", "score"]]
+    state.update((seen,))
+
+
+def meter_alerts(invoices: DataFrame, watched: DataFrame) -> DataFrame:
+    """A stream of alerts: a client of ``watched`` (client_id, score) is billed on a further meter or meter code.
+
+    The values seen so far are spread over the cluster by client and value;
+    only their number is kept per client, so a client may have any number of
+    meters.  Nothing expires, as invoices may be years late.
+    """
+    signals = F.array(F.struct(F.lit("meter").alias("signal"), F.col("counter_number").alias("value")),
+                      F.struct(F.lit("code").alias("signal"), F.col("counter_code").cast("bigint").alias("value")))
+    values = (invoices.select("client_id", F.inline(signals))
+              .where("value is not null and (signal = 'code' or value <> 0)")  # meter 0 is unknown
+              .join(watched, "client_id").dropDuplicates(["client_id", "signal", "value"]))
+    return values.groupBy("client_id", "signal").applyInPandasWithState(
+        _count_values, ALERTS, "seen bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_meter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append an alert whenever a client under surveillance turns up with a further meter or meter code."""
+    root = job_dir(spark, data_dir, "streams", "meter_alerts")
+    watched = read_scores(spark, data_dir).where(tr.under_surveillance()).select("client_id", "score")
+    alerts = meter_alerts(stream_invoices(spark, data_dir).drop("dataset"), watched)
+    _run_until_done(alerts.writeStream.format("parquet").outputMode("append")
+                    .option("checkpointLocation", f"{root}/checkpoint"), f"{root}/alerts")
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -11,8 +13,11 @@ TABLES = ["client_train", "client_test", "invoice_train", "invoice_test", "clien
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of every input table that ``data_dir`` has."""
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{data_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 

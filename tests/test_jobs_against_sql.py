@@ -58,6 +58,8 @@ CASES = [
     (scores.risk_tier_alerts, scores.RISK_TIER_ALERTS_SQL),
     (quality.meter_reading_breaks, quality.METER_READING_BREAKS_SQL),
     (profiling.neighbourhood_comparison, profiling.NEIGHBOURHOOD_COMPARISON_SQL),
+    (scores.tier_history, scores.TIER_HISTORY_SQL),
+    (profiling.feature_drift, profiling.FEATURE_DRIFT_SQL),
 ]
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.plans.ingest import convert_invoices
 from kilowatch.streaming.jobs import apply_stream, feature_store, ingest_stream, signal_store
@@ -176,3 +177,22 @@ def test_risk_tier_stream_appends_each_client_once(spark, scratch):
     again = stream_risk_tiers(spark, folder)
     assert got.count() == again.count() == 8
     assert got.select("client_id").distinct().count() == 8
+
+
+def test_meter_alerts_are_raised_once_across_stops(spark, scratch):
+    from kilowatch.streaming.jobs import stream_meter_alerts
+    folder = scratch + "/data"
+    row = lambda client, meter, code, day="2020-01-01": (client, day, 11, meter, "0", code, 6, 1.0, 1, 0, 0, 0, 0, 1, 4, "GAZ")
+    spark.createDataFrame([("w", None, 0.5), ("v", 0.0, 0.31), ("low", None, 0.3), ("high", None, 0.51)],
+                          schemas.CLIENT_SCORES).write.parquet(folder + "/client_scores.parquet")
+    batches = [[row("w", 1, 5), row("w", 0, 5), row("v", 7, 5), row("low", 1, 1), row("low", 2, 2)],
+               [row("w", 1, 10), row("w", 1, 5), row("high", 1, 1), row("high", 2, 2), row(None, 3, 3)],
+               [row("w", 2, 25, "1999-12-31"), row("v", 7, 5), row("v", 0, 5, "not a date")]]
+    spark.createDataFrame(batches[0][:1], schemas.INVOICE).write.parquet(folder + "/invoice_test.parquet/part=0")
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, schemas.INVOICE).coalesce(1).write.parquet(folder + f"/invoice_train.parquet/part={number}")
+        got = {tuple(r) for r in stream_meter_alerts(spark, folder).collect()}
+    expected = {("w", "code", 2, 10, 0.5), ("w", "code", 3, 25, 0.5), ("w", "meter", 2, 2, 0.5)}
+    assert got == expected
+    again = stream_meter_alerts(spark, folder).collect()
+    assert len(again) == 3 and {tuple(r) for r in again} == expected
