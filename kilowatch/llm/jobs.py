@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import BASE_KINDS, credentials
+from kilowatch.llm.infilling import restored, with_middle_cut
 from kilowatch.llm.lattice import lattice_scores
 from kilowatch.llm.licenses import with_license_notices
 from kilowatch.llm.main_text import with_main_text
 from kilowatch.llm.mixing import mix, topic
 from kilowatch.llm.near_vectors import near_vectors
 from kilowatch.llm.quality import fit_quality_model, with_quality
+from kilowatch.llm.rules import fit_rules, with_rules
 from kilowatch.llm.similar_texts import similar_texts
 from kilowatch.llm.storage import new_folder, read_table, row_key
+from kilowatch.llm.turns import repaired_conversations
 from kilowatch.llm.warc import read_archive, write_archive
 
 PIECES = "piece_bpe_32k.model"
@@ -121,3 +124,24 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embedding vectors with a cosine of at least 0.9."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a hash of the repaired turns of every conversation."""
+    told = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return (repaired_conversations(conversations)
+            .withColumn("repaired_sha256", F.sha2(F.concat_ws("\n", told), 256)).drop("turns"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted faults, probability of good quality and verdict for every document."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_rules(documents, fit_rules(documents, read_table(spark, data_dir, "labels"))).select("doc_id", "rules.*")
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and hashes of every document rearranged for filling in its middle."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_middle_cut(documents, F.col("doc_id")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
