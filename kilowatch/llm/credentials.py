@@ -8,6 +8,8 @@ few owners looks like a live credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,24 @@ EXAMPLE_OWNERS = 5
 MASK = "[credential removed]"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it stands in there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(values: Column, block: int = 512) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Sums over blocks keep the work far below the square of the length.
+    """
+    total = lambda array: F.aggregate(array, F.lit(0), lambda a, b: a + b)
+    number = lambda i: F.floor(i / F.lit(block)).cast("int")
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), number(F.size(v))), lambda b: total(F.slice(v, b * block + 1, F.lit(block))))
+    starts = lambda sums: F.transform(sums, lambda _, b: total(F.slice(sums, F.lit(1), b)))
+    return _bound(values, lambda v: _bound(blocks(v), lambda sums: _bound(starts(sums), lambda start: F.transform(
+        v, lambda _, i: F.get(start, number(i)) + total(F.slice(v, number(i) * block + 1, i % block))))))
+
+
 def _matches(text: Column, order: int) -> Column:
     """All matches of one pattern as structs of start, end, order, kind and value.
 
@@ -52,19 +72,17 @@ def _matches(text: Column, order: int) -> Column:
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     if kind == "pem":
         value = F.transform(value, lambda body: F.regexp_replace(body, r"\\[rn]|[^A-Za-z0-9+/=]", ""))
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(
-        "array<struct<start:int,end:int,order:int,kind:string,value:string>>").alias("found"))
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["end"] + part["gap"]
-        end = start + F.length(part["match"])
-        return F.struct(end.alias("end"), F.concat(state["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-            part["value"].alias("value")))).alias("found"))
-
-    parts = F.transform(whole, lambda match, i: F.struct(
-        F.length(F.get(between, i)).alias("gap"), match.alias("match"), F.get(value, i).alias("value")))
-    every = F.aggregate(parts, none, add, lambda state: state["found"])
+    parts = F.filter(F.transform(F.arrays_zip(between, whole, value), lambda part: F.struct(
+        F.length(part["0"]).alias("gap"), F.length(part["1"]).alias("length"), part["2"].alias("value"))), lambda part: part["length"].isNotNull())
+
+    def placed(found: Column, before: Column) -> Column:
+        start = lambda part, i: F.get(before, i) + part["gap"]
+        return F.transform(found, lambda part, i: F.struct(
+            start(part, i).alias("start"), (start(part, i) + part["length"]).alias("end"), F.lit(order).alias("order"),
+            F.lit(kind).alias("kind"), part["value"].alias("value")))
+
+    lengths = lambda found: F.transform(found, lambda part: part["gap"] + part["length"])
+    every = _bound(parts, lambda found: _bound(running_sums(lengths(found)), lambda before: placed(found, before)))
     return F.filter(every, lambda x: F.length(x["value"]) >= least)
 
 
@@ -105,24 +123,25 @@ def credentials(documents: DataFrame, owner: Column, repository: Column,
 def mask_live(documents: DataFrame, secrets: DataFrame) -> DataFrame:
     """``documents`` with the live-looking secrets of ``credentials`` replaced by a note.
 
-    Overlapping secrets become one note.  n_chars, if present, is updated.
+    Overlapping secrets become one note.  n_chars, if present, is updated.  Few
+    documents hold any, so only their keys and places are written and joined.
     """
-    live = secrets.select(F.col("row").alias("secret_row"), F.filter("secrets", lambda x: x["live"]).alias("live_secrets"))
+    live = stored(secrets.select("row", F.transform(F.filter("secrets", lambda x: x["live"]), lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"))).alias("spans")).where(F.size("spans") > 0), "live-secrets")
+    spans = live["spans"]
 
     def cut(state: Column, secret: Column) -> Column:
         fresh = secret["start"] >= state["at"]
         return F.struct(
-            F.when(fresh, F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, secret["start"] - state["at"]),
+            F.when(fresh, F.concat(state["done"], F.substring(documents["text"], state["at"] + 1, secret["start"] - state["at"]),
                                    F.lit(MASK))).otherwise(state["done"]).alias("done"),
             F.greatest(state["at"], secret["end"]).alias("at"))
 
-    masked = F.aggregate("live_secrets", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), cut,
-                         lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    changed = F.size("live_secrets") > 0
-    result = (documents.withColumn("secret_row_key", row_key())
-              .join(live, F.col("secret_row_key") == F.col("secret_row"), "left")
-              .withColumn("text", F.when(changed, masked).otherwise(F.col("text"))))
+    masked = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), cut,
+                         lambda state: F.concat(state["done"], F.substring(documents["text"], state["at"] + 1, F.length(documents["text"]))))
+    text = F.when(spans.isNotNull(), masked).otherwise(documents["text"])
+    changed = {"text": text}
     if "n_chars" in documents.columns:
-        result = result.withColumn("n_chars", F.when(changed, F.length("text").cast(documents.schema["n_chars"].dataType))
-                                   .otherwise(F.col("n_chars")))
-    return result.select(*documents.columns)
+        changed["n_chars"] = F.when(spans.isNotNull(), F.length(text).cast(documents.schema["n_chars"].dataType)).otherwise(documents["n_chars"])
+    return (documents.join(live, row_key(documents) == live["row"], "left")
+            .select(*[changed.get(name, documents[name]).alias(name) for name in documents.columns]))

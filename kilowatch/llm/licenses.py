@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -60,6 +61,24 @@ def seeds(notice: str, edits: int) -> list[str]:
     return max(options, key=lambda words: min(map(len, words)))
 
 
+def single_spaced(text: bytes) -> tuple[bytes, np.ndarray]:
+    """``text`` with one space for each run of them, and where each byte of the result stood."""
+    codes = np.frombuffer(text, dtype=np.uint8)
+    stays = codes != 32
+    stays[1:] |= codes[:-1] != 32
+    return codes[stays].tobytes(), np.flatnonzero(stays)
+
+
+def character_places(text: str, places: list[int]) -> list[int]:
+    """The numbers of the characters of ``text`` that hold these bytes of its UTF-8 form."""
+    if not places:
+        return []
+    begins = (np.frombuffer(text.encode("utf-8"), dtype=np.uint8) & 0xC0) != 0x80
+    order = np.unique(np.array(places))
+    counted = np.cumsum([np.count_nonzero(begins[a:b]) for a, b in zip([0, *(order[:-1] + 1)], order + 1)]) - 1
+    return counted[np.searchsorted(order, places)].tolist()
+
+
 class _Notice:
     def __init__(self, label: str, notice: str):
         self.label, self.length = label, len(notice)
@@ -69,8 +88,11 @@ class _Notice:
         self.fuzzy = regex.compile(rb"(?e)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (body, self.edits))
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """Start, end and edits of the matches around seeds, without overlaps."""
-        around = 2 * self.length + 32  # room for runs of spaces between words
+        """Start, end and edits of the matches around seeds, without overlaps.
+
+        ``text`` has single spaces between words, so a match is never much longer than the notice.
+        """
+        around = 2 * self.length + 32
         spots = sorted(m.start() for seed in set(self.seeds) for m in re.finditer(re.escape(seed), text))
         windows: list[list[int]] = []
         for spot in spots:
@@ -108,13 +130,11 @@ def with_license_notices(documents: DataFrame) -> DataFrame:
                     words, at = words + len(data[at:m.start()].split()), m.start()
                     phrases.append({"label": labels[m.lastindex - 1], "word": words})
             if every_seed.search(data):
-                raw = text.encode("utf-8")
-                for notice in notices:
-                    for start, end, edits in notice.find(data):
-                        before = len(raw[:start].decode("utf-8", "ignore"))
-                        near.append({"label": notice.label, "start": before,
-                                     "end": before + len(raw[start:end].decode("utf-8", "ignore")),
-                                     "edits": edits, "length": notice.length})
+                dense, places = single_spaced(data)
+                found = [(*match, notice) for notice in notices for match in notice.find(dense)]
+                chars = character_places(text, [places[i] for start, end, _, _ in found for i in (start, end - 1)])
+                for (_, _, edits, notice), start, last in zip(found, chars[::2], chars[1::2]):
+                    near.append({"label": notice.label, "start": start, "end": last + 1, "edits": edits, "length": notice.length})
             near.sort(key=lambda x: (x["start"], x["end"], x["label"]))
             return {"n_words": len(data.split()), "phrases": phrases, "notices": near}
 

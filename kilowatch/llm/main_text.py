@@ -4,8 +4,8 @@ The first pass classifies each block of text by its length, its share of
 function words and its share of link text; in languages without a list of
 function words, length and links decide.  The second lets short or unclear
 blocks take over the label of the nearest decided block.  Elements for
-navigation and forms are left out beforehand, and so are blocks whose class, id
-or role names side matter, unless most of the page's text goes by that name.
+navigation are left out beforehand, and so are forms and blocks whose class, id
+or role names side matter, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ el los las del y que una por con para su no al lo como si sobre este entre ser s
 
 #: Elements whose content is never text of the page.
 HIDDEN = "script style noscript template textarea title svg math canvas iframe object select button".split()
-#: Elements that hold navigation, side matter or input.
-SIDE = frozenset("nav footer aside form menu dialog header".split())
+#: Elements that hold navigation or side matter.
+SIDE = frozenset("nav footer aside menu dialog header".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -48,7 +48,8 @@ SIDE_NAMES = re.compile(
     r"complementary|contentinfo)(?![a-z])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])[^>]*/>"
+    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<names>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/a-z][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
 
@@ -61,7 +62,7 @@ MOST_LINKED = 0.3
 class Block:
     heading: bool = False
     article: bool = False
-    names: frozenset[tuple[str, bool]] = frozenset()
+    names: frozenset[tuple[str, bool | None]] = frozenset()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -76,7 +77,7 @@ def side_names(attributes: str) -> frozenset[tuple[str, bool]]:
 def blocks(page: str) -> list[Block]:
     """The page's text blocks outside hidden and side elements, white space collapsed."""
     found, stack = [Block()], []  # of (tag, whether it or one around it is side matter, or an article, their side names)
-    links = 0
+    links = forms = 0
 
     def begin(tag: str) -> None:
         if found[-1].parts:
@@ -105,6 +106,9 @@ def blocks(page: str) -> list[Block]:
             side = side or tag == "head" or (tag in SIDE and not (tag == "header" and article))
             if tag not in ("body", "html", "main", "article"):
                 names |= side_names(token["names"])
+            if tag == "form":
+                forms += 1
+                names |= {(f"form {forms}", None)}
             if tag not in EMPTY:
                 stack.append((tag, side, article or tag in ("article", "main"), names))
             begin(tag)
@@ -154,6 +158,7 @@ def without_side_names(found: list[Block], first: list[bool | None]) -> list[int
     layout and marks nothing.  Whole names, such as "comments", hold good
     whatever their size if there is main text outside them.  Within an article,
     a mere part of a name does not outweigh a block that reads as main text.
+    Each form counts as a name of its own, as some sites wrap whole pages in one.
     """
     if not any(block.names for block in found):
         return list(range(len(found)))
@@ -166,7 +171,8 @@ def without_side_names(found: list[Block], first: list[bool | None]) -> list[int
             free = free or not any(whole for _, whole in block.names)
 
     def marked(block: Block, label: bool | None) -> bool:
-        return any(free or 2 * held[word] <= total if whole else 2 * held[word] <= total and not (label and block.article)
+        small = lambda word: 2 * held[word] <= total
+        return any(small(word) if whole is None else free or small(word) if whole else small(word) and not (label and block.article)
                    for word, whole in block.names)
 
     return [i for i, block in enumerate(found) if not marked(block, first[i])]

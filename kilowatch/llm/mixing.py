@@ -103,10 +103,10 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
                        names=[*(f"cell_{i}" for i in range(len(names))), "weight"])
     # stored, so that Spark knows the size and sends a small table to all executors
     table = stored(documents.sparkSession.createDataFrame(weights), "mix-weights")
-    same = reduce(lambda a, b: a & b, (F.col(name) == F.col(f"cell_{i}") for i, name in enumerate(names)))
+    same = reduce(lambda a, b: a & b, (F.col(name) == table[f"cell_{i}"] for i, name in enumerate(names)))
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (labelled.drop("weight", "probability", "copies", "selected")
-            .join(table, same, "left").drop(*table.columns[:-1])
+            .join(table, same, "left").drop(*(table[name] for name in table.columns[:-1]))
             .withColumn("probability", F.coalesce(F.lit(keep) * F.col("weight"), F.lit(1.0)))
             .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
             .withColumn("copies", F.floor("probability") + (chance < F.col("probability") % 1).cast("long"))

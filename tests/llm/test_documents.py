@@ -4,6 +4,7 @@ All texts, credentials included, are made up for the tests.
 """
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,22 @@ def test_dictionaries_tell_on_all_of_a_long_text():
     text = prose(1_000, 300_000)
     short, long = _features([text[:30_000], text], by_good, by_bad)[:, 1]
     assert short > 0.01 and long > 0.8 * short
+
+
+def test_notice_with_any_space_between_its_words(spark):
+    gaps = [" ", "\n" * 60, " .- " * 500]
+    texts = [f"Übrigens{gap}gnu{gap}lesser{gap}genral public license{gap}é" for gap in gaps]
+    found = with_license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        (notice,) = [n for n in row.found.notices if n.label == "lgpl"]
+        assert (notice.start, notice.end, notice.edits) == (text.index("gnu"), text.index("license") + 7, 1)
+
+
+def test_many_secrets_in_one_text(spark):
+    """Checksum lists hold very many hashes; the time must not grow with their square."""
+    lines = [f"file{i} {i:032x}" for i in range(100_000)]
+    rows = spark.createDataFrame([(1, "\n".join(lines), "s")], "doc_id long, text string, source string")
+    begun = time.monotonic()
+    (found,) = credentials(rows, F.col("source"), F.col("source")).select(
+        F.size("secrets").alias("n"), F.element_at("secrets", -1)["end"].alias("end")).collect()
+    assert (found.n, found.end) == (len(lines), len("\n".join(lines))) and time.monotonic() - begun < 60

@@ -70,6 +70,18 @@ def test_main_text_under_misleading_names_and_in_other_languages(page, text):
     assert main_text_of(page) == text
 
 
+ARTICLE = "The river rose again in the night, and the people of the town went to the bridge to see what was left of it. " * 2
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id='page'><nav>Home</nav><article><p>%s</p></article><form><label>Search for it</label></form></form></body>",
+    "<svg-icon></svg-icon><article><p>%s</p></article>", "<button-group></button-group><article><p>%s</p></article>",
+    "<svg /><article><p>%s</p></article>", "<svg width='1'/><article><p>%s</p></article><form><p>Leave your name here</p></form>",
+    "<svg><text>drawn</text></svg><article><p>%s</p></article>"])
+def test_forms_around_pages_and_elements_named_like_hidden_ones(page):
+    assert main_text_of(page % ARTICLE) == ARTICLE.strip()
+
+
 def test_main_text_of_null(spark):
     assert with_main_text(spark.createDataFrame([(None, "old", 1)], "html string, text string, page_id long")).first() == (1, "")
 
