@@ -16,30 +16,40 @@ from kilowatch.llm.jobs import mixture
 from kilowatch.llm.mixing import mix
 from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
-from kilowatch.llm.storage import read_table, row_key, stored
+from kilowatch.llm.storage import read_table, row_key, stored, without
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose quality score is at least one half."""
+    """Documents whose quality score is at least one half; null and empty texts are scored as empty ones."""
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return with_quality(docs, model, keep_text=True).where("score >= 0.5").select(*docs.columns)
+    others = [name for name in docs.columns if name != "text"]
+    scored = with_quality(docs.select(F.struct(*others).alias("others"), "text"), model, keep_text=True)
+    return scored.where("score >= 0.5").select(*[F.col("text") if name == "text" else F.col("others")[name].alias(name)
+                                                  for name in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of similar texts: the one with the smallest id, or any if none has an id."""
-    # stored, so that each row has the same key whenever it is read
-    keyed = stored(docs.withColumn("copy_row", F.monotonically_increasing_id()), "keyed-rows")
-    classes = similar_texts(keyed.select(F.col("copy_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("copy_row"), "class_id")
-    first = (classes.join(keyed.select("copy_row", "doc_id"), "copy_row").groupBy("class_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy_row"))["copy_row"].alias("copy_row")))
-    return keyed.join(first, "copy_row", "left_semi").select(*docs.columns)
+    """One row of each group of similar texts: the one with the smallest id, or any if none has an id.
+
+    Null and wordless texts are similar to nothing.  Of rows that repeat both id
+    and text, one stays.
+    """
+    number = F.xxhash64("doc_id", "text")
+    rows = stored(docs.select(number.alias("number"), row_key().alias("row"), "doc_id")
+                  .groupBy("number", "row", "doc_id").agg(F.count(F.lit(1)).alias("copies")), "row-keys")
+    classes = similar_texts(docs.select(number.alias("doc_id"), "text")).select(F.col("doc_id").alias("number"), "class_id").distinct()
+    placed = rows.join(classes, "number")
+    first = (placed.groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("first")))
+    judged = stored(placed.join(first, "class_id").select("row", "copies", (F.col("number") == F.col("first")).alias("first")), "judged-rows")
+    repeated = stored(judged.where("first and copies > 1").select("row"), "repeated-rows")
+    kept_once = docs.join(repeated, row_key(docs) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(docs, judged.where("not first or copies > 1")).unionByName(kept_once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    hit = contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select("row").distinct()
-    return docs.withColumn("row", row_key()).join(hit, "row", "left_anti").select(*docs.columns)
+    """Documents that share no passage with a benchmark item, those without text included."""
+    return without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select("row").distinct())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +58,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares if each document counts ``copies`` times."""
+    """A sample in which sources, languages and topics have their target shares if each document counts ``copies`` times.
+
+    Documents without words have the weight of their category; columns named tokens, weight, probability or
+    copies are replaced.
+    """
+    added = ["tokens", "weight", "probability", "copies"]
     drawn = mix(docs, mixture()).where("selected")
-    return drawn.select(*docs.columns, "tokens", "weight", "probability", "copies")
+    return drawn.select(*[name for name in docs.columns if name not in added], *added)
 
 
 STAGES = [
