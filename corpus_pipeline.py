@@ -38,10 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = stored(docs.select(number.alias("number"), row_key().alias("row"), "doc_id")
                   .groupBy("number", "row", "doc_id").agg(F.count(F.lit(1)).alias("copies")), "row-keys")
     classes = similar_texts(docs.select(number.alias("doc_id"), "text")).select(F.col("doc_id").alias("number"), "class_id").distinct()
-    placed = rows.join(classes, "number")
-    first = (placed.groupBy("class_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("first")))
-    judged = stored(placed.join(first, "class_id").select("row", "copies", (F.col("number") == F.col("first")).alias("first")), "judged-rows")
+    first = (rows.join(classes, "number").groupBy("class_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("first")).select("first"))
+    # joined by number, of which each has one row, and not by class, which may hold very many
+    judged = stored(rows.join(first, F.col("number") == F.col("first"), "left")
+                    .select("row", "copies", F.col("first").isNotNull().alias("first")), "judged-rows")
     repeated = stored(judged.where("first and copies > 1").select("row"), "repeated-rows")
     kept_once = docs.join(repeated, row_key(docs) == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
     return without(docs, judged.where("not first or copies > 1")).unionByName(kept_once)
