@@ -184,8 +184,9 @@ def _count_values(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     for batch in batches:
         reached = range(seen + 1, seen + len(batch) + 1)
         seen += len(batch)
-        alerts = batch.assign(reached=reached)
-        yield alerts.loc[alerts["reached"] > 1, ["client_id", "signal", "reached", "value", "score"]]
+        alerts = batch.assign(reached=reached).loc[lambda rows: rows["reached"] > 1]
+        if len(alerts):
+            yield alerts[["client_id", "signal", "reached", "value", "score"]]
     state.update((seen,))
 
 
