@@ -1,10 +1,11 @@
 """Benchmark passages in training documents, by a positional inverted index.
 
-The rarest word of every benchmark window is looked up in an index of word
-positions, which also holds the words around it.  Positions are shifted by the
-word's place in the window to where the window may begin; there, the list of
-the second rarest word has to meet them, and the words around tell an exact
-phrase from a near match.
+The rarest word of every benchmark window is looked up first, in an index of
+its positions that also holds the words around.  Shifted by the word's place in
+the window, a position tells where the window may begin; it stays in the
+running if most of the window's words are near.  Only documents still in the
+running then list the positions of all their words.  A window occurs exactly
+where the shifted lists of all its words meet.
 """
 
 from __future__ import annotations
@@ -31,25 +32,43 @@ def _blocks(terms: DataFrame) -> list[DataFrame]:
 
 
 def position_index(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
-    """Postings of ``terms`` (distinct term, with_context) in ``documents`` (doc_id, row, words).
+    """Postings of ``terms`` (distinct term) in ``documents`` (doc_id, row, words).
 
-    A posting has term, row and position from 0; those with context also have
-    the words up to ``reach`` places around and where these begin.  The first
-    position of every document is kept even if its term is not asked for
-    (with_context is then null), and bears the document's n_words.
+    A posting has term, row, position from 0, the words up to ``reach`` places
+    around, and wanted.  The first position of every document is kept even if
+    its term is not asked for (wanted is then null), and bears the document's
+    n_words.
     """
     tokens = documents.select("doc_id", "row", "words", F.size("words").alias("n_words"),
                               F.posexplode_outer("words").alias("position", "term"))
     first = F.coalesce("position", F.lit(0)) == 0
     begin = F.greatest(F.col("position") - reach, F.lit(0))
     return reduce(DataFrame.unionByName, (
-        tokens.join(part, "term", "left").where(F.col("with_context").isNotNull() | (first & F.lit(number == 0)))
-        .select("term", "row", "position", "with_context", F.when(first & F.lit(number == 0), F.struct("doc_id", "n_words"))
-                .alias("document"), F.when(F.col("with_context"), begin).alias("begin"),
-                F.when(F.col("with_context"), F.slice("words", begin + 1, 2 * reach + 1)).alias("around"))
+        tokens.join(part.withColumn("wanted", F.lit(True)), "term", "left")
+        .where(F.col("wanted") | (first & F.lit(number == 0)))
+        .select("term", "row", "position", "wanted", F.when(first & F.lit(number == 0), F.struct("doc_id", "n_words"))
+                .alias("document"), F.when(F.col("wanted"), F.slice("words", begin + 1, 2 * reach + 1)).alias("around"))
         for number, part in enumerate(_blocks(terms))))
 
 
+def exact_places(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """Which of ``places`` (row, phrase_id, phrase, start) hold their phrase in ``documents`` (row, words).
+
+    Every word of a phrase is looked up where it would have to stand; the
+    phrase is there if all of them are found.  Returns row, phrase_id, start,
+    length and exact, for places where at least one word is.  The lists are
+    spread by row and position, so a long document takes many tasks.
+    """
+    rows = stored(places.select("row").distinct(), "places-rows")
+    postings = documents.join(rows, "row", "left_semi").select("row", F.posexplode("words").alias("position", "term"))
+    wanted = (places.select("row", "phrase_id", "start", F.size("phrase").alias("length"),
+                            F.posexplode("phrase").alias("offset", "term"))
+              .withColumn("position", F.col("start") + F.col("offset")))
+    return (wanted.join(postings, ["row", "position", "term"], "left_semi")
+            .groupBy("row", "phrase_id", "start", "length")
+            .agg((F.count("*") == F.col("length")).alias("exact")))
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """How much of each document's text occurs in benchmark items.
 
@@ -80,32 +99,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     frequency = (reduce(DataFrame.unionByName, (tokens.join(part, "term") for part in _blocks(vocabulary)))
                  .groupBy("term").agg(F.count("*").alias("frequency")))
 
-    by_rarity = W.partitionBy("phrase_id", "phrase").orderBy("frequency", "offset")
-    nth = lambda rank, name: F.max(F.when(F.col("rank") == rank, F.col(name)))
     # a term that no document holds has no frequency, and its windows occur nowhere
-    rare = stored(placed.join(frequency, "term").withColumn("rank", F.row_number().over(by_rarity))
-                  .where("rank <= 2").groupBy("phrase_id", "phrase")
-                  .agg(nth(1, "term").alias("term"), nth(1, "offset").alias("offset"),
-                       nth(2, "term").alias("second_term"), nth(2, "offset").alias("second_offset")), "rare-terms")
-    looked_up = (rare.select("term", F.lit(True).alias("with_context"))
-                 .union(rare.where("second_term is not null").select("second_term", F.lit(False)))
-                 .groupBy("term").agg(F.max("with_context").alias("with_context")))
-
-    index = stored(position_index(rows, stored(looked_up, "terms"), window - 1), "positions")
-    start = F.col("position") - F.col("offset")
-    inside = F.slice("around", F.greatest(F.col("start") - F.col("begin"), F.lit(0)) + 1, F.size("phrase"))
-    shifted = (index.where("with_context").select("term", "row", "position", "begin", "around").join(rare, "term")
-               .withColumn("start", start)
-               .withColumn("same", (F.col("start") >= F.col("begin")) & (inside == F.col("phrase")))
-               .where(F.col("same") | (F.size(F.array_intersect("around", "phrase"))
-                                       >= NEAR_SHARE * F.size(F.array_distinct("phrase"))))
-               .select("row", "phrase_id", "start", "same", F.size("phrase").alias("length"),
-                       F.col("second_term").alias("term"), (F.col("start") + F.col("second_offset")).alias("position"))
-               .distinct())
-    second = index.where("with_context is not null").select("row", "term", "position", F.lit(True).alias("met")).distinct()
-    found = stored(shifted.join(second, ["row", "term", "position"], "left")
-                   .withColumn("exact", F.col("same") & (F.col("met").isNotNull() | F.col("term").isNull()))
-                   .select("row", "phrase_id", "start", "length", "exact"), "matches")
+    rare = stored(placed.join(frequency, "term").groupBy("phrase_id", "phrase")
+                  .agg(F.min(F.struct("frequency", "offset", "term")).alias("rarest"))
+                  .select("phrase_id", "phrase", "rarest.term", "rarest.offset"), "rare-terms")
+    index = stored(position_index(rows, stored(rare.select("term").distinct(), "terms"), window - 1), "positions")
+    places = stored(
+        index.where("wanted").select("term", "row", "position", "around").join(rare, "term")
+        .where(F.size(F.array_intersect("around", "phrase")) >= NEAR_SHARE * F.size(F.array_distinct("phrase")))
+        .select("row", "phrase_id", "phrase", (F.col("position") - F.col("offset")).alias("start")).distinct(), "places")
+    found = stored(exact_places(rows, places), "matches")
 
     earlier = W.partitionBy("row").orderBy("start", "length").rowsBetween(W.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")

@@ -53,6 +53,18 @@ def test_contamination_matches_plain_search(spark, documents):
     assert len(found) == documents.count() and all(r.contaminated == (r.n_hit > 0) for r in found)
 
 
+def test_phrases_with_words_out_of_place_are_near_matches_only(spark):
+    phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    swapped = [*phrase[:8], "kappa", "iota"]
+    replaced = [*phrase[:2], "lambda", *phrase[3:]]
+    texts = [phrase, ["before", *phrase, "after"], swapped, replaced, phrase[:2] + phrase[3:], phrase[1:] + phrase[:1],
+             phrase[:3] * 5]  # the last one makes sure that the rarest word is none that other texts lack
+    documents = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([("item", " ".join(phrase))], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.n_near_items) for r in contamination(documents, items).collect()}
+    assert found == {0: (10, 0), 1: (10, 0), 2: (0, 1), 3: (0, 1), 4: (0, 1), 5: (0, 1), 6: (0, 0)}
+
+
 def test_contamination_of_and_by_nothing(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents, nothing).where("contaminated").count() == 0
