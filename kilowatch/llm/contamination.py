@@ -96,8 +96,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         "phrase_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     vocabulary = stored(placed.select("term").distinct(), "benchmark-terms")
     tokens = rows.select(F.explode("words").alias("term"))
-    frequency = (reduce(DataFrame.unionByName, (tokens.join(part, "term") for part in _blocks(vocabulary)))
-                 .groupBy("term").agg(F.count("*").alias("frequency")))
+    # stored, so that Spark can divide the windows of a common term
+    frequency = stored(reduce(DataFrame.unionByName, (tokens.join(part, "term") for part in _blocks(vocabulary)))
+                       .groupBy("term").agg(F.count("*").alias("frequency")), "term-frequency")
 
     # a term that no document holds has no frequency, and its windows occur nowhere
     rare = stored(placed.join(frequency, "term").groupBy("phrase_id", "phrase")
