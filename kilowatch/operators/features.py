@@ -159,7 +159,11 @@ def invoice_features(invoices: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("total_consumption") == 0).alias("_zero_rows"),
     )
-    counts = value_counts(rows, keys)
+    return features_from_statistics(base, value_counts(rows, keys), keys)
+
+
+def features_from_statistics(base: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The 45 features from one row of plain statistics per client and the ``value_counts``."""
     # The consumers below select kinds inside their expressions rather than
     # with filters: a filter on a grouping column would be pushed beneath the
     # shared aggregation and stop its shuffle output from being reused.
@@ -228,25 +232,6 @@ def model_input(clients: DataFrame, invoices: DataFrame,
             .select(*KEYS, "target", *MODEL_FEATURES))
 
 
-def meter_signals(invoices: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
-    """The strongest fraud signals per client: meters, codes, status, billing span.
-
-    Rows without a client or with an unreadable date are ignored; distinct
-    counts include 0 as a value; the span covers valid dates only.
-    """
-    keys = list(keys)
-    rows = with_invoice_day(invoices).withColumn("status", parse_number("counter_statue"))
-    return rows.groupBy(*keys).agg(
-        F.count_distinct("counter_number").alias("counter_number_nunique"),
-        F.count_distinct("counter_code").alias("counter_code_nunique"),
-        F.avg("status").alias("counter_statue_mean"),
-        F.count("invoice_day").alias("invoice_count"),
-        F.min("invoice_day").alias("first_invoice_date"),
-        F.max("invoice_day").alias("last_invoice_date"),
-    ).withColumn("client_duration_days",
-                 F.datediff("last_invoice_date", "first_invoice_date"))
-
-
 # Base-2 logarithm of the largest size of a distinct-count sketch; counts far
 # below that size are nearly exact.
 APPROX_DISTINCT_SIZE = 14

@@ -18,11 +18,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.operators import triage as tr
+from kilowatch.operators.feature_state import InvoiceState, MeterSignalState
 from kilowatch.plans.ingest import CLEAN_INVOICE_COLUMNS, convert_invoices, quarantined_invoices
 from kilowatch.plans.sql_common import INVOICE_ROWS_CTE
 from kilowatch.session import job_dir
 from kilowatch.sources.tables import conform, read_scores, table_path
-from kilowatch.streaming.store import KeyedFeatureStore
+from kilowatch.streaming.store import FeatureStore
 
 # Rows per batch when a stored table is replayed as consecutive batches.
 REFRESH_BATCH_ROWS = 250_000
@@ -80,15 +81,15 @@ def stream_ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/clean").select(*CLEAN_INVOICE_COLUMNS)
 
 
-def feature_store(spark: SparkSession, root: str) -> KeyedFeatureStore:
-    return KeyedFeatureStore(spark, root, feat.invoice_features, feat.KEYS)
+def feature_store(spark: SparkSession, root: str) -> FeatureStore:
+    return FeatureStore(spark, root, InvoiceState())
 
 
-def signal_store(spark: SparkSession, root: str) -> KeyedFeatureStore:
-    return KeyedFeatureStore(spark, root, feat.meter_signals, ["client_id"])
+def signal_store(spark: SparkSession, root: str) -> FeatureStore:
+    return FeatureStore(spark, root, MeterSignalState())
 
 
-def apply_stream(source: DataFrame, store: KeyedFeatureStore, checkpoint: str) -> None:
+def apply_stream(source: DataFrame, store: FeatureStore, checkpoint: str) -> None:
     """Merge every micro-batch of ``source`` into ``store``."""
     _run_until_done(source.writeStream.foreachBatch(store.apply)
                     .option("checkpointLocation", checkpoint))
@@ -96,7 +97,7 @@ def apply_stream(source: DataFrame, store: KeyedFeatureStore, checkpoint: str) -
 
 def stream_invoice_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 invoice features kept current as invoice rows stream in."""
-    root = job_dir(spark, data_dir, "streams", "invoice_features")
+    root = job_dir(spark, data_dir, "streams", "invoice_feature_state")
     store = feature_store(spark, f"{root}/store")
     apply_stream(stream_invoices(spark, data_dir), store, f"{root}/checkpoint")
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)
@@ -109,7 +110,7 @@ SIGNAL_COLUMNS = ["client_id", "counter_number_nunique", "counter_code_nunique",
 
 def stream_meter_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct meters and codes, mean status and billing span per training client."""
-    root = job_dir(spark, data_dir, "streams", "meter_signals")
+    root = job_dir(spark, data_dir, "streams", "meter_signal_state")
     store = signal_store(spark, f"{root}/store")
     source = conform(stream_table(spark, data_dir, "invoice_train"), schemas.INVOICE)
     apply_stream(source, store, f"{root}/checkpoint")
@@ -167,7 +168,7 @@ def refresh_invoice_features(spark: SparkSession, data_dir: str,
     Files are expected to be added, not replaced.  The store is kept per batch
     size, since a batch's rows depend on it.
     """
-    root = job_dir(spark, data_dir, "refresh_invoice_features", f"batch_rows={batch_rows}")
+    root = job_dir(spark, data_dir, "invoice_feature_state", f"batch_rows={batch_rows}")
     store = feature_store(spark, root)
     tables = [(ds, table_path(data_dir, schemas.INVOICE_TABLE[ds])) for ds in schemas.DATASETS]
     for name, batch in identified_batches(spark, tables, schemas.INVOICE, batch_rows):

@@ -1,92 +1,100 @@
-"""A per-client feature table kept equal to a full rebuild under batch upserts.
-
-Each applied batch of raw rows is stored under its batch id, bucketed by a
-hash of the client key.  The clients a batch touches are recomputed from all
-of their stored rows and written as that batch's updates; the feature table is
-the newest update of every client.  Nothing that another batch wrote is ever
-changed, so a stop at any point loses nothing: the rerun of a batch replaces
-its own files.  A log entry, written last, makes a batch count and lets later
-runs skip it.
+"""Per-client features kept equal to a full rebuild while rows arrive in batches.
+
+A batch is condensed to a state, a few tables that merge with those of other
+batches: sums, extremes, deviations and value counts.  Applying a batch
+reads nothing but the batch; features are derived from the merged states when
+asked for.  Every sixteenth batch merges the last sixteen states into one, every
+256th those merged ones, and so on, so that a reader meets few states and a row
+is merged again only a few times.
+
+Nothing that a counted batch wrote is ever changed.  A log entry, written last,
+makes a batch count and lets later runs skip it; a batch stopped before that
+is done again and replaces its own files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-# Hash buckets of the stored rows, to read only what touched clients need.
-DEFAULT_BUCKETS = 64
+from kilowatch.session import path_exists
+
+#: How many states are merged into one.
+FAN_IN = 16
 
 LOG = "batch string, sequence long"
 
 
-class KeyedFeatureStore:
-    def __init__(self, spark: SparkSession, root: str,
-                 compute: Callable[[DataFrame], DataFrame],
-                 keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+class State(Protocol):
+    """Tables that sum up rows, and how they merge."""
+
+    tables: tuple[str, ...]
+
+    def summarise(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """The state of some rows, by table name."""
+
+    def merge(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """One state from the rows of several, put together table by table."""
+
+    def features(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """What a merged state says about each client."""
+
+
+def covering(last: int) -> list[tuple[int, int]]:
+    """The fewest states, as (level, last sequence), that hold the batches 1 to ``last``."""
+    parts, level = [], 0
+    while last:
+        parts += [(level, number * FAN_IN ** level) for number in range(last - last % FAN_IN + 1, last + 1)]
+        last, level = last // FAN_IN, level + 1
+    return parts
+
+
+class FeatureStore:
+    def __init__(self, spark: SparkSession, root: str, state: State):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.compute = compute
-        self.keys = list(keys)
-        self.buckets = buckets
-
-    @property
-    def rows_path(self) -> str:
-        return f"{self.root}/rows"
+        self.state = state
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/applied"
 
-    @property
-    def updates_path(self) -> str:
-        return f"{self.root}/updates"
+    def _applied(self) -> DataFrame:
+        reader = self.spark.read.schema(LOG)
+        return reader.parquet(self.log_path) if path_exists(self.spark, self.log_path) else \
+            self.spark.createDataFrame([], LOG)
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+    def _path(self, table: str, level: int, sequence: int) -> str:
+        return f"{self.root}/{table}/level-{level}/upto-{sequence}"
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:  # nothing written there yet
-            return None
+    def _write(self, tables: dict[str, DataFrame], level: int, sequence: int) -> None:
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(self._path(name, level, sequence))
 
-    def _applied(self) -> DataFrame:
-        log = self._read(self.log_path)
-        return log if log is not None else self.spark.createDataFrame([], LOG)
+    def _merged(self, names, parts: list[tuple[int, int]]) -> dict[str, DataFrame]:
+        return self.state.merge({name: self.spark.read.parquet(*(self._path(name, *part) for part in parts))
+                                 for name in names})
 
     def apply(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Merge one batch of raw rows; a batch that the log lists is skipped."""
-        spark, name = self.spark, str(batch_id)
+        """Take in one batch of raw rows; a batch that the log lists is skipped."""
+        name = str(batch_id)
         done, seen = self._applied().agg(F.max("sequence"), F.count_if(F.col("batch") == name)).first()
         if seen:
             return
-        sequence = (done or 0) + 1
-        batch_dir = f"{self.rows_path}/sequence={sequence}"
-        (batch.where(F.col(self.keys[-1]).isNotNull())
-         .withColumn("bucket", self._bucket())
-         .repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(batch_dir))
-        stored = self._read(batch_dir)
-        if stored is not None:
-            touched = stored.select(*self.keys, "bucket").distinct()
-            # One small integer per bucket reaches the driver, for partition pruning.
-            buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-            history = spark.read.parquet(self.rows_path).where(F.col("bucket").isin(buckets))
-            self.compute(history.join(touched, self.keys + ["bucket"], "left_semi")
-                         .drop("bucket", "sequence")) \
-                .write.mode("overwrite").parquet(f"{self.updates_path}/sequence={sequence}")
-        spark.createDataFrame([(name, sequence)], LOG).write.mode("append").parquet(self.log_path)
+        sequence, level = (done or 0) + 1, 0
+        tables = self.state.summarise(batch)
+        self._write(tables, 0, sequence)
+        while sequence % FAN_IN ** (level + 1) == 0:
+            last = [(level, sequence - back * FAN_IN ** level) for back in range(FAN_IN)]
+            level += 1
+            self._write(self._merged(tables, last), level, sequence)
+        self.spark.createDataFrame([(name, sequence)], LOG).write.mode("append").parquet(self.log_path)
 
     def table(self) -> DataFrame:
-        """The newest features of every client."""
+        """The features of every client over all batches applied so far."""
         last = self._applied().agg(F.max("sequence")).first()[0]
-        updates = self._read(self.updates_path)
-        if last is None or updates is None:
+        if last is None:
             raise RuntimeError("no batch has been applied to the feature table yet")
-        updates = updates.where(F.col("sequence") <= last)
-        newest = updates.groupBy(*self.keys).agg(F.max("sequence").alias("sequence"))
-        return updates.join(newest, [*self.keys, "sequence"], "left_semi").drop("sequence")
+        return self.state.features(self._merged(self.state.tables, covering(last)))

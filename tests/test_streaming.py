@@ -7,6 +7,7 @@ from kilowatch import schemas
 from kilowatch.operators import features as feat
 from kilowatch.plans.ingest import convert_invoices
 from kilowatch.streaming.jobs import apply_stream, feature_store, ingest_stream, signal_store
+from kilowatch.streaming.store import FAN_IN, covering
 from tests import fixtures
 from tests.compare import assert_same
 
@@ -35,7 +36,8 @@ def _full(invoices):
 
 
 @pytest.mark.parametrize("batch_rows", [5, 100])
-def test_store_equals_full_rebuild_for_any_batch_size(spark, scratch, invoices, batch_rows):
+def test_store_equals_full_rebuild_for_any_batch_size(spark, scratch, invoices, batch_rows, monkeypatch):
+    monkeypatch.setattr("kilowatch.streaming.store.FAN_IN", 2)  # merges states of merged states already
     store = feature_store(spark, scratch + "/store")
     ordered = [r for r in invoices.orderBy("_seq").collect()]
     for i in range(0, len(ordered), batch_rows):
@@ -44,6 +46,25 @@ def test_store_equals_full_rebuild_for_any_batch_size(spark, scratch, invoices,
     _same(store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES), _full(invoices))
 
 
+def test_states_to_read_cover_every_batch_once():
+    for last in [*range(0, 300), 4096, 70_001]:
+        parts = covering(last)
+        held = sorted((end - FAN_IN ** level + 1, end) for level, end in parts)
+        assert [start for start, _ in held] == [1, *(end + 1 for _, end in held[:-1])][:len(held)]
+        assert (held[-1][1] if held else 0) == last and len(parts) <= 15 * 5
+
+
+def test_deviations_of_equal_values_stay_zero_across_batches(spark, scratch):
+    store = feature_store(spark, scratch + "/store")
+    base = fixtures.invoices(spark).where("client_id = 'c1'").limit(1).withColumn("invoice_date", F.lit("2020-01-01"))
+    steady = base.withColumns({"months_number": F.lit(3).cast(base.schema["months_number"].dataType),
+                               "consommation_level_1": F.lit(1_000_000_000).cast("bigint")})
+    for batch in range(3):
+        store.apply(steady.union(steady) if batch else steady, batch)
+    (row,) = store.table().collect()
+    assert row["total_consumption_std"] == 0 and row["consumption_per_month_std"] < 1e-6
+
+
 def test_replayed_batch_changes_nothing(spark, scratch, invoices):
     store = feature_store(spark, scratch + "/store")
     batch = invoices.drop("_seq")
