@@ -54,13 +54,20 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, missed: float =
     link with nothing, nor do vectors of different lengths or with a null
     vec_id (whose component_id and kept are null).  Rows that repeat a vec_id
     count as one vector, the one that sorts first, and share its result.
+
+    One of equal vectors is compared with others and stands for all of them.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"),
                              F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = stored(rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-                    .groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
-    projections, tables = table_sizes(usable.count(), threshold, missed)
+                    .groupBy("id").agg(F.min("vector").alias("vector"))
+                    .withColumn("copy", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))), "vectors")
+    copies = stored(usable.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("weight")), "vector-copies")
+    member = stored(usable.select("id", "copy").join(copies, "copy").select("id", "first"), "vector-members")
+    chosen = copies.select(F.col("first").alias("id"), "weight")
+    single = usable.join(chosen, "id").select("id", "vector", "weight")
+    projections, tables = table_sizes(copies.count(), threshold, missed)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -82,9 +89,9 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, missed: float =
                         [part["id"].slice(low, 1_024), pa.array(list(keys), pa.list_(pa.int64()))],
                         names=["id", "keys"])
 
-    keys = stored(usable.mapInArrow(hashed, "id long, keys array<long>"), "vector-keys")
+    keys = stored(single.mapInArrow(hashed, "id long, keys array<long>"), "vector-keys")
     entries = keys.select("id", F.posexplode("keys").alias("table", "bucket"))
-    compared = brought_together(block_pairs(entries, ["table", "bucket"]).join(keys.join(usable, "id"), "id"),
+    compared = brought_together(block_pairs(entries, ["table", "bucket"]).join(keys.join(single, "id"), "id"),
                                 ["table", "bucket"])
 
     def close(table: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +114,15 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, missed: float =
         return (np.concatenate(lefts), np.concatenate(rights)) if lefts else (group[:0], group[:0])
 
     links = stored(compared.mapInArrow(row_results(close, ["table", "bucket", "low", "high"]), LINKED), "vector-links")
-    counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    counts = links.groupBy("id").agg(F.sum("n_links").alias("others"))
     groups = components(links.select(F.col("id").alias("a"), F.col("reach").alias("b")))
-    return (rows.select("id").join(counts, "id", "left").join(groups, "id", "left")
+    of_class = stored(chosen.join(counts, "id", "left").join(groups, "id", "left").select(
+        F.col("id").alias("first"), (F.coalesce("others", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        F.coalesce("component", "id").alias("component_id")), "vector-classes")
+    result = stored(member.join(of_class, "first").select("id", "n_links", "component_id"), "vector-results")
+    return (rows.select("id").join(result, "id", "left")
             .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
+                    F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 

@@ -130,6 +130,17 @@ def test_vectors_match_all_pairs(spark):
     assert all(r.n_links == 0 and r.component_id == r.vec_id for r in got if r.vec_id is None or r.vec_id >= 900)
 
 
+def test_equal_vectors_are_linked_with_each_other_and_all_near_ones(spark):
+    draw = np.random.default_rng(3)
+    hot, other = draw.standard_normal((2, 16))
+    near = hot + 0.02 * draw.standard_normal(16)
+    vectors = [near, *[hot] * 700, other, other, -hot]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()}
+    assert got == {0: (700, 0, True), **{i: (700, 0, False) for i in range(1, 701)},
+                   701: (1, 701, True), 702: (1, 701, False), 703: (0, 703, True)}
+
+
 def near_threshold(spark, pairs=1_500):
     """Pairs of vectors with cosines from 0.90 to 0.92, vector i with vector i + ``pairs``."""
     draw = np.random.default_rng(8)
