@@ -16,12 +16,13 @@ from kilowatch.llm.infilling import restored, with_middle_cut
 from kilowatch.llm.lattice import lattice_scores
 from kilowatch.llm.licenses import with_license_notices
 from kilowatch.llm.main_text import with_main_text
-from kilowatch.llm.mixing import mix, topic
+from kilowatch.llm.mixing import mix
 from kilowatch.llm.near_vectors import near_vectors
 from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.rules import fit_rules, with_rules
 from kilowatch.llm.similar_texts import similar_texts
 from kilowatch.llm.storage import new_folder, read_table, row_key
+from kilowatch.llm.topics import fit_topics, with_topics
 from kilowatch.llm.turns import repaired_conversations
 from kilowatch.llm.warc import read_archive, write_archive
 
@@ -90,12 +91,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weight, probability and draw of every document."""
-    return mix(read_table(spark, data_dir, "documents"), mixture()).drop("text")
+    return mixture(read_table(spark, data_dir, "documents")).drop("text")
 
 
-def mixture() -> dict[str, Column]:
-    """The categories whose token shares are balanced."""
-    return {"source": F.col("source"), "language": F.col("lang"), "topic": topic(F.col("text"))}
+def mixture(documents: DataFrame) -> DataFrame:
+    """``documents`` with the weights that balance the tokens of sources, languages and topics (see ``mix``)."""
+    labelled = with_topics(documents, fit_topics(documents), "mix_topic")
+    return mix(labelled, {"source": F.col("source"), "language": F.col("lang"), "topic": F.col("mix_topic")})
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,51 +8,58 @@ are then drawn as often as the resulting weights say, some more than once.
 from __future__ import annotations
 
 from functools import reduce
+from operator import mul
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm.storage import stored
 
 
-def topic(text: Column) -> Column:
-    """A coarse subject by tell-tale terms; the first that applies."""
-    return (F.when(text.rlike(r"(?i)\b(?:licen[sc]ed?|copyright|warranty)\b"), "legal")
-            .when(text.rlike(r"(?i)\b(?:password|token|https?|www|server|email)\b"), "technical")
-            .when(text.contains(" | "), "listing")
-            .otherwise("general"))
-
-
 def token_count(text: Column) -> Column:
     """Words separated by white space; null has none."""
     trimmed = F.trim(F.coalesce(text, F.lit("")))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
 
 
-def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-9,
-         rounds: int = 1_000) -> np.ndarray:
-    """Weights of the cells of ``tokens`` whose weighted margins have the target shares.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-7, rounds: int = 50) -> dict[str, DataFrame]:
+    """A factor for each category, whose products weight ``cells`` to the target shares.
+
+    ``cells`` has a row per combination of categories that occurs, with its
+    ``share`` of all tokens.  ``targets`` has for each of its category columns
+    the table (column, target) of all categories; the result has the tables
+    (column, factor).  Targets of categories that others leave without tokens
+    are shared out among the rest, and a dimension whose targets are all 0
+    stays as it is.
 
-    ``codes`` holds, for each dimension, the category of every cell as an index
-    into its ``targets``.  Targets of categories without tokens are shared out
-    among the others.  Where the targets contradict each other because of
-    combinations that don't occur, the weights are those of the last round.
+    Each step fits one dimension to the factors of the others.  It ends when a
+    round finds the shares off by less than ``tolerance`` in all.  Targets can
+    contradict each other, because of combinations that don't occur: it then
+    ends when a round comes no closer by a hundredth, and the last dimension
+    has its targets.
     """
-    fitted = tokens / tokens.sum()
+    factors = {name: table.withColumn("factor", F.lit(1.0)) for name, table in targets.items()}
+    scale, before = dict.fromkeys(targets, 1.0), float("inf")
     for _ in range(rounds):
-        worst = 0.0
-        for code, target in zip(codes, targets, strict=True):
-            margin = np.bincount(code, fitted, len(target))
-            wanted = np.where(margin > 0, target, 0)
-            wanted = wanted / wanted.sum() if wanted.sum() else margin
-            factor = np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)
-            worst = max(worst, float(np.abs(wanted - margin).max()))
-            fitted = fitted * factor[code]
-        if worst < tolerance:
+        off = 0.0
+        for name, table in factors.items():
+            others = [other for other in factors if other != name]
+            joined = reduce(lambda rows, other: rows.join(
+                factors[other].select(other, F.col("factor").alias(f"of_{other}")), other), others, cells)
+            reached = joined.groupBy(name).agg(
+                F.sum(reduce(mul, [F.col(f"of_{other}") for other in others], F.col("share"))).alias("reached"))
+            step = stored(table.select(name, "target", "factor").join(reached, name), "raked-shares")
+            wanted = F.when(F.col("reached") > 0, F.col("target")).otherwise(0.0)
+            total, apart = step.agg(F.sum(wanted), F.sum(F.abs(wanted / scale[name] - F.col("factor") * F.col("reached")))).first()
+            off += apart or 0.0
+            if total:
+                scale[name] = total
+                factors[name] = step.select(name, "target", F.when(
+                    F.col("reached") > 0, F.col("target") / total / F.col("reached")).otherwise(0.0).alias("factor"))
+        if off < tolerance or off > 0.99 * before:
             break
-    return fitted * tokens.sum() / tokens
+        before = off
+    return {name: table.select(name, "factor") for name, table in factors.items()}
 
 
 def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0.7,
@@ -63,16 +70,15 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
     The target shares of a dimension are given in ``targets``, where categories
     left out have none, or else are its categories' token shares to the power
     ``exponent``, normalised, which lifts small categories.  Every category
-    counts by itself, however small.  The driver holds the combinations of
-    categories that occur, with their token counts, but no documents.
+    counts by itself, however small, and there may be any number of them.
 
     The probability is ``keep`` times the weight, so that the draws hold about
     ``keep`` of all tokens in the target shares.  Where a category has fewer
     tokens than its target asks for, it exceeds 1 and is the expected number of
     draws: a document with 1.4 is drawn once, and with a chance of 0.4 twice.
     The draw depends on ``seed``, doc_id and text only, so repeated rows share
-    their fate.  Null categories count as "(none)"; where a combination has no
-    tokens, the weight is 1.
+    their fate.  Null categories count as "(none)"; where a document without
+    tokens is the only kind of its category, its weight is 1.
 
     Adds tokens, mix_<dimension>, weight, probability, copies (the number of
     draws) and selected (whether there is any); columns of these names in
@@ -83,30 +89,33 @@ def mix(documents: DataFrame, dimensions: dict[str, Column], exponent: float = 0
         | {f"mix_{name}": F.coalesce(column.cast("string"), F.lit("(none)"))
            for name, column in dimensions.items()})
     names = [f"mix_{name}" for name in dimensions]
-    counted = stored(labelled.groupBy(*names).agg(F.sum("tokens").alias("n")), "mix-cells")
-    cells = counted.where("n > 0").toArrow()
-    if not cells.num_rows:
-        return labelled.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "copies": F.lit(1).cast("long"),
-                                     "selected": F.lit(True)})
-
-    tokens = cells["n"].to_numpy().astype(float)
-    codes, wanted = [], []
+    counted = stored(labelled.groupBy(*names).agg(F.sum("tokens").alias("n")).where("n > 0"), "mix-cells")
+    total = counted.agg(F.sum("n")).first()[0] or 1
+    cells = counted.select(*names, (F.col("n") / F.lit(float(total))).alias("share"))
+
+    wanted = {}
     for name, given in zip(names, dimensions, strict=True):
-        coded = cells[name].combine_chunks().dictionary_encode()
-        code = coded.indices.to_numpy()
-        target = (np.bincount(code, tokens) / tokens.sum()) ** exponent
+        target = F.pow(F.sum("share"), F.lit(exponent))
         if targets and given in targets:
-            target = np.array([targets[given].get(value, 0.0) for value in coded.dictionary.to_pylist()])
-        codes.append(code)
-        wanted.append(target)
-    weights = pa.table([*(cells[name] for name in names), pa.array(rake(tokens, codes, wanted))],
-                       names=[*(f"cell_{i}" for i in range(len(names))), "weight"])
-    # stored, so that Spark knows the size and sends a small table to all executors
-    table = stored(documents.sparkSession.createDataFrame(weights), "mix-weights")
-    same = reduce(lambda a, b: a & b, (F.col(name) == table[f"cell_{i}"] for i, name in enumerate(names)))
+            chosen = documents.sparkSession.createDataFrame(
+                [(category, float(share)) for category, share in targets[given].items()] or [("", 0.0)],
+                "category string, chosen double")
+            shares = (cells.select(name).distinct().join(chosen, F.col(name) == F.col("category"), "left")
+                      .select(name, F.coalesce("chosen", F.lit(0.0)).alias("target")))
+        else:
+            shares = cells.groupBy(name).agg(target.alias("target"))
+        wanted[name] = stored(shares, "mix-targets")
+    # written, so that Spark knows the sizes and sends small tables to where the texts are
+    factors = {name: stored(table.toDF("category", f"factor_{i}"), "mix-factors")
+               for i, (name, table) in enumerate(rake(cells, wanted).items())}
+
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (labelled.drop("weight", "probability", "copies", "selected")
-            .join(table, same, "left").drop(*(table[name] for name in table.columns[:-1]))
+    weighted = labelled.drop("weight", "probability", "copies", "selected")
+    product = F.lit(1.0)
+    for i, (name, table) in enumerate(factors.items()):
+        weighted = weighted.join(table, F.col(name) == table["category"], "left").drop(table["category"])
+        product = product * table[f"factor_{i}"]
+    return (weighted.withColumn("weight", product).drop(*(table[f"factor_{i}"] for i, table in enumerate(factors.values())))
             .withColumn("probability", F.coalesce(F.lit(keep) * F.col("weight"), F.lit(1.0)))
             .withColumn("weight", F.coalesce("weight", F.lit(1.0)))
             .withColumn("copies", F.floor("probability") + (chance < F.col("probability") % 1).cast("long"))

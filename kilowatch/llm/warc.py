@@ -115,8 +115,10 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
                          F.coalesce("html", F.lit("")).alias("html"))
     facts = stored(pages.select("page_id", F.octet_length("html").alias("bytes"), F.sha1("html").alias("digest")),
                    "archive-digests")
-    copies = (facts.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
-              .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # written, so that Spark can divide the copies of a page that very many others equal
+    copies = stored(facts.where(F.col("bytes") >= LEAST_REVISIT_BYTES).groupBy("digest")
+                    .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                    "archive-copies")
     revisits = (facts.where(F.col("bytes") >= LEAST_REVISIT_BYTES).join(copies, "digest")
                 .where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct())
 
