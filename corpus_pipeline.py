@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kilowatch.llm.contamination import contamination
 from kilowatch.llm.credentials import credentials, mask_live
 from kilowatch.llm.jobs import mixture
-from kilowatch.llm.mixing import mix
 from kilowatch.llm.quality import fit_quality_model, with_quality
 from kilowatch.llm.similar_texts import similar_texts
 from kilowatch.llm.storage import read_table, row_key, stored, without
@@ -65,7 +64,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     copies are replaced.
     """
     added = ["tokens", "weight", "probability", "copies"]
-    drawn = mix(docs, mixture()).where("selected")
+    drawn = mixture(docs).where("selected")
     return drawn.select(*[name for name in docs.columns if name not in added], *added)
 
 
