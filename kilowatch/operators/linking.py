@@ -16,6 +16,9 @@ def components(edges: DataFrame) -> DataFrame:
     turn into stars around the smallest ids after a number of rounds that grows
     with the logarithm of the group's size.  Self-links keep an id in the
     result; null ids are ignored.
+
+    The smallest ids are written before they are joined, so that Spark can
+    divide the links of an id that very many others hang on.
     """
     links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a is not null and b is not null").distinct(), "links")
@@ -24,8 +27,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = current.select("a", "b").union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        least = stored(least, "least")
         hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        floor = hung.groupBy("a").agg(F.min("b").alias("m"))
+        hung = stored(hung, "hung")
+        floor = stored(hung.groupBy("a").agg(F.min("b").alias("m")), "least")
         stars = (hung.join(floor, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
                                               .alias("a"), F.col("m").alias("b")).where("a > b").distinct())
         current = stored(stars, "stars")
