@@ -65,7 +65,7 @@ class Topics:
 
 
 def fit_topics(documents: DataFrame, topics: int = 8, seed: int = 42) -> Topics:
-    """Learn ``topics`` groups from the columns text and lang of all documents.
+    """Learn ``topics`` groups, at least 2, from the columns text and lang of all documents.
 
     Texts without words, null ones included, teach nothing; where no text has
     any, there are no topics.  A null lang is a language of its own.
@@ -90,7 +90,8 @@ def fit_topics(documents: DataFrame, topics: int = 8, seed: int = 42) -> Topics:
             yield pa.RecordBatch.from_arrays([pa.array(list(vectors), pa.list_(pa.float64()))], names=["own"])
 
     own = known.select("sketch").mapInArrow(take_out, "own array<double>").select(array_to_vector("own").alias("features"))
-    model = KMeans(k=topics, seed=seed, maxIter=10).fit(own)
+    # the solver by rows can do with fewer different texts than topics
+    model = KMeans(k=topics, seed=seed, maxIter=10, solver="row").fit(own)
     return Topics(shared, np.stack(model.clusterCenters()))
 
 
