@@ -9,6 +9,8 @@ foreachBatch merge that is idempotent per batch id).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ from kilowatch.streaming.store import FeatureStore
 # Rows per batch when a stored table is replayed as consecutive batches.
 REFRESH_BATCH_ROWS = 250_000
 
+# Batches that are condensed together when many are new.
+BATCHES_TOGETHER = 256
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
@@ -135,35 +140,60 @@ def stream_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/list").select("client_id", "score", "tier", "suspect")
 
 
-def identified_batches(spark: SparkSession, tables: list[tuple[str, str]],
-                       schema, batch_rows: int) -> list[tuple[str, DataFrame]]:
+class Batch(NamedTuple):
+    """Consecutive rows of one file; the name tells it apart from all others."""
+
+    name: str
+    dataset: str
+    table: str
+    path: str
+    start: int
+
+
+def listed_batches(spark: SparkSession, tables: list[tuple[str, str]],
+                   schema, batch_rows: int) -> list[Batch]:
     """Split tables into batches of at most ``batch_rows`` consecutive rows of one file.
 
     ``tables`` holds (dataset, path) pairs.  A batch is named after its file,
     the file's size and time of change, and its first row, so its name stays
-    when other files arrive.  A batch reads only its own file.  One row per
-    file reaches the driver.
+    when other files arrive.  One row per file reaches the driver.
     """
     out = []
-    for dataset, path in tables:
+    for dataset, table in tables:
         meta = F.col("_metadata")
-        files = (spark.read.schema(schema).parquet(path)
+        files = (spark.read.schema(schema).parquet(table)
                  .groupBy(meta["file_path"].alias("path"), meta["file_size"].alias("size"),
                           meta["file_modification_time"].cast("double").alias("changed"))
                  .agg(F.max(meta["row_index"]).alias("last")).orderBy("path").collect())
-        for f in files:
-            rows = (spark.read.schema(schema).parquet(f["path"])
-                    .select(F.lit(dataset).alias("dataset"), "*",
-                            F.col("_metadata.row_index").alias("_row")))
-            for start in range(0, int(f["last"]) + 1, batch_rows):
-                chunk = rows.where((F.col("_row") >= start) & (F.col("_row") < start + batch_rows))
-                out.append((f"{f['path']}|{f['size']}|{f['changed']}|{start}", chunk.drop("_row")))
+        out += [Batch(f"{f['path']}|{f['size']}|{f['changed']}|{start}", dataset, table, f["path"], start)
+                for f in files for start in range(0, int(f["last"]) + 1, batch_rows)]
     return out
 
 
+def batch_rows_of(spark: SparkSession, batches: list[Batch], schema, batch_rows: int) -> DataFrame:
+    """The rows of some batches, read in one pass over their files and no others."""
+    parts = []
+    for dataset, table in dict.fromkeys((batch.dataset, batch.table) for batch in batches):
+        chosen = [batch for batch in batches if (batch.dataset, batch.table) == (dataset, table)]
+        wanted = spark.createDataFrame([(batch.path, batch.start) for batch in chosen], "_path string, _start bigint")
+        path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        rows = (spark.read.schema(schema).parquet(table)
+                .where(path.isin(sorted({batch.path for batch in chosen})))
+                .select(F.lit(dataset).alias("dataset"), "*", path.alias("_path"), (row - row % batch_rows).alias("_start")))
+        parts.append(rows.join(F.broadcast(wanted), ["_path", "_start"], "left_semi").drop("_path", "_start"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def identified_batches(spark: SparkSession, tables: list[tuple[str, str]],
+                       schema, batch_rows: int) -> list[tuple[str, DataFrame]]:
+    """The name and rows of each of the ``listed_batches``."""
+    return [(batch.name, batch_rows_of(spark, [batch], schema, batch_rows))
+            for batch in listed_batches(spark, tables, schema, batch_rows)]
+
+
 def refresh_invoice_features(spark: SparkSession, data_dir: str,
                              batch_rows: int = REFRESH_BATCH_ROWS) -> DataFrame:
-    """Upsert the stored feature table batch by batch; equals a full rebuild.
+    """Upsert the stored feature table from the batches it lacks; equals a full rebuild.
 
     Files are expected to be added, not replaced.  The store is kept per batch
     size, since a batch's rows depend on it.
@@ -171,8 +201,12 @@ def refresh_invoice_features(spark: SparkSession, data_dir: str,
     root = job_dir(spark, data_dir, "invoice_feature_state", f"batch_rows={batch_rows}")
     store = feature_store(spark, root)
     tables = [(ds, table_path(data_dir, schemas.INVOICE_TABLE[ds])) for ds in schemas.DATASETS]
-    for name, batch in identified_batches(spark, tables, schemas.INVOICE, batch_rows):
-        store.apply(batch, name)
+    batches = listed_batches(spark, tables, schemas.INVOICE, batch_rows)
+    seen = store.seen()
+    new = [batch for batch in batches if batch.name not in seen]
+    for first in range(0, len(new), BATCHES_TOGETHER):
+        together = new[first:first + BATCHES_TOGETHER]
+        store.apply(batch_rows_of(spark, together, schemas.INVOICE, batch_rows), *(batch.name for batch in together))
     return store.table().select(*feat.KEYS, *feat.INVOICE_FEATURES)
 
 

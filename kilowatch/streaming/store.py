@@ -77,20 +77,28 @@ class FeatureStore:
         return self.state.merge({name: self.spark.read.parquet(*(self._path(name, *part) for part in parts))
                                  for name in names})
 
-    def apply(self, batch: DataFrame, batch_id: int | str) -> None:
-        """Take in one batch of raw rows; a batch that the log lists is skipped."""
-        name = str(batch_id)
-        done, seen = self._applied().agg(F.max("sequence"), F.count_if(F.col("batch") == name)).first()
+    def seen(self) -> set[str]:
+        """The names of the batches applied so far."""
+        return {row["batch"] for row in self._applied().select("batch").collect()}
+
+    def apply(self, rows: DataFrame, *batches: int | str) -> None:
+        """Take in the raw rows of one new batch, or of several together.
+
+        Nothing happens if the log lists them; it lists all of them or none.
+        """
+        names = [str(batch) for batch in batches]
+        done, seen = self._applied().agg(F.max("sequence"), F.count_if(F.col("batch") == names[0])).first()
         if seen:
             return
         sequence, level = (done or 0) + 1, 0
-        tables = self.state.summarise(batch)
+        tables = self.state.summarise(rows)
         self._write(tables, 0, sequence)
         while sequence % FAN_IN ** (level + 1) == 0:
             last = [(level, sequence - back * FAN_IN ** level) for back in range(FAN_IN)]
             level += 1
             self._write(self._merged(tables, last), level, sequence)
-        self.spark.createDataFrame([(name, sequence)], LOG).write.mode("append").parquet(self.log_path)
+        (self.spark.createDataFrame([(name, sequence) for name in names], LOG).coalesce(1)
+         .write.mode("append").parquet(self.log_path))
 
     def table(self) -> DataFrame:
         """The features of every client over all batches applied so far."""

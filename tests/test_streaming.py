@@ -143,6 +143,20 @@ def test_batches_cover_every_row_once_and_keep_their_names(spark, scratch):
     assert names < {b for b, _ in identified_batches(spark, [("train", path + "/*")], "id long", 5)}
 
 
+def test_refresh_takes_new_batches_together(spark, scratch, invoices):
+    from kilowatch.sources.tables import table_path
+    from kilowatch.streaming.jobs import refresh_invoice_features
+    from kilowatch.session import job_dir
+    rows, data = invoices.drop("_seq", "dataset"), scratch + "/data"
+    for name in ("invoice_train", "invoice_test"):
+        rows.repartition(3).write.parquet(table_path(data, name))
+    got = refresh_invoice_features(spark, data, batch_rows=2)
+    log = spark.read.parquet(job_dir(spark, data, "invoice_feature_state", "batch_rows=2") + "/applied")
+    assert log.count() == log.select("batch").distinct().count() > 6 and log.select("sequence").distinct().count() == 1
+    whole = rows.withColumn("dataset", F.lit("train")).union(rows.withColumn("dataset", F.lit("test")))
+    _same(got, feat.invoice_features(whole).select(*got.columns))
+
+
 def test_refresh_after_a_new_file_equals_full_rebuild(spark, scratch, invoices):
     from kilowatch.streaming.jobs import refresh_invoice_features
     rows = invoices.drop("_seq", "dataset")
