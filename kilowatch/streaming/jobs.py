@@ -33,9 +33,12 @@ REFRESH_BATCH_ROWS = 250_000
 # Batches that are condensed together when many are new.
 BATCHES_TOGETHER = 256
 
+# Input of one micro-batch, whole files in all: each costs some seconds however little it holds.
+TRIGGER_BYTES = 1 << 28
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_bytes_per_trigger: int = TRIGGER_BYTES) -> DataFrame:
     """A raw table of ``data_dir`` as a file stream with its declared schema.
 
     A table stored as a folder (``<name>.parquet/part-*``) is streamed from
@@ -44,7 +47,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """
     path = table_path(data_dir, name)
     reader = (spark.readStream.schema(schemas.RAW_TABLES[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option("maxBytesPerTrigger", max_bytes_per_trigger))
     files = spark.read.schema(schemas.RAW_TABLES[name]).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
     if single_file:

@@ -157,6 +157,16 @@ def test_refresh_takes_new_batches_together(spark, scratch, invoices):
     _same(got, feat.invoice_features(whole).select(*got.columns))
 
 
+def test_small_files_share_a_micro_batch(spark, scratch):
+    from kilowatch.streaming.jobs import stream_table
+    fixtures.scores(spark).repartition(4).write.parquet(scratch + "/data/client_scores.parquet")
+    sizes = []
+    query = (stream_table(spark, scratch + "/data", "client_scores").writeStream
+             .foreachBatch(lambda rows, number: sizes.append(rows.count())).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sizes == [len(fixtures.SCORE_ROWS)]
+
+
 def test_refresh_after_a_new_file_equals_full_rebuild(spark, scratch, invoices):
     from kilowatch.streaming.jobs import refresh_invoice_features
     rows = invoices.drop("_seq", "dataset")
