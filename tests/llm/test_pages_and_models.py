@@ -9,7 +9,7 @@ import pytest
 
 from kilowatch.llm.lattice import Lattice, lattice_scores
 from kilowatch.llm.main_text import main_text_of, with_main_text
-from kilowatch.llm.near_vectors import near_vectors
+from kilowatch.llm.near_vectors import Hashes, most_apart, near_vectors, with_like_sketches
 from kilowatch.llm.warc import read_archive, write_archive
 from tests.llm import plain
 
@@ -155,3 +155,16 @@ def near_threshold(spark, pairs=1_500):
 
 def test_vectors_just_above_the_threshold_are_linked(spark):
     assert near_vectors(near_threshold(spark)).where("n_links = 1").count() >= 0.995 * 3_000
+
+
+def test_only_vectors_with_a_like_one_in_their_bucket_are_compared(spark):
+    """Unrelated vectors that share a bucket end at their sketches and are not sent on."""
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((400, 64))
+    vectors[1] = vectors[0] + 0.3 * draw.standard_normal(64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert vectors[0] @ vectors[1] >= 0.9
+    sketches = Hashes(1, 1, 42).sketches(vectors).tolist()
+    entries = spark.createDataFrame([(0, 7, number, sketch) for number, sketch in enumerate(sketches)],
+                                    "table int, bucket long, id long, sketch array<long>")
+    assert {row.id for row in with_like_sketches(entries, most_apart(0.9)).collect()} == {0, 1}
