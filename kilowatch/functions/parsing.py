@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # type suffixes such as '5d' are not numbers here.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# An ISO calendar date written yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# An ISO calendar date written yyyy-mm-dd; there is no year 0.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A day/month/year date with one- or two-digit day and month.
 DMY_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
@@ -49,10 +49,13 @@ def _calendar_day(year: Column, month: Column, day: Column) -> Column:
 
 
 def parse_iso_date(text) -> Column:
-    """yyyy-mm-dd text (surrounding spaces allowed) naming a real day, else NULL."""
+    """yyyy-mm-dd text (surrounding spaces allowed) naming a real day, else NULL.
+
+    The pattern settles the form, so one cast can do the rest; every invoice
+    row passes here, and building the day from its parts took over twice as long.
+    """
     t = F.trim(_col(text))
-    parts = [F.substring(t, start, size).cast("int") for start, size in ((1, 4), (6, 2), (9, 2))]
-    return F.when(t.rlike(ISO_DATE_PATTERN), _calendar_day(*parts))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def is_bad_iso_date(text) -> Column:

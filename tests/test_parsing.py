@@ -20,7 +20,9 @@ def test_parse_number(spark):
 ISO = [("2019-02-28", dt.date(2019, 2, 28)), ("2019-02-29", None), ("2020-02-29", dt.date(2020, 2, 29)),
        ("2019-02-30", None), ("0000-00-00", None), ("15/03/2014", None), ("20170704", None),
        (" 2016-06-01", dt.date(2016, 6, 1)), ("2016-06-01 ", dt.date(2016, 6, 1)),
-       ("2019-2-3", None), ("2019-13-01", None), ("2019-04-31", None), (None, None)]
+       ("2019-2-3", None), ("2019-13-01", None), ("2019-04-31", None), (None, None),
+       ("0000-01-01", None), ("0001-01-01", dt.date(1, 1, 1)), ("1900-02-29", None), ("2019-02-00", None),
+       ("2019-02-1\t", None), ("2019-02-11\n", None), ("2019-02-11T00", None), ("+2019-02-11", None)]
 
 
 def test_parse_iso_date(spark):
