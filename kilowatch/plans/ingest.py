@@ -86,11 +86,18 @@ def quarantined_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean invoice table and the quarantine of unusable rows."""
+    """Write the clean invoice table and the quarantine of unusable rows.
+
+    Each dataset is written to its own folder of the table.  A writer that
+    divides rows by dataset sorts them first, with all rows of a task in memory.
+    """
     raw = read_invoices(spark, data_dir, checked=True)
     base = job_dir(spark, data_dir, "ingest", "invoices")
     quarantined_invoices(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return replace_table(convert_invoices(raw), f"{base}/clean", "dataset").select(*CLEAN_INVOICE_COLUMNS)
+    for dataset in schemas.DATASETS:
+        rows = convert_invoices(read_invoices(spark, data_dir, (dataset,), checked=True))
+        replace_table(rows.drop("dataset"), f"{base}/clean/dataset={dataset}")
+    return spark.read.schema(convert_invoices(raw).schema).parquet(f"{base}/clean").select(*CLEAN_INVOICE_COLUMNS)
 
 
 INGEST_INVOICES_SQL = f"""WITH {INVOICE_ROWS_CTE}

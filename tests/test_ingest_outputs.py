@@ -1,5 +1,6 @@
 """Side outputs of the ingest and export jobs on the sf0.01 tables."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kilowatch.functions.parsing import parse_dmy_date
@@ -18,6 +19,17 @@ def test_invoice_rows_are_kept_or_quarantined(spark, sf001):
     assert reasons["missing client_id"] == raw.where(F.col("client_id").isNull()).count()
 
 
+def test_invoices_are_written_without_a_sort_by_dataset(spark, sf001, monkeypatch):
+    def divided(writer, *columns):
+        raise AssertionError(f"a writer that divides rows by {columns} sorts them first")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", divided)
+    clean = ingest.ingest_invoices(spark, sf001)
+    expected = ingest.convert_invoices(read_invoices(spark, sf001))
+    count = lambda rows: {row["dataset"]: row["count"] for row in rows.groupBy("dataset").count().collect()}
+    assert count(clean) == count(expected)
+
+
 def test_unreadable_signups_are_reported(spark, sf001):
     clean = ingest.ingest_clients(spark, sf001)
     report = spark.read.parquet(job_dir(spark, sf001, "ingest", "clients", "unreadable_signups"))
