@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.parsing import is_bad_iso_date, is_bad_number, parse_dmy_date, parse_iso_date, parse_number
 from kilowatch.functions.measures import total_consumption
+from kilowatch.session import stored
 
 KEYS = ["dataset", "client_id"]
 
@@ -78,13 +79,15 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A first pass shuffles only a 64-bit hash of each row; rows whose hash
     repeats are the only candidates, and just those are grouped by their full
-    values, so hash collisions never merge different rows.
+    values, so hash collisions never merge different rows.  The upper halves of
+    the repeated hashes are written first: Spark then knows their size, and
+    sends few of them to where the rows are instead of moving all rows.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in columns]).alias("_h")
-    hashed = df.select(*columns, row_hash)
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    repeated = (df.groupBy(row_hash.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select(F.shiftright("_h", 32).cast("int").alias("_half")))
+    candidates = df.select(*columns, F.shiftright(row_hash, 32).cast("int").alias("_half")) \
+        .join(stored(repeated, "repeated-rows"), "_half", "left_semi")
     return (candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
